@@ -44,6 +44,11 @@ def struct_of(names: Iterable[str]) -> str:
     return f"struct({', '.join(map(quoted, names))})"
 
 
+def fingerprint(names: Iterable[str]) -> str:
+    """A 64-bit hash of the named columns. The hash skips nulls, so their places are hashed too."""
+    return f"xxhash64({', '.join(f'{c} IS NULL, {c}' for c in map(quoted, names))})"
+
+
 def total(value: str, data_type: str = "bigint") -> str:
     """A sum that skips nulls and is 0, not null, without values."""
     return f"CAST(coalesce(sum({value}), 0) AS {data_type})"

@@ -73,6 +73,7 @@ def _partner_counts(members: DataFrame, min_baskets: int, slice_items: int) -> D
     slices = members.groupBy(
         *exprs("basket", f"pmod(xxhash64(item), 1 + size DIV {slice_items}) AS slice")
     ).agg(*exprs(f"collect_list(struct(item, salts, {needed})) AS members"))
+    slices = staged(slices)
     other_slices = slices.selectExpr("basket", "slice AS other_slice", "members.item AS others")
     stripes = (
         lookup(slices, other_slices, "basket", "inner")

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.functions.sql import quoted
+from siltworks.functions.sql import exprs, fingerprint, quoted, struct_of
 from siltworks.operators.cleanse import require_same_columns
+from siltworks.operators.versions import without_repeats
 
 
 class MissingKeyError(ValueError):
@@ -25,14 +26,28 @@ def require_keys(keys: Sequence[str], table_name: str) -> None:
         raise MissingKeyError(f"{table_name} has no key columns")
 
 
-def require_unique_keys(changes: DataFrame, keys: Sequence[str]) -> int:
-    """Return the number of keys, or raise, naming one offender, if any occurs more than once."""
+def require_unique_keys(changes: DataFrame, keys: Sequence[str]) -> None:
+    """Raise, naming one offender, if any key occurs more than once."""
     counts = changes.groupBy(*map(quoted, keys)).agg(F.expr("count(*) AS _rows"))
-    key_count, repeated = counts.selectExpr("count(*)", "count_if(_rows > 1)").first()
-    if repeated:
-        example = counts.where("_rows > 1").drop("_rows").first().asDict()
-        raise DuplicateKeyError(f"the changes repeat {repeated} key(s), such as {example}")
-    return key_count
+    if offender := counts.where("_rows > 1").drop("_rows").first():
+        raise DuplicateKeyError(f"the changes hold the key {offender.asDict()} more than once")
+
+
+def one_row_per_key(batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
+    """A batch without its repeated rows, and its number of keys; raises if a key's rows differ.
+
+    The check shuffles only keys and fingerprints. Whole rows are shuffled only if some repeat.
+    """
+    content = fingerprint(batch.columns)
+    per_key = batch.groupBy(*map(quoted, keys)).agg(
+        *exprs("count(*) AS _rows", f"min({content}) != max({content}) AS _differ")
+    )
+    key_count, repeats, offender = per_key.selectExpr(
+        "count(*)", "bool_or(_rows > 1)", f"min({struct_of(keys)}) FILTER (WHERE _differ)"
+    ).first()
+    if offender:
+        raise DuplicateKeyError(f"the batch holds different rows for the key {offender.asDict()}")
+    return (without_repeats(batch, keys) if repeats else batch), key_count
 
 
 def merge_rows(

@@ -40,6 +40,8 @@ def profile_columns(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Times are profiled by calendar day. The range follows each column's own order and is shown
     as text. Nested columns get only their null count.
     """
+    fields = [field for field in rows.schema if field.name not in by]
+    rows, doubles = _with_doubles(rows, fields)
 
     def measures(field: T.StructField) -> dict[str, str]:
         value = column = quoted(field.name)
@@ -47,18 +49,19 @@ def profile_columns(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             value = day_of(column)
         elif not isinstance(field.dataType, T.AtomicType):
             value = "CAST(NULL AS string)"
-        number = f"CAST({column if isinstance(field.dataType, T.NumericType) else 'NULL'} AS double)"
-        moments = {"std_dev": "stddev_samp", "mean_value": "avg", "sum_value": "sum"}
-        fingerprint = f"IF({value} IS NULL, NULL, xxhash64({value}))"
+        number = doubles.get(field.name, "CAST(NULL AS double)")
+        hashed = f"IF({value} IS NULL, NULL, xxhash64({value}))"
         return {
             "min_value": shown(f"min({value})"),
             "max_value": shown(f"max({value})"),
-            "distinct_count": f"hll_sketch_estimate(hll_sketch_agg({fingerprint}))",
+            "distinct_count": f"hll_sketch_estimate(hll_sketch_agg({hashed}))",
             "null_count": f"count(*) - count({column})",
-            **{name: f"{aggregate}({number})" for name, aggregate in moments.items()},
+            "std_dev": f"stddev_samp({number})",
+            "mean_value": f"avg({number})",
+            "sum_value": f"sum({number})",
         }
 
-    return per_column(rows, [field for field in rows.schema if field.name not in by], measures, by)
+    return per_column(rows, fields, measures, by)
 
 
 def profile_numbers(rows: DataFrame) -> DataFrame:
@@ -68,21 +71,22 @@ def profile_numbers(rows: DataFrame) -> DataFrame:
     gets a narrow one of its own, which reads only that column and deduplicates on the map side.
     """
     fields = [field for field in rows.schema if isinstance(field.dataType, T.NumericType)]
+    widened, doubles = _with_doubles(rows, fields)
 
     def measures(field: T.StructField) -> dict[str, str]:
         column = quoted(field.name)
-        summed = _careful_sum(field)
+        summed = _careful_sum(field, doubles[field.name])
         return {
             "min_value": f"CAST(min({column}) AS double)",
             "max_value": f"CAST(max({column}) AS double)",
             "distinct_count": "CAST(NULL AS bigint)",
             "null_count": f"count(*) - count({column})",
-            "std_dev": f"stddev_samp(CAST({column} AS double))",
+            "std_dev": f"stddev_samp({doubles[field.name]})",
             "mean_value": f"try_divide({summed}, count({column}))",
             "sum_value": summed,
         }
 
-    moments = per_column(rows, fields, measures)
+    moments = per_column(widened, fields, measures)
     distinct_counts = [
         rows.selectExpr(
             f"{literal(field.name)} AS column_name",
@@ -127,10 +131,16 @@ def count_nulls(rows: DataFrame) -> DataFrame:
     return per_column(rows, rows.schema, measures)
 
 
-def _careful_sum(field: T.StructField) -> str:
-    """Sum in decimal, where row order cannot matter, and in double only if that overflows."""
-    column = quoted(field.name)
-    rough = f"sum(CAST({column} AS double))"
-    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
-        return rough
-    return f"coalesce(CAST(try_sum({column}) AS double), {rough})"
+def _with_doubles(
+    rows: DataFrame, fields: Sequence[T.StructField]
+) -> tuple[DataFrame, dict[str, str]]:
+    """Add each numeric field as a double, so that its aggregates share one conversion per row."""
+    numbers = [field.name for field in fields if isinstance(field.dataType, T.NumericType)]
+    doubles = {name: f"_double_{i}" for i, name in enumerate(numbers)}
+    casts = [f"CAST({quoted(name)} AS double) AS {double}" for name, double in doubles.items()]
+    return rows.selectExpr("*", *casts), doubles
+
+
+def _careful_sum(field: T.StructField, as_double: str) -> str:
+    """Sum in the column's own type, where row order cannot matter, unless that overflows."""
+    return f"coalesce(CAST(try_sum({quoted(field.name)}) AS double), sum({as_double}))"

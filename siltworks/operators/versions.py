@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from siltworks.functions.sql import exprs, quoted, struct_of
 
 
-def latest_rows(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's row of its latest batch, once."""
-    return _first_of_each(batches, keys, "batch_ts DESC")
+def latest_rows(batches: DataFrame, keys: Sequence[str], by: str = "batch_ts") -> DataFrame:
+    """Each key's row with the greatest ``by``, once."""
+    return _first_of_each(batches, keys, f"{by} DESC")
 
 
 def without_repeats(rows: DataFrame, identity: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siltworks.functions.sql import exprs, literal, one_of, quoted, struct_of
+from siltworks.functions.sql import exprs, fingerprint, literal, one_of, quoted, struct_of
 from siltworks.functions.text import stripped
 from siltworks.model import Source
 from siltworks.operators.cleanse import NUMBER_DEFAULT
@@ -35,19 +35,16 @@ def _all_sources(extracts: Extracts, payload: Callable[[Source, DataFrame], str]
     return stacked(frames)
 
 
-def _fingerprint(source: Source, batches: DataFrame) -> str:
-    """A 64-bit hash of a row's values. The hash skips nulls, so their places are hashed too."""
-    parts = [f"{column} IS NULL, {column}" for column in map(quoted, source.value_columns(batches))]
-    return f"xxhash64({', '.join(parts)}) AS content"
-
-
 def merge_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source and batch, how many keys its upsert inserts, really changes or merely rewrites.
 
     Versions are compared by fingerprint, so long texts are never shuffled. A change goes unseen
     with a chance of 2^-64.
     """
-    rows = _all_sources(Extracts(spark, data_dir), _fingerprint).distinct()
+    rows = _all_sources(
+        Extracts(spark, data_dir),
+        lambda source, batches: f"{fingerprint(source.value_columns(batches))} AS content",
+    ).distinct()
     compared = rows.selectExpr(*_PER_BATCH, f"content = lag(content) {over_versions(_ANY_KEY)} AS same")
     counts = compared.groupBy(*_PER_BATCH).agg(
         *exprs(

@@ -22,14 +22,18 @@ def _total_is_off() -> str:
 
     The product has eight decimals, which Spark would round to six to fit 38 digits. So the whole
     and the fractional part of the last factor are subtracted one after the other. An overflow on
-    the way gives null, and can only mean that the total is far off.
+    the way gives null, and can only mean that the total is far off. Lines of ordinary size that
+    floating point already shows to be well within the tolerance skip this slow arithmetic.
     """
     gross, factor = "CAST(order_qty * unit_price AS decimal(24,4))", "(1 - unit_price_discount)"
     whole = f"try_multiply({gross}, floor({factor}))"
     fraction = f"{gross} * CAST({factor} - floor({factor}) AS decimal(4,4))"
     gap = f"try_cast(try_subtract(line_total, {whole}) AS decimal(28,6)) - {fraction}"
     complete = "order_qty IS NOT NULL AND unit_price IS NOT NULL AND unit_price_discount IS NOT NULL"
-    return f"{complete} AND coalesce(abs({gap}) > {TOLERANCE}, true)"
+    estimate = "order_qty * double(unit_price) * (1 - double(unit_price_discount))"
+    plainly_right = "abs(double(unit_price)) < 1E7 AND abs(double(line_total)) < 1E9"
+    plainly_right += f" AND abs(double(line_total) - {estimate}) < {TOLERANCE}D / 2"
+    return f"{complete} AND NOT ({plainly_right}) AND coalesce(abs({gap}) > {TOLERANCE}, true)"
 
 
 # Each rule's name with the condition under which a line breaks it.

@@ -100,7 +100,7 @@ def schema_evolution_merge(
             merge_files(table, files.where(f"{day_of('modified_at')} {comparison} {literal(first_day)}"))
 
     rejected = landing.bad_lines(keyed_lines(files, key))
-    side_by_side(spark, load, lambda: lake.quarantine(rejected, "lines", run.time))
+    side_by_side(spark, load, lambda: lake.quarantine(rejected, "unmerged_lines", CUSTOMER_FEED, run.time))
 
     stored = table.read()
     pairs = [f"{literal(name)}, {quoted(column)}" for column, name in header_names(stored).items()]

@@ -18,10 +18,15 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 12
 
-# No result depends on these settings. Splitting hot join keys does need adaptive execution.
+# No result depends on these settings.
 SESSION_SETTINGS = {
+    # Splits hot join keys and sizes shuffles and output files.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A run over many tables generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column costs a dozen calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -37,6 +42,12 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """Partitions for a shuffle that adaptive execution cannot size: as set, else one per core."""
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen) if chosen else spark.sparkContext.defaultParallelism
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -34,9 +34,9 @@ class BronzeScan(NamedTuple):
     batches: DataFrame
 
 
-def store_batches(lake: Lake, source: Source, rows: DataFrame, mode: str = "overwrite") -> list[str]:
+def store_batches(lake: Lake, source: Source, rows: DataFrame, append: bool = False) -> list[str]:
     """Store the rows of each ``batch_ts`` under that time's bronze path, in one job."""
-    return lake.storage.write_by_batch(rows, lambda time: lake.bronze_batch(source, time), mode)
+    return lake.storage.write_by_batch(rows, lambda time: lake.bronze_batch(source, time), append)
 
 
 def newest_of_day(lake: Lake, sources: Sequence[Source], day: date) -> dict[Source, Batch]:
@@ -82,7 +82,7 @@ def set_aside_damage(
             for path, reason in damage.items()
         ]
         ddl = "source_name string, file_path string, reason string"
-        lake.quarantine(inline_frame(lake.spark, records, ddl), "files", time)
+        lake.quarantine(inline_frame(lake.spark, records, ddl), "files", source, time)
     return damage
 
 
@@ -118,7 +118,7 @@ def _without_footer(spark: SparkSession, files: list[str]) -> dict[str, str]:
     """Of files that yield no rows, those that are broken rather than validly empty."""
     if not files:
         return {}
-    contents = spark.read.format("binaryFile").load(_escaped(files))
+    contents = spark.read.load(_escaped(files), "binaryFile", ignoreCorruptFiles=True)
     sealed = contents.where("substring(content, -4) = CAST('PAR1' AS binary)").select("path")
     complete = {row.path for row in sealed.collect()}
     damage = {path: "cut short or not Parquet: no footer" for path in files if path not in complete}

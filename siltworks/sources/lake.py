@@ -109,14 +109,10 @@ class Lake:
         path = f"{self.root}/control/{name}"
         return LogTable(self.storage, self._table_name("control", name), path, ddl)
 
-    def quarantine(self, rows: DataFrame, kind: str, time: datetime) -> DataFrame:
-        """Store rejected rows in a dated folder per ``source_name`` and return what is stored.
-
-        A rerun with the same time replaces the folders of its own sources only.
-        """
-        folder = self.bad_records_folder(kind, time)
-        write_by_source(rows, folder)
-        return self.storage.read([folder], rows).select(*rows.columns)
+    def quarantine(self, rows: DataFrame, kind: str, source: Source, time: datetime) -> None:
+        """Store one source's rejected rows. A rerun with the same time replaces just these."""
+        folder = f"{self.bad_records_folder(kind, time)}/source={plain_name(source.name)}"
+        rows.hint("rebalance").write.mode("overwrite").parquet(folder)
 
     def _home(self, zone: str, source: Source) -> str:
         return f"{self.root}/{zone}/{plain_name(source.schema)}/{plain_name(source.name)}"
@@ -130,15 +126,5 @@ class Lake:
         return f"{schema}.{plain_name(name).lower()}"
 
 
-def write_by_source(rows: DataFrame, folder: str) -> None:
-    """Write one subfolder per ``source_name`` in a single job, replacing only those subfolders.
-
-    Rebalancing gives a small source one file and spreads a large one over many tasks.
-    """
-    labelled = rows.selectExpr("*", "url_encode(source_name) AS source").hint("rebalance", "source")
-    writer = labelled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("source").parquet(folder)
-
-
 def _batch_name(source: Source, time: datetime) -> str:
     return f"{plain_name(source.name)}_{time:{STAMP_FORMAT}}.parquet"

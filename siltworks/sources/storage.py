@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from siltworks.session import for_each
 from siltworks.sources.inline import inline_frame
 
+# A batch is written in up to this many pieces; adaptive execution splits a large one further.
+_BATCH_SALTS = 8
+
 
 class Usage(NamedTuple):
     """What a folder holds, at any depth."""
@@ -65,11 +68,10 @@ class Storage:
         """Create a folder and its parents unless they exist."""
         self._files.mkdirs(self._path(folder))
 
-    def move(self, folder: str, target: str) -> None:
-        """Rename a folder to a path that does not exist yet."""
-        self.make_folder(target.rpartition("/")[0])
-        if not self._files.rename(self._path(folder), self._path(target)):
-            raise OSError(f"could not move {folder} to {target}")
+    def move(self, path: str, target: str) -> None:
+        """Rename a file or folder to a new name in a folder that exists."""
+        if not self._files.rename(self._path(path), self._path(target)):
+            raise OSError(f"could not move {path} to {target}")
 
     def read(self, folders: list[str], like: DataFrame) -> DataFrame:
         """The Parquet rows in any number of folders, with the schema of ``like``."""
@@ -78,16 +80,19 @@ class Storage:
         return self.spark.read.schema(like.schema).parquet(*folders)
 
     def write_by_batch(
-        self, rows: DataFrame, folder_of: Callable[[datetime], str], mode: str = "overwrite"
+        self, rows: DataFrame, folder_of: Callable[[datetime], str], append: bool = False
     ) -> list[str]:
         """Write the rows of each ``batch_ts`` to a folder of their own and return the folders.
 
-        One job writes all batches, splitting large ones over many tasks. New folders are then
-        renamed into place; those that exist are overwritten or appended to, as ``mode`` says.
+        One job writes all batches, splitting large ones over many tasks, and its output is then
+        renamed into place. A folder that exists is overwritten, or with ``append`` added to.
         """
         incoming = f"{self.root}/_incoming/{uuid.uuid4().hex}"
-        labelled = rows.selectExpr("*", "CAST(batch_ts AS string) AS batch")
-        labelled.hint("rebalance", "batch").write.partitionBy("batch").parquet(incoming)
+        labelled = rows.selectExpr(
+            "*", "CAST(batch_ts AS string) AS batch", f"pmod(xxhash64(*), {_BATCH_SALTS}) AS _salt"
+        )
+        spread = labelled.hint("rebalance", "batch", "_salt").drop("_salt")
+        spread.write.partitionBy("batch").parquet(incoming)
 
         parts_of: dict[str, list[str]] = {}
         for name in self.names(incoming):
@@ -98,10 +103,17 @@ class Storage:
         def publish(folder: str) -> None:
             parts = parts_of[folder]
             if len(parts) == 1 and not self.exists(folder):
+                self.make_folder(folder.rpartition("/")[0])
                 self.move(parts[0], folder)
+            elif append:
+                self.make_folder(folder)
+                for part in parts:
+                    for name in self.names(part):
+                        self.move(f"{part}/{name}", f"{folder}/{uuid.uuid4().hex[:8]}-{name}")
             else:
-                self.read(parts, rows).write.mode(mode).parquet(folder)
+                self.read(parts, rows).write.mode("overwrite").parquet(folder)
 
         for_each(self.spark, publish, parts_of)
+        # The only thing the library ever removes: the staging folder that this call created.
         self._files.delete(self._path(incoming), True)
         return sorted(parts_of)

@@ -16,7 +16,7 @@ from siltworks.session import side_by_side
 from siltworks.sources import landing
 from siltworks.sources.bronze import store_batches
 from siltworks.sources.extracts import Extracts
-from siltworks.sources.lake import Lake, write_by_source
+from siltworks.sources.lake import Lake
 from siltworks.streaming.replay import Replay, play
 from siltworks.streaming.sinks import start_stream
 
@@ -33,8 +33,13 @@ def start_bronze_ingest(lake: Lake, source: Source, rows: DataFrame) -> Streamin
     def store(portion: DataFrame, _: int) -> None:
         folders = [lake.bronze_batch(source, time) for time in batch_times(portion)]
         stored = lake.storage.read(list(filter(lake.storage.exists, folders)), portion)
-        new = without_keys(versions(portion, source.keys), stored.select(*identity))
-        store_batches(lake, source, new, mode="append")
+        delivered, known = versions(portion, source.keys), stored.select(*identity)
+        if source.nullable_keys:
+            new = without_keys(delivered, known)
+        else:
+            # Plain equality reuses the shuffle that removed the repeats.
+            new = delivered.join(known, identity, "left_anti").select(*portion.columns)
+        store_batches(lake, source, new, append=True)
 
     return start_stream(lake, f"bronze_{source.name}", rows, store)
 
@@ -88,8 +93,8 @@ class LandingStream:
         side_by_side(
             self._lake.spark,
             lambda: files.drop("file_text").write.mode("overwrite").parquet(noted),
-            lambda: write_by_source(landing.good_lines(lines).drop("raw_line"), good),
-            lambda: write_by_source(landing.bad_lines(lines), bad),
+            lambda: landing.write_by_source(landing.good_lines(lines).drop("raw_line"), good),
+            lambda: landing.bad_lines(lines).write.mode("overwrite").parquet(bad),
         )
 
 

@@ -8,8 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from siltworks.operators.merge import replace_keys
-from siltworks.session import persisted
+from siltworks.operators.versions import latest_rows
+from siltworks.session import shuffle_width
 from siltworks.sources.lake import Lake
 from siltworks.sources.tables import StoredTable
 
@@ -36,7 +36,7 @@ def start_stream(
     After a failure the last portion is passed again, so ``store`` must be safe to repeat.
     """
     spark = stream.sparkSession
-    state_partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    state_partitions = {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(store)
     with _unless_set(spark, _STATE_SETTINGS | state_partitions):
         return writer.option("checkpointLocation", lake.stream_folder(name)).start()
@@ -50,9 +50,9 @@ def start_summary(
         table.replace(lake.storage.read([], summary))
 
     def store(changed: DataFrame, _: int) -> None:
-        with persisted(changed):
-            changed.count()
-            table.replace(replace_keys(table.read(), changed.select(*keys), changed))
+        # Using the portion only once keeps Spark from computing its state twice.
+        both = table.read().selectExpr("*", "0 AS _turn").union(changed.selectExpr("*", "1"))
+        table.replace(latest_rows(both, keys, by="_turn").drop("_turn"))
 
     return start_stream(lake, name, summary, store, "update")
 
