@@ -51,6 +51,28 @@ def registry_rows(spark: SparkSession, sources: Sequence[Source]) -> DataFrame:
     return inline_frame(spark, rows, INPUT_SCHEMAS["source_registry"])
 
 
+def registered_sources(registry: DataFrame, source_type: str) -> list[Source]:
+    """The registry's sources of one type, ready to be handed to a multi-table load.
+
+    A source that is registered several times is listed once, with its longest key.
+    """
+    entries = registry.where(f"{folded('source_type')} = {folded(literal(source_type))}").selectExpr(
+        "schema_name",
+        f"{source_name('table_name', 'file_name')} AS name",
+        f"coalesce({KEY_LIST}, array()) AS keys",
+        "watermark_column",
+    )
+    chosen = (
+        entries.where("schema_name != '' AND name != ''")
+        .groupBy("schema_name", "name")
+        .agg(*exprs("max(struct(size(keys), keys, watermark_column))"))
+    )
+    return [
+        Source(schema, name, tuple(keys), watermark or Source.watermark_column)
+        for schema, name, (_, keys, watermark) in sorted(chosen.collect())
+    ]
+
+
 def with_sources(registry: DataFrame, sources: Sequence[Source]) -> DataFrame:
     """The registry plus a row for each of the database ``sources`` that it lacks."""
     tables = registry.where(f"{folded('file_name')} = '' AND {_names_any(sources)}")

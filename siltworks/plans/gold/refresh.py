@@ -7,32 +7,38 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from siltworks.functions.sql import literal
-from siltworks.operators.joins import lookup, with_children
+from siltworks.model import Source
+from siltworks.operators.joins import lookup, stacked, with_children
 from siltworks.operators.merge import replace_keys
-from siltworks.operators.versions import latest_rows
+from siltworks.operators.versions import collapse_batches
 from siltworks.retail import LINE, ORDER
 from siltworks.session import staged
 from siltworks.sources.extracts import Extracts
 from siltworks.sources.lake import Lake
 from siltworks.sources.tables import StoredTable
 
+ORDER_COLUMNS = ("customer_id", "status", "total_due")
+LINE_COLUMNS = ("product_id", "order_qty", "line_total")
 
-def order_lines(order_batches: DataFrame, line_batches: DataFrame, refreshed: bool) -> DataFrame:
-    """Each current order with each of its current lines; once, with nulls, if it has none."""
-    orders = latest_rows(order_batches, ORDER.keys).select(
-        "sales_order_id", "customer_id", "status", "total_due"
-    )
-    lines = latest_rows(line_batches, LINE.keys)
+
+def order_lines(
+    order_batches: DataFrame, line_batches: DataFrame, only: DataFrame | None = None
+) -> DataFrame:
+    """Each current order with each of its current lines; once, with nulls, if it has none.
+
+    ``only`` restricts the orders to those ids and marks their rows as ``refreshed``. If the ids
+    are few enough to broadcast, Spark applies them before the batches are shuffled.
+    """
+
+    def current(batches: DataFrame, source: Source, *columns: str) -> DataFrame:
+        rows = collapse_batches(batches.select(*source.keys, *columns, "batch_ts"), source.keys)
+        rows = rows.select(*source.keys, *columns)
+        return rows if only is None else lookup(rows, only, "sales_order_id", "left_semi")
+
+    orders = current(order_batches, ORDER, *ORDER_COLUMNS)
+    lines = current(line_batches, LINE, *LINE_COLUMNS)
     return with_children(orders, lines, "sales_order_id", "sales_order_id").selectExpr(
-        "sales_order_id",
-        "sales_order_detail_id",
-        "customer_id",
-        "status",
-        "total_due",
-        "product_id",
-        "order_qty",
-        "line_total",
-        f"{literal(refreshed)} AS refreshed",
+        *LINE.keys, *ORDER_COLUMNS, *LINE_COLUMNS, f"{literal(only is not None)} AS refreshed"
     )
 
 
@@ -41,17 +47,12 @@ def refresh_orders(
 ) -> StoredTable:
     """Recompute the orders whose header or lines arrived at or after ``since``, and swap them in.
 
-    The touched ids are stored first. Knowing their size, Spark broadcasts them if they are few,
-    and then neither the history nor the stored table is shuffled.
+    The touched ids are stored first, so that Spark knows their size when it plans the joins.
     """
     recent = f"batch_ts >= {literal(since)}"
     ids = [rows.where(recent).select("sales_order_id") for rows in (order_batches, line_batches)]
-    touched = staged(ids[0].union(ids[1]).distinct())
-    recomputed = order_lines(
-        lookup(order_batches, touched, "sales_order_id", "left_semi"),
-        lookup(line_batches, touched, "sales_order_id", "left_semi"),
-        refreshed=True,
-    )
+    touched = staged(stacked(ids).distinct())
+    recomputed = order_lines(order_batches, line_batches, only=touched)
     return table.replace(replace_keys(table.read(), touched, recomputed))
 
 
@@ -69,6 +70,6 @@ def gold_incremental_refresh(
     table = (lake or Lake.scratch(spark)).table("gold", "order_lines")
     if not table.exists():
         earlier = Extracts(spark, data_dir, before=since)
-        table.replace(order_lines(earlier.batches(ORDER), earlier.batches(LINE), refreshed=False))
+        table.replace(order_lines(earlier.batches(ORDER), earlier.batches(LINE)))
     extracts = Extracts(spark, data_dir)
     return refresh_orders(table, extracts.batches(ORDER), extracts.batches(LINE), since).read()

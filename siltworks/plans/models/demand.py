@@ -7,12 +7,13 @@ show both. So the total is forecast, and then shared out by each category's rece
 from __future__ import annotations
 
 from datetime import date, timedelta
+from statistics import linear_regression
 
 from pyspark.sql import DataFrame, SparkSession
 
 from siltworks.functions.sql import exprs, literal
 from siltworks.functions.times import day_of
-from siltworks.operators.joins import lookup, stacked
+from siltworks.operators.joins import lookup
 from siltworks.plans.reports.products import dated_lines
 from siltworks.retail import LINE, ORDER, PRODUCT
 from siltworks.session import side_by_side, staged
@@ -63,14 +64,14 @@ def forecast_demand(demand: DataFrame, start: date, days: int) -> DataFrame:
 
 def _weekly_trend(history: DataFrame) -> tuple[float, float]:
     """The last week's fitted total and the weekly growth, over the recent weeks since sales began."""
-    quiet = history.sparkSession.range(1 - TREND_WEEKS, 1, numPartitions=1).toDF("week")
-    sold = history.selectExpr(f"-least((age - 1) DIV 7, {TREND_WEEKS}) AS week", "lines")
-    weeks = stacked([sold, quiet]).groupBy("week").agg(*exprs("coalesce(sum(lines), 0) AS lines"))
-    begun = weeks.selectExpr("*", "sum(lines) OVER (ORDER BY week) > 0 AS begun")
-    fit = begun.where(f"begun AND week > -{TREND_WEEKS}").selectExpr(
-        "coalesce(regr_intercept(lines, week), avg(lines), 0D)", "coalesce(regr_slope(lines, week), 0D)"
-    )
-    return tuple(fit.first())
+    # All older sales share one extra week, which only tells that sales had begun by then.
+    weeks_ago = f"least((age - 1) DIV 7, {TREND_WEEKS}) AS weeks_ago"
+    totals = dict(history.groupBy(*exprs(weeks_ago)).sum("lines").collect())
+    weeks = range(min(max(totals, default=0) + 1, TREND_WEEKS))
+    if len(weeks) < 2:
+        return float(totals.get(0, 0)), 0.0
+    fit = linear_regression([-week for week in weeks], [totals.get(week, 0) for week in weeks])
+    return fit.intercept, fit.slope
 
 
 def category_demand_forecast(

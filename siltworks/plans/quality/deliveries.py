@@ -14,6 +14,7 @@ from siltworks.operators.joins import lookup, stacked
 from siltworks.operators.ordered import EARLIER_ROWS
 from siltworks.operators.versions import batch_times, newest_of_each_day, over_versions
 from siltworks.retail import CUSTOMER_FEED, DATABASE_SOURCES, FEED_COLUMNS, LINE
+from siltworks.session import staged
 from siltworks.sources.extracts import Extracts
 
 _PER_BATCH = ("table_name", "batch_ts")
@@ -69,9 +70,8 @@ def late_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     compared = rows.distinct().selectExpr(
         *_PER_BATCH, "modified", f"max(modified) {over_versions(_ANY_KEY, EARLIER_ROWS)} AS key_before"
     )
-    # One watermark per source and batch: the size depends on the calendar, not on the rows.
     return (
-        compared.join(watermarks.hint("broadcast"), list(_PER_BATCH))
+        lookup(compared, watermarks, _PER_BATCH)
         .groupBy(*_PER_BATCH)
         .agg(
             *exprs(
@@ -88,15 +88,16 @@ def late_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def superseded_batch_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that silver misses or holds outdated when only each day's newest batch is loaded.
 
-    Only a key in a passed-over batch can come out wrong, so the history is narrowed to those first.
+    Only a key in a passed-over batch can come out wrong. If those keys are few enough to
+    broadcast, Spark narrows the history to them before it is shuffled.
     """
     batches, keys = Extracts(spark, data_dir).batches(LINE), list(LINE.keys)
     times = batch_times(batches)
     passed_over = one_of("batch_ts", sorted(set(times) - set(newest_of_each_day(times))))
-    at_risk = lookup(batches, batches.where(passed_over).select(*keys).distinct(), keys, "left_semi")
+    at_risk = staged(batches.where(passed_over).select(*keys).distinct())
 
     content, loaded_ts = struct_of(LINE.value_columns(batches)), f"IF({passed_over}, NULL, batch_ts)"
-    outcomes = at_risk.groupBy(*keys).agg(
+    outcomes = batches.groupBy(*keys).agg(
         *exprs(
             f"max_by({content}, batch_ts) <=> max_by({content}, {loaded_ts}) AS intact",
             f"IF(max({loaded_ts}) IS NULL, 'missing', 'outdated') AS problem",
@@ -104,7 +105,9 @@ def superseded_batch_loss(spark: SparkSession, data_dir: str) -> DataFrame:
             f"max({loaded_ts}) AS loaded_batch_ts",
         )
     )
-    return outcomes.where("NOT intact").drop("intact")
+    # Staged before filtering, because a filter on the aggregate would keep the join above it.
+    examined = staged(lookup(outcomes, at_risk, keys, "left_semi"))
+    return examined.where("NOT intact").drop("intact")
 
 
 def duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:

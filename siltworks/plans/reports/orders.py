@@ -9,6 +9,7 @@ from siltworks.functions.text import report_label
 from siltworks.functions.times import day_of, month_of
 from siltworks.operators.joins import lookup, stacked
 from siltworks.retail import ADDRESS, ORDER
+from siltworks.session import staged
 from siltworks.sources.extracts import Extracts
 from siltworks.sources.lake import Lake
 
@@ -52,30 +53,22 @@ def sales_by_day(orders: DataFrame) -> DataFrame:
 
     After the first aggregation there is at most one row per day, whatever the number of orders.
     """
-    daily = (
+    daily = staged(
         orders.where("order_date IS NOT NULL")
         .groupBy(*exprs(f"{CHANNEL} AS channel", f"{day_of('order_date')} AS sales_day"))
         .agg(*exprs("count(*) AS orders", "sum(total_due) AS due"))
     )
-    sold = "map_from_entries(collect_list(struct(sales_day, struct(orders, due)))) AS sold"
-    channels = daily.groupBy("channel").agg(
-        *exprs(sold, "min(sales_day) AS first_day", "max(sales_day) AS last_day")
+    span = daily.selectExpr(
+        "collect_set(channel) AS channels", "min(sales_day) AS first", "max(sales_day) AS last"
     )
-    days = "sequence(min(first_day), max(last_day))"
-    calendar = channels.agg(
-        *exprs(
-            "collect_list(struct(channel, sold)) AS channels",
-            f"map_from_arrays({days}, {days}) AS days",
-        )
-    )
-    gapless = calendar.selectExpr("inline(channels)", "days").selectExpr(
-        "channel", "explode(map_zip_with(days, sold, (day, _, sale) -> sale)) AS (sales_day, sale)"
+    calendar = span.selectExpr("explode(channels) AS channel", "first", "last").selectExpr(
+        "channel", "explode(sequence(first, last)) AS sales_day"
     )
-    filled = gapless.selectExpr(
+    filled = calendar.join(daily, ["channel", "sales_day"], "left").selectExpr(
         "channel",
         "sales_day",
-        "coalesce(sale.orders, 0) AS order_count",
-        f"CAST(coalesce(sale.due, 0) AS {AMOUNT}) AS amount",
+        "coalesce(orders, 0) AS order_count",
+        f"CAST(coalesce(due, 0) AS {AMOUNT}) AS amount",
     )
     return filled.selectExpr(
         "*",

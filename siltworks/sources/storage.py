@@ -41,6 +41,7 @@ class Storage:
         self._files = self._path(root).getFileSystem(
             spark._jsparkSession.sessionState().newHadoopConf()
         )
+        self._own_folders: set[str] = set()
         self.spark = spark
         self.root = self._files.makeQualified(self._path(root)).toString()
 
@@ -68,6 +69,19 @@ class Storage:
         """Create a folder and its parents unless they exist."""
         self._files.mkdirs(self._path(folder))
 
+    def new_folder(self, stem: str) -> str:
+        """A path that starts with ``stem`` and that nobody has used yet."""
+        folder = f"{stem}-{uuid.uuid4().hex[:12]}"
+        self._own_folders.add(folder)
+        return folder
+
+    def discard(self, folder: str) -> None:
+        """Remove a folder that this very object named with ``new_folder``, and no other."""
+        if folder not in self._own_folders:
+            raise ValueError(f"{folder} was not created by this run")
+        self._own_folders.remove(folder)
+        self._files.delete(self._path(folder), True)
+
     def move(self, path: str, target: str) -> None:
         """Rename a file or folder to a new name in a folder that exists."""
         if not self._files.rename(self._path(path), self._path(target)):
@@ -87,7 +101,7 @@ class Storage:
         One job writes all batches, splitting large ones over many tasks, and its output is then
         renamed into place. A folder that exists is overwritten, or with ``append`` added to.
         """
-        incoming = f"{self.root}/_incoming/{uuid.uuid4().hex}"
+        incoming = self.new_folder(f"{self.root}/_incoming")
         labelled = rows.selectExpr(
             "*", "CAST(batch_ts AS string) AS batch", f"pmod(xxhash64(*), {_BATCH_SALTS}) AS _salt"
         )
@@ -114,6 +128,5 @@ class Storage:
                 self.read(parts, rows).write.mode("overwrite").parquet(folder)
 
         for_each(self.spark, publish, parts_of)
-        # The only thing the library ever removes: the staging folder that this call created.
-        self._files.delete(self._path(incoming), True)
+        self.discard(incoming)
         return sorted(parts_of)

@@ -11,12 +11,12 @@ from __future__ import annotations
 import json
 import math
 import re
-import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from siltworks.functions.sql import literal, quoted
 from siltworks.model import Run
@@ -29,6 +29,10 @@ BUCKET_BYTES = 256 * 1024 * 1024
 # A table too small for this many buckets is cheaper to shuffle than to keep bucketed.
 MIN_BUCKETS = 16
 
+# A long-lived writer, such as a stream, removes its own snapshots beyond this many.
+OWN_SNAPSHOTS_KEPT = 5
+
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _SNAPSHOT_NAME = re.compile(r"v(\d+)-b(\d+)-[0-9a-f]+")
 
 
@@ -54,6 +58,7 @@ class StoredTable:
         self.name, self.path, self.keys = name, path, tuple(keys)
         self._spark, self._storage, self._bucket_bytes = storage.spark, storage, bucket_bytes
         self._registered: Snapshot | None = None
+        self._written: list[str] = []
 
     def exists(self) -> bool:
         """Whether any write of this table has completed."""
@@ -61,13 +66,15 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table, read by name. A catalog that has lost the name gets it back from storage."""
-        snapshot = self._current()
-        if snapshot is None:
-            raise FileNotFoundError(f"{self.name} has not been written yet")
+        snapshot = self._required()
         if snapshot != self._registered:
             self._register(snapshot)
         return self._spark.table(self.name)
 
+    def folder(self) -> str:
+        """The folder that holds the table's present files."""
+        return f"{self.path}/{self._required().name}"
+
     def row_count(self) -> int:
         """The number of stored rows; 0 for a table that does not exist."""
         return self.read().count() if self.exists() else 0
@@ -119,6 +126,12 @@ class StoredTable:
                 return snapshot
         return None
 
+    def _required(self) -> Snapshot:
+        snapshot = self._current()
+        if snapshot is None:
+            raise FileNotFoundError(f"{self.name} has not been written yet")
+        return snapshot
+
     def _buckets_after(self, snapshot: Snapshot, target: DataFrame, changes: DataFrame) -> int:
         """Bucket counts are powers of two, so a table is reshuffled only when it doubles."""
         needed = self._storage.usage(f"{self.path}/{snapshot.name}").size / self._bucket_bytes
@@ -130,21 +143,20 @@ class StoredTable:
     def _write(self, rows: DataFrame, buckets: int) -> StoredTable:
         current = self._current()
         version = current.version + 1 if current else 1
-        tag = uuid.uuid4().hex[:8]
-        snapshot = Snapshot(version, buckets, f"v{version:06d}-b{buckets}-{tag}")
-        writer = rows.write.format("parquet").options(
-            **{
-                "path": f"{self.path}/{snapshot.name}",
-                "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-            }
-        )
+        folder = self._storage.new_folder(f"{self.path}/v{version:06d}-b{buckets}")
+        writer = rows.write.format("parquet").option("path", folder).option(_MARK_SUCCESS, "true")
         if buckets:
             # Spark writes buckets only through a table; dropping an external one keeps its files.
-            writer.bucketBy(buckets, *self.keys).saveAsTable(f"{self.name}_{tag}")
-            self._spark.sql(f"DROP TABLE {self.name}_{tag}")
+            interim = f"{self.name}_{folder.rpartition('-')[2]}"
+            writer.bucketBy(buckets, *self.keys).saveAsTable(interim)
+            self._spark.sql(f"DROP TABLE {interim}")
         else:
             writer.save()
-        self._register(snapshot, rows.schema)
+        self._register(Snapshot(version, buckets, folder.rpartition("/")[2]), rows.schema)
+
+        self._written.append(folder)
+        if len(self._written) > OWN_SNAPSHOTS_KEPT:
+            self._storage.discard(self._written.pop(0))
         return self
 
     def _register(self, snapshot: Snapshot, schema: StructType | None = None) -> None:
@@ -204,8 +216,17 @@ class LogTable:
         self._spark.catalog.refreshTable(self.name)
 
 
+def row_counts(spark: SparkSession, tables: Sequence[StoredTable]) -> list[int]:
+    """The sizes of many tables, from their files' footers, in one job."""
+    folders = [table.folder() for table in tables]
+    rows = spark.read.schema(StructType()).parquet(*folders)
+    snapshot_name = F.expr("split_part(_metadata.file_path, '/', -2)")
+    counts = dict(rows.groupBy(snapshot_name).count().collect()) if folders else {}
+    return [counts.get(folder.rpartition("/")[2], 0) for folder in folders]
+
+
 def _columns_ddl(schema: StructType) -> str:
-    def column(field) -> str:
+    def column(field: StructField) -> str:
         comment = field.metadata.get("comment")
         note = "" if comment is None else f" COMMENT {literal(comment)}"
         return f"{quoted(field.name)} {field.dataType.simpleString()}{note}"

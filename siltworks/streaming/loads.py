@@ -10,7 +10,7 @@ from siltworks.model import DEFAULT_USER, Source
 from siltworks.operators.joins import stacked
 from siltworks.operators.merge import without_keys
 from siltworks.operators.versions import batch_times, versions
-from siltworks.plans.silver.steps import upsert_batches
+from siltworks.plans.silver.steps import silver_rows
 from siltworks.retail import FILE_SCHEMA, LINE, ORDER
 from siltworks.session import side_by_side
 from siltworks.sources import landing
@@ -48,11 +48,12 @@ def start_silver_upsert(
     lake: Lake, source: Source, rows: DataFrame, user: str = DEFAULT_USER
 ) -> StreamingQuery:
     """Upsert each portion into the source's silver table; order and repeats do not matter."""
-    if not lake.silver(source).exists():
-        upsert_batches(lake, source, lake.storage.read([], rows), user)
+    table = lake.silver(source)
+    if not table.exists():
+        table.replace(silver_rows(lake.storage.read([], rows), source, user))
 
     def store(portion: DataFrame, _: int) -> None:
-        upsert_batches(lake, source, portion, user)
+        table.merge(silver_rows(portion, source, user), newest_wins=True)
 
     return start_stream(lake, f"silver_{source.name}", rows, store)
 

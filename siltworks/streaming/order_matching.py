@@ -68,16 +68,17 @@ class OrderMatcher:
     def finish(self) -> None:
         """Settle the lines that still wait, once the query has stopped because the streams ended.
 
-        This takes the place of the next portion, which overwrites it if the streams go on after all.
+        Should the streams go on after all, the next portion takes those lines up again.
         """
-        progress = self._lake.storage.names(f"{self._lake.stream_folder('order_matching')}/commits")
-        number = max((int(name) + 1 for name in progress if name.isdigit()), default=0)
-        self._write(self._match(self._pending_before(number)).selectExpr("*", "true AS settled"), number)
+        count = self._portion_count()
+        remainder = self._match(self._pending_before(count))
+        remainder.write.mode("overwrite").parquet(f"{self._folder}/end_before={count}")
 
     def matches(self) -> DataFrame:
         """All settled line versions."""
-        folders = self._lake.storage.descendants(self._folder, depth=2)
-        return self._lake.storage.read([f for f in folders if f.endswith("/settled=true")], self._shape)
+        count = self._portion_count()
+        settled = [f"portion={number}/settled=true" for number in range(count)]
+        return self._read(*settled, f"end_before={count}")
 
     def _store(self, arrivals: DataFrame, number: int) -> None:
         rows = arrivals.unionByName(self._pending_before(number))
@@ -86,26 +87,29 @@ class OrderMatcher:
 
         # A stream's newest batch may be incomplete, so its lines can still be repeated and its
         # headers can still be joined by others.
-        answered = f"header_batch_ts IS NOT NULL OR batch_ts + {_interval(self._wait)} < {headers_at}"
-        settled = f"coalesce(batch_ts < {lines_at} AND ({answered}), false) AS settled"
-        needed = rows.where(
-            f"batch_ts IS NULL AND ({lines_at} IS NULL OR header_batch_ts >= least({lines_at}, {headers_at}))"
-        )
-        outcome = self._match(rows).selectExpr("*", settled)
-        self._write(outcome.unionByName(needed.selectExpr("*", "false AS settled")), number)
+        expired = f"batch_ts + {_interval(self._wait)} < {headers_at}"
+        settled = f"batch_ts < {lines_at} AND (header_batch_ts IS NOT NULL OR {expired})"
+        lines = self._match(rows).selectExpr("*", f"coalesce({settled}, false) AS settled")
+        needed = f"{lines_at} IS NULL OR header_batch_ts >= least({lines_at}, {headers_at})"
+        headers = rows.where(f"batch_ts IS NULL AND ({needed})").selectExpr("*", "false AS settled")
+
+        writer = lines.unionByName(headers).write.option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").partitionBy("settled").parquet(f"{self._folder}/portion={number}")
 
     def _match(self, rows: DataFrame) -> DataFrame:
         lines = versions(rows.where("batch_ts IS NOT NULL").select(*_LINE_COLUMNS), LINE.keys)
         headers = rows.where("batch_ts IS NULL").select(*_HEADER_COLUMNS)
         return with_first_header(lines, headers, self._wait)
 
+    def _portion_count(self) -> int:
+        return sum(name.startswith("portion=") for name in self._lake.storage.names(self._folder))
+
     def _pending_before(self, number: int) -> DataFrame:
-        folder = f"{self._folder}/portion={number - 1}/settled=false"
-        return self._lake.storage.read([folder] if self._lake.storage.exists(folder) else [], self._shape)
+        return self._read(f"portion={number - 1}/settled=false")
 
-    def _write(self, rows: DataFrame, number: int) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("settled").parquet(f"{self._folder}/portion={number}")
+    def _read(self, *subfolders: str) -> DataFrame:
+        folders = (f"{self._folder}/{name}" for name in subfolders)
+        return self._lake.storage.read(list(filter(self._lake.storage.exists, folders)), self._shape)
 
 
 def _interval(span: timedelta) -> str:

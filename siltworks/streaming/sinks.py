@@ -57,6 +57,29 @@ def start_summary(
     return start_stream(lake, name, summary, store, "update")
 
 
+def start_totals(
+    lake: Lake,
+    name: str,
+    changes: DataFrame,
+    table: StoredTable,
+    add: Callable[[DataFrame, DataFrame], DataFrame],
+) -> StreamingQuery:
+    """Keep running totals in ``table``: ``add(totals, portion)`` gives the next ones.
+
+    The table notes the last ``portion`` it holds, so one that is passed again is not added twice.
+    """
+
+    def store(portion: DataFrame, number: int) -> None:
+        totals = table.read()
+        if totals.where(f"portion = {number}").isEmpty():
+            table.replace(add(totals.drop("portion"), portion).selectExpr("*", f"{number}L AS portion"))
+        else:
+            # The portion must still be consumed, or Spark would not commit its state.
+            portion.write.format("noop").mode("overwrite").save()
+
+    return start_stream(lake, name, changes, store, "update")
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply the defaults that the session leaves open, just while a query copies its settings."""

@@ -16,11 +16,18 @@ from siltworks.sources.lake import Lake
 from siltworks.sources.listing import bronze_files, newest_batches
 from siltworks.sources.tables import StoredTable
 from siltworks.streaming.replay import Replay, play
-from siltworks.streaming.sinks import start_stream, start_summary
+from siltworks.streaming.sinks import start_summary, start_totals
 
 # An hour raises an alert with at least this many failures, if they are a quarter of its loads.
 ALERT_FAILURES = 3
 
+# In a stream this is fixed per portion, also when the portion is retried, so it tells rows that
+# have just arrived from those already in the state.
+_THIS_PORTION = "current_timestamp()"
+
+_HOURS_SCHEMA = """
+    adf_name string, hour_start timestamp_ntz, load_count bigint, failed_loads bigint,
+    data_written bigint, alert boolean, portion bigint"""
 _SALES_SCHEMA = f"""
     product_category_id bigint, line_count bigint, units bigint, revenue {REVENUE}, portion bigint"""
 
@@ -32,43 +39,48 @@ def start_latest_batches(lake: Lake, notices: DataFrame, table: StoredTable) ->
     return start_summary(lake, "latest_batches", newest, table, keys)
 
 
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the portion that first brings it.
+
+    Unlike ``dropDuplicates``, an aggregation merges a flood of copies before the shuffle.
+    """
+    tagged = rows.selectExpr("*", f"{_THIS_PORTION} AS arrived")
+    seen = tagged.groupBy(*rows.columns).agg(*exprs("min(arrived) AS arrived"))
+    return seen.where(f"arrived = {_THIS_PORTION}").drop("arrived")
+
+
 def start_load_monitor(lake: Lake, reports: DataFrame, table: StoredTable) -> StreamingQuery:
     """Keep each factory's hourly load figures and alerts in ``table``, counting a report once."""
-    keys = ["adf_name", "hour_start"]
     loads = reports.where(f"{IS_TABLE_REPORT} AND job_end_date IS NOT NULL").selectExpr(
         "report_id",
         "adf_name",
         f"{hour_of('job_end_date')} AS hour_start",
-        f"{LOAD_SUCCEEDED} AS succeeded",
+        f"IF({LOAD_SUCCEEDED}, 0, 1) AS failed_loads",
         "data_written",
     )
-    hourly = (
-        loads.dropDuplicates(["report_id"])
-        .groupBy(*keys)
-        .agg(
-            *exprs(
-                "count(*) AS load_count",
-                "count_if(NOT succeeded) AS failed_loads",
-                f"{total('data_written')} AS data_written",
-            )
-        )
-    )
-    alert = f"failed_loads >= {ALERT_FAILURES} AND 4 * failed_loads >= load_count AS alert"
-    return start_summary(lake, "load_monitor", hourly.selectExpr("*", alert), table, keys)
+    if not table.exists():
+        table.replace(inline_frame(lake.spark, [], _HOURS_SCHEMA))
+
+    def add(hours: DataFrame, new_loads: DataFrame) -> DataFrame:
+        sums = [f"{total(name)} AS {name}" for name in ("load_count", "failed_loads", "data_written")]
+        both = stacked([hours, new_loads.selectExpr("*", "1 AS load_count")])
+        alert = f"failed_loads >= {ALERT_FAILURES} AND 4 * failed_loads >= load_count AS alert"
+        return both.groupBy("adf_name", "hour_start").agg(*exprs(*sums)).selectExpr("*", alert)
+
+    return start_totals(lake, "load_monitor", first_arrivals(loads), table, add)
 
 
 def line_corrections(lines: DataFrame) -> DataFrame:
     """For each line that a portion improves, its newest version with ``sign`` 1, the old with -1.
 
-    The state holds a line's few versions, each tagged with the time of the portion that brought
-    it. That time is fixed per portion, also on a retry, so it tells the new versions from the old.
+    The state holds a line's few versions, each tagged with the portion that brought it.
     """
     version = "struct(batch_ts, product_id, order_qty, line_total, arrived)"
-    tagged = lines.selectExpr("*", "current_timestamp() AS arrived")
+    tagged = lines.selectExpr("*", f"{_THIS_PORTION} AS arrived")
     seen = tagged.groupBy(*LINE.keys).agg(*exprs(f"collect_set({version}) AS versions"))
     compared = seen.selectExpr(
         "array_max(versions) AS new",
-        "array_max(filter(versions, v -> v.arrived != current_timestamp())) AS old",
+        f"array_max(filter(versions, v -> v.arrived != {_THIS_PORTION})) AS old",
     )
     signed = compared.where("NOT new.batch_ts <=> old.batch_ts").selectExpr(
         "stack(2, 1, new, -1, old) AS (sign, version)"
@@ -81,19 +93,13 @@ def start_category_sales(
 ) -> StreamingQuery:
     """Keep sales per category in ``table``, from lines whose later versions correct earlier ones.
 
-    Each portion adds only its net corrections. The table notes the last ``portion`` it holds, so
-    one that is passed again is not added twice.
+    Each portion adds only its net corrections, so its cost does not depend on the history.
     """
     categories = products.select("product_id", "product_category_id")
     if not table.exists():
         table.replace(inline_frame(lake.spark, [], _SALES_SCHEMA))
 
-    def store(corrections: DataFrame, number: int) -> None:
-        totals = table.read()
-        if not totals.where(f"portion = {number}").isEmpty():
-            # The portion must still be consumed, or Spark would not commit its state.
-            corrections.write.format("noop").mode("overwrite").save()
-            return
+    def add(sales: DataFrame, corrections: DataFrame) -> DataFrame:
         per_product = corrections.groupBy("product_id").agg(
             *exprs(
                 "sum(sign) AS line_count",
@@ -101,21 +107,17 @@ def start_category_sales(
                 "sum(IF(sign > 0, line_total, -line_total)) AS revenue",
             )
         )
-        updated = (
-            stacked([totals, lookup(per_product, categories, "product_id")])
-            .groupBy("product_category_id")
-            .agg(
-                *exprs(
-                    "sum(line_count) AS line_count",
-                    f"{total('units')} AS units",
-                    f"{total('revenue', REVENUE)} AS revenue",
-                    f"{number}L AS portion",
-                )
+        both = stacked([sales, lookup(per_product, categories, "product_id")])
+        sums = both.groupBy("product_category_id").agg(
+            *exprs(
+                "sum(line_count) AS line_count",
+                f"{total('units')} AS units",
+                f"{total('revenue', REVENUE)} AS revenue",
             )
         )
-        table.replace(updated.where("line_count > 0"))
+        return sums.where("line_count > 0")
 
-    return start_stream(lake, "category_sales", line_corrections(lines), store, "update")
+    return start_totals(lake, "category_sales", line_corrections(lines), table, add)
 
 
 def stream_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +133,7 @@ def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, replay = Lake.scratch(spark), Replay.shuffled(Extracts(spark, data_dir).table("run_reports"))
     table = lake.table("control", "hourly_loads")
     play(lambda: start_load_monitor(lake, replay.stream, table), replay)
-    return table.read()
+    return table.read().drop("portion")
 
 
 def stream_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:

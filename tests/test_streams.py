@@ -10,8 +10,6 @@ from siltworks.streaming import loads, order_matching, sinks, summaries
 from siltworks.streaming.replay import Replay
 from tests.compare import assert_matches_sql
 
-MODULES = (loads, order_matching, summaries)
-
 
 @pytest.mark.parametrize(
     "job",
@@ -49,9 +47,9 @@ def test_a_portion_that_is_stored_twice_changes_nothing(spark, odd_dir, monkeypa
                 query.processAllAvailable()
         query.stop()
 
-    for module in (*MODULES, sinks):
+    for module in (loads, order_matching, sinks):
         monkeypatch.setattr(module, "start_stream", start_fragile)
-    for module in MODULES:
+    for module in (loads, order_matching, summaries):
         monkeypatch.setattr(module, "play", play_with_recovery)
 
     assert_matches_sql(job(spark, odd_dir), expected_sql(job), odd_dir)

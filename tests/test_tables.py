@@ -54,7 +54,7 @@ def test_a_merge_that_fails_while_writing_leaves_the_table_as_it_was(spark, tabl
     assert table.upsert(failing.where("a < 5"), SECOND).row_count() == 6
 
 
-def test_an_earlier_reader_is_not_disturbed_and_nothing_is_deleted(table, frame):
+def test_an_earlier_reader_is_not_disturbed(table, frame):
     earlier = table.read()
     table.replace(frame("other string", ("shape",)))
     assert earlier.count() == 2
@@ -62,6 +62,16 @@ def test_an_earlier_reader_is_not_disturbed_and_nothing_is_deleted(table, frame)
     assert [on_disk(folder).is_dir() for folder in table.superseded_folders()] == [True]
 
 
+def test_a_writer_removes_only_its_own_old_snapshots(spark, lake, table):
+    writer = lake.reopened().table("silver", "notes")
+    for size in range(tables.OWN_SNAPSHOTS_KEPT + 2):
+        writer.replace(spark.range(size))
+    versions = sorted(int(name[1:7]) for name in lake.storage.names(table.path))
+    assert versions == [1, *range(4, 4 + tables.OWN_SNAPSHOTS_KEPT)]
+    with pytest.raises(ValueError, match="not created by this run"):
+        lake.storage.discard(writer.folder())
+
+
 def test_a_new_catalog_finds_the_table_on_storage(spark, lake, table):
     spark.sql(f"DROP TABLE {table.name}")
     assert lake.reopened().table("silver", "notes").row_count() == 2
