@@ -68,7 +68,9 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument("--lake", help="the lake's root; default: a new scratch lake")
             command.add_argument("--namespace", default="", help="prefix of the catalog schemas")
         elif name == "run":
-            command.add_argument("--run-time", type=_stamp, default=f"{default.time:{STAMP_FORMAT}}", help=shown)
+            command.add_argument(
+                "--run-time", type=_stamp, default=f"{default.time:{STAMP_FORMAT}}", help=shown
+            )
             command.add_argument("--user", default=default.user, help=shown)
         else:
             (kind,) = typing.get_args(hints[name]) or (hints[name],)

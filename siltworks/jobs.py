@@ -19,11 +19,11 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), _is_job):
-                if not name.startswith("_"):
-                    jobs[name] = function
+            jobs.update(inspect.getmembers(importlib.import_module(found.name), _is_job))
     return jobs
 
 
 def _is_job(member: object) -> bool:
-    return inspect.isfunction(member) and inspect.getfullargspec(member).args == ["spark", "data_dir"]
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    return inspect.getfullargspec(member).args == ["spark", "data_dir"]

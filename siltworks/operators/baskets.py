@@ -57,13 +57,14 @@ def frequent_pairs(
     counts = _partner_counts(members, min_baskets, slice_items)
 
     for side in "ab":
-        described = items.selectExpr(*(f"{c} AS {c}_{side}" for c in ("item", "baskets", "in_largest")))
+        described = items.selectExpr(
+            *(f"{c} AS {c}_{side}" for c in ("item", "baskets", "in_largest"))
+        )
         counts = lookup(counts, described, f"item_{side}", "inner")
-    pairs = counts.selectExpr(
-        "item_a", "item_b", "met + bit_count(in_largest_a & in_largest_b) AS both", "baskets_a", "baskets_b"
-    )
+    pairs = counts.selectExpr("*", "met + bit_count(in_largest_a & in_largest_b) AS both")
+    lift = f"both * {basket_count}D / (CAST(baskets_a AS double) * baskets_b) AS lift"
     return pairs.where(f"both >= {min_baskets}").selectExpr(
-        "*", f"both * {basket_count}D / (CAST(baskets_a AS double) * baskets_b) AS lift"
+        "item_a", "item_b", "both", "baskets_a", "baskets_b", lift
     )
 
 
@@ -78,13 +79,15 @@ def _partner_counts(members: DataFrame, min_baskets: int, slice_items: int) -> D
     stripes = (
         lookup(slices, other_slices, "basket", "inner")
         .selectExpr("xxhash64(basket, other_slice) AS lot", "others", "inline(members)")
-        .selectExpr("item", "needed", "pmod(lot, salts) AS salt", "filter(others, o -> o > item) AS stripe")
+        .selectExpr(
+            "item", "needed", "pmod(lot, salts) AS salt", "filter(others, o -> o > item) AS stripe"
+        )
     )
     gathered = stripes.groupBy("item", "salt", "needed").agg(
         *exprs("sort_array(flatten(collect_list(stripe))) AS partners")
     )
 
-    # In the sorted partners, a run that is long enough starts where these two tests hold.
+    # Sorted, each partner forms a run; these find both ends of the runs that are long enough.
     starts_run = "NOT p <=> get(partners, i - 1) AND p <=> get(partners, i + needed - 1)"
     ends_run = "NOT p <=> get(partners, i + 1) AND p <=> get(partners, i - needed + 1)"
     starts, ends = (

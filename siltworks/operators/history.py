@@ -35,8 +35,8 @@ def extend_history(
     ).where("stored_no IS NOT NULL OR loaded_until IS NULL OR batch_ts > loaded_until")
 
     in_order, values = over_versions(keys), struct_of(tracked)
-    openers = unseen.selectExpr("*", f"{values} <=> lag({values}) {in_order} AS same").where("NOT same")
-    extended = openers.selectExpr(
+    compared = unseen.selectExpr("*", f"{values} <=> lag({values}) {in_order} AS same")
+    extended = compared.where("NOT same").selectExpr(
         *map(quoted, keys),
         f"coalesce(first(stored_no) {in_order}, 1) + row_number() {in_order} - 1 AS version_no",
         *map(quoted, tracked),

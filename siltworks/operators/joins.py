@@ -36,7 +36,9 @@ def lookup(
         on = {key: key for key in ([on] if isinstance(on, str) else on)}
     aliases = {right: f"_other_{right}" for left, right in on.items() if left == right}
     keyed = other.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in on.values()))
-    matches = [f"{quoted(left)} <=> {quoted(aliases.get(right, right))}" for left, right in on.items()]
+    matches = [
+        f"{quoted(left)} <=> {quoted(aliases.get(right, right))}" for left, right in on.items()
+    ]
     condition = F.expr(" AND ".join([*matches, f"({where})"]))
     return rows.join(keyed.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 

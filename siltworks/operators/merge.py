@@ -89,5 +89,5 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def replace_keys(target: DataFrame, touched: DataFrame, replacements: DataFrame) -> DataFrame:
-    """Swap the rows of the ``touched`` keys for ``replacements``; a key may own any number of rows."""
+    """Swap all rows of the ``touched`` keys, however many each has, for ``replacements``."""
     return without_keys(target, touched).unionByName(replacements)

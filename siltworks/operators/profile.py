@@ -113,7 +113,8 @@ def profile_days(rows: DataFrame) -> DataFrame:
             "null_count": f"count(*) - count({quoted(field.name)})",
         }
 
-    return per_column(rows, [f for f in rows.schema if isinstance(f.dataType, TIME_TYPES)], measures)
+    times = [field for field in rows.schema if isinstance(field.dataType, TIME_TYPES)]
+    return per_column(rows, times, measures)
 
 
 def count_nulls(rows: DataFrame) -> DataFrame:

@@ -35,7 +35,9 @@ def over_versions(keys: Sequence[str], frame: str = "") -> str:
     return f"OVER (PARTITION BY {', '.join(map(quoted, keys))} ORDER BY batch_ts {frame})"
 
 
-def collapse_batches(batches: DataFrame, keys: Sequence[str], newest: str = "batch_ts") -> DataFrame:
+def collapse_batches(
+    batches: DataFrame, keys: Sequence[str], newest: str = "batch_ts"
+) -> DataFrame:
     """The net effect of many batches: each key's newest values, first batch and last batch.
 
     Merging this once equals merging the batches one by one. ``newest`` is the expression whose

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from siltworks.functions.sql import exprs, literal, one_of
 from siltworks.functions.text import column_prefix, folded, folded_columns, source_name
@@ -56,7 +57,8 @@ def registered_sources(registry: DataFrame, source_type: str) -> list[Source]:
 
     A source that is registered several times is listed once, with its longest key.
     """
-    entries = registry.where(f"{folded('source_type')} = {folded(literal(source_type))}").selectExpr(
+    of_type = f"{folded('source_type')} = {folded(literal(source_type))}"
+    entries = registry.where(of_type).selectExpr(
         "schema_name",
         f"{source_name('table_name', 'file_name')} AS name",
         f"coalesce({KEY_LIST}, array()) AS keys",
@@ -131,7 +133,7 @@ def with_new_watermarks(registry: DataFrame, loads: DataFrame) -> DataFrame:
 def store_watermarks(table: StoredTable, outcome: DataFrame) -> None:
     """Store the result of ``with_new_watermarks``; only advanced watermarks are rewritten."""
     text = "IF(advanced, CAST(new_watermark AS string), watermark_value)"
-    updated = outcome.withColumn("watermark_value", *exprs(text))
+    updated = outcome.withColumn("watermark_value", F.expr(text))
     table.replace(updated.drop("old_watermark", "new_watermark", "advanced"))
 
 
@@ -152,7 +154,8 @@ def _match_names(
 
 def registered_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct schemas that each source type's load has to visit."""
-    named = Extracts(spark, data_dir).table("source_registry").selectExpr(
+    registry = Extracts(spark, data_dir).table("source_registry")
+    named = registry.selectExpr(
         *folded_columns("source_type"),
         f"{folded('schema_name')} AS schema_key",
         "rtrim(schema_name) AS spelling",
@@ -227,7 +230,9 @@ def next_load_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def advance_watermarks(spark: SparkSession, data_dir: str, *, lake: Lake | None = None) -> DataFrame:
+def advance_watermarks(
+    spark: SparkSession, data_dir: str, *, lake: Lake | None = None
+) -> DataFrame:
     """Move the whole registry's watermarks forward from successful loads, and store the result."""
     extracts = Extracts(spark, data_dir)
     table = registry_table(lake or Lake.scratch(spark))

@@ -29,7 +29,9 @@ def distinct_reports(reports: DataFrame, condition: str, *columns: str) -> DataF
 
     Filtering and projecting come first, so that only what is needed is shuffled.
     """
-    return without_repeats(reports.where(condition).selectExpr("report_id", *columns), ["report_id"])
+    return without_repeats(
+        reports.where(condition).selectExpr("report_id", *columns), ["report_id"]
+    )
 
 
 def strategy_columns(file_seen: str) -> list[str]:

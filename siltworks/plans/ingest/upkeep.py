@@ -44,7 +44,9 @@ def marked_versions(batches: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     values = [name for name in batches.columns if name not in (*keys, "batch_ts")]
     distinct = batches.groupBy(*map(quoted, batches.columns)).agg(*exprs("count(*) AS _copies"))
     content = struct_of(values)
-    return distinct.selectExpr("*", f"{content} <=> lag({content}) {over_versions(keys)} AS _resent")
+    return distinct.selectExpr(
+        "*", f"{content} <=> lag({content}) {over_versions(keys)} AS _resent"
+    )
 
 
 def compact_batches(

@@ -6,9 +6,11 @@ show both. So the total is forecast, and then shared out by each category's rece
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
 from datetime import date, timedelta
-from statistics import linear_regression
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from siltworks.functions.sql import exprs, literal
@@ -16,12 +18,16 @@ from siltworks.functions.times import day_of
 from siltworks.operators.joins import lookup
 from siltworks.plans.reports.products import dated_lines
 from siltworks.retail import LINE, ORDER, PRODUCT
-from siltworks.session import side_by_side, staged
+from siltworks.session import staged
 from siltworks.sources.extracts import Extracts
 
-TREND_WEEKS = 26
+RHYTHM_WEEKS = 52
+TREND_WEEKS = 16
 SHARE_HALF_LIFE_DAYS = 120
 
+# A day counts for at most this many times a busy day, so that one bulk order sets no trend.
+SPIKE_FACTOR = 2
+
 
 def daily_demand(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The number of ``dated_lines`` per category and day; days without any have no row."""
@@ -40,38 +46,44 @@ def forecast_demand(demand: DataFrame, start: date, days: int) -> DataFrame:
     )
     # The floor keeps the weight of very old sales above zero.
     weight = f"lines * greatest(pow(0.5, age / {SHARE_HALF_LIFE_DAYS}), 1E-9)"
-    weekday_shares = [
-        f"try_divide(sum(IF(weekday(sales_day) = {day}, lines, 0)), sum(lines))" for day in range(7)
-    ]
-    (level, slope), (all_weight, *rhythm) = side_by_side(
-        demand.sparkSession,
-        lambda: _weekly_trend(history),
-        history.selectExpr(f"sum({weight})", *weekday_shares).first,
+    # All older sales share one extra day, which only tells that sales had begun by then.
+    recent_age = f"least(age, {7 * RHYTHM_WEEKS + 1}) AS age"
+    totals = history.groupBy(*exprs(recent_age)).agg(*exprs("sum(lines)", f"sum({weight})"))
+    totals = totals.collect()
+    expected = continued({age: lines for age, lines, _ in totals}, days)
+    all_weight = sum(day_weight for *_, day_weight in totals) or 1.0
+
+    horizon = ", ".join(
+        f"struct({literal(start + timedelta(days=ahead))} AS sales_day, {lines!r}D AS all_lines)"
+        for ahead, lines in enumerate(expected)
     )
-
-    def planned(ahead: int) -> str:
-        day = start + timedelta(days=ahead)
-        # Week 0 is the last one observed, and its middle lies four days before the start.
-        weekly = max(level + slope * (ahead + 4) / 7, 0.0)
-        per_weight = weekly * rhythm[day.weekday()] / all_weight if all_weight else 0.0
-        return f"struct({literal(day)} AS sales_day, {per_weight!r}D AS per_weight)"
-
-    categories = history.groupBy("product_category_id").agg(*exprs(f"sum({weight}) AS weight"))
-    return categories.selectExpr("*", f"inline(array({', '.join(map(planned, range(days)))}))").selectExpr(
-        "product_category_id", "sales_day", "weight * per_weight AS forecast_lines"
+    shares = history.groupBy("product_category_id").agg(
+        *exprs(f"sum({weight}) / {all_weight!r}D AS share")
+    )
+    return shares.selectExpr("*", f"inline(array({horizon}))").selectExpr(
+        "product_category_id", "sales_day", "share * all_lines AS forecast_lines"
     )
 
 
-def _weekly_trend(history: DataFrame) -> tuple[float, float]:
-    """The last week's fitted total and the weekly growth, over the recent weeks since sales began."""
-    # All older sales share one extra week, which only tells that sales had begun by then.
-    weeks_ago = f"least((age - 1) DIV 7, {TREND_WEEKS}) AS weeks_ago"
-    totals = dict(history.groupBy(*exprs(weeks_ago)).sum("lines").collect())
-    weeks = range(min(max(totals, default=0) + 1, TREND_WEEKS))
-    if len(weeks) < 2:
-        return float(totals.get(0, 0)), 0.0
-    fit = linear_regression([-week for week in weeks], [totals.get(week, 0) for week in weeks])
-    return fit.intercept, fit.slope
+def continued(totals: Mapping[int, int], days: int) -> list[float]:
+    """The next ``days`` of a daily series, as a linear trend times a weekly rhythm.
+
+    ``totals`` maps a day's age, 1 being the last day observed, to its value; absent days are 0.
+    """
+    weeks = min(math.ceil(max(totals, default=0) / 7), RHYTHM_WEEKS)
+    series = np.array([totals.get(age, 0) for age in range(7 * weeks, 0, -1)], dtype=float)
+    if not series.any():
+        return [0.0] * days
+    busy_day = np.quantile(series[series > 0], 0.9)
+    by_week = np.minimum(series, SPIKE_FACTOR * busy_day).reshape(weeks, 7)
+
+    rhythm = by_week.sum(axis=0) / by_week.sum()
+    recent = by_week.sum(axis=1)[-TREND_WEEKS:]
+    # Days count from the first one forecast, so the middle of the last week is day -4.
+    middles = np.arange(-len(recent), 0) * 7 + 3
+    trend = np.polyfit(middles, recent, deg=min(len(recent) - 1, 1))
+    ahead = np.arange(days)
+    return (np.maximum(np.polyval(trend, ahead), 0) * rhythm[ahead % 7]).tolist()
 
 
 def category_demand_forecast(

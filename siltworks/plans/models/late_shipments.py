@@ -57,7 +57,9 @@ def with_late_probability(training: DataFrame, orders: DataFrame) -> DataFrame:
     examples = hasher.transform(training).selectExpr("features", "CAST(is_late AS double) AS label")
     model = LogisticRegression(regParam=0.003, maxIter=25, tol=1e-4).fit(examples)
     scored = model.transform(hasher.transform(orders))
-    return scored.select(*orders.columns, vector_to_array(scored.probability)[1].alias("late_probability"))
+    return scored.select(
+        *orders.columns, vector_to_array(scored.probability)[1].alias("late_probability")
+    )
 
 
 def late_shipment_model(

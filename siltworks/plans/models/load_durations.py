@@ -30,9 +30,10 @@ _FEATURES = {
 def timed_loads(reports: DataFrame) -> DataFrame:
     """The successful loads that read something and took some time, each once."""
     is_file = f"{folded('source_type')} = 'file' OR {folded('file_name')} != ''"
+    measurable = "data_read > 0 AND job_end_date > job_start_date"
     return distinct_reports(
         reports,
-        f"{IS_TABLE_REPORT} AND {LOAD_SUCCEEDED} AND data_read > 0 AND job_end_date > job_start_date",
+        f"{IS_TABLE_REPORT} AND {LOAD_SUCCEEDED} AND {measurable}",
         "job_start_date",
         "CAST(CAST(job_end_date - job_start_date AS decimal(20,6)) AS double) AS actual_seconds",
         "ln(data_read / 1E7) AS log_size",
@@ -58,9 +59,8 @@ def with_expected_seconds(training: DataFrame, loads: DataFrame) -> DataFrame:
         return VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(terms)
 
     model = LinearRegression(solver="normal", regParam=1e-4).fit(with_features(training))
-    return model.transform(with_features(loads)).selectExpr(
-        *loads.columns, f"exp(least(greatest(prediction, {fastest}), {slowest})) AS expected_seconds"
-    )
+    expected = f"exp(least(greatest(prediction, {fastest}), {slowest})) AS expected_seconds"
+    return model.transform(with_features(loads)).selectExpr(*loads.columns, expected)
 
 
 def load_duration_model(

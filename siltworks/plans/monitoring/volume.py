@@ -49,11 +49,10 @@ def load_volume(reports: DataFrame) -> DataFrame:
             "sum(data_written) AS data_written",
         )
     )
-    by_duration = "PARTITION BY load_day, source_type ORDER BY seconds ROWS BETWEEN UNBOUNDED PRECEDING"
     ranked = histogram.selectExpr(
         "*",
-        f"sum(timed) OVER ({by_duration} AND CURRENT ROW) AS position",
-        f"sum(timed) OVER ({by_duration} AND UNBOUNDED FOLLOWING) AS all_timed",
+        "sum(timed) OVER (PARTITION BY load_day, source_type ORDER BY seconds) AS position",
+        "sum(timed) OVER (PARTITION BY load_day, source_type) AS all_timed",
     )
     return ranked.groupBy("load_day", "source_type").agg(
         *exprs(
@@ -99,7 +98,9 @@ def daily_peaks(reports: DataFrame) -> DataFrame:
         )
     )
     running_before = "sum(step) OVER (PARTITION BY adf_name ORDER BY slot) - step"
-    tops = slots.selectExpr("adf_name", "starts", "top.at", f"{running_before} + top.rise AS running")
+    tops = slots.selectExpr(
+        "adf_name", "starts", "top.at", f"{running_before} + top.rise AS running"
+    )
     return (
         tops.where("starts > 0")
         .groupBy(*exprs("adf_name", f"{day_of('at')} AS load_day"))

@@ -36,7 +36,9 @@ def null_drift(batches: DataFrame, columns: Sequence[str]) -> DataFrame:
         column = quoted(field.name)
         return {"rows": "count(*)", "filled": f"count({column})", "chars": f"sum(length({column}))"}
 
-    summary = per_column(batches, [batches.schema[name] for name in columns], measures, ["batch_ts"])
+    summary = per_column(
+        batches, [batches.schema[name] for name in columns], measures, ["batch_ts"]
+    )
     earlier = f"OVER (PARTITION BY column_name ORDER BY batch_ts {EARLIER_ROWS})"
     compared = summary.selectExpr(
         "*", *(f"sum({name}) {earlier} AS earlier_{name}" for name in ("rows", "filled", "chars"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
 from siltworks.functions.sql import exprs, literal, one_of, quoted
+from siltworks.model import Source
 from siltworks.operators.joins import stacked
 from siltworks.operators.profile import per_column
 from siltworks.operators.versions import batch_times
@@ -81,8 +82,9 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float) -> Data
     A first scan finds a bounded list of candidates with the Misra-Gries summary. A second counts
     just those, lumping all other values together, so neither shuffles the distinct values.
     """
-    # Nulls take a counter but also water down every share, so each column is scanned without them.
+
     def candidates(name: str) -> list[int]:
+        # Nulls would water down every share, so each column is summarised without them.
         return rows.select(quoted(name)).dropna().freqItems([name], share / 2).first()[0]
 
     cells = [
@@ -103,7 +105,7 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float) -> Data
 def cumulative_distinct_profile(
     spark: SparkSession, data_dir: str, *, lake: Lake | None = None
 ) -> DataFrame:
-    """Distinct counts of the order lines' whole history, kept up to date from per-batch sketches."""
+    """Distinct counts of the order lines' whole history, kept current from per-batch sketches."""
     table = (lake or Lake.scratch(spark)).table("control", "order_line_sketches")
     add_sketches(table, Extracts(spark, data_dir).batches(LINE), LINE_IDS)
     return running_distinct(table.read())
@@ -120,8 +122,9 @@ def frequent_key_values(spark: SparkSession, data_dir: str, *, share: float = 0.
     """The few customers, addresses and products that dominate the order tables."""
     extracts = Extracts(spark, data_dir)
 
-    def examine(source) -> DataFrame:
+    def examine(source: Source) -> DataFrame:
         found = heavy_hitters(extracts.batches(source), JOIN_KEYS[source], share)
-        return found.withColumn("column_name", *exprs(f"'{INPUT_TABLE[source.name]}.' || column_name"))
+        qualified = f"concat('{INPUT_TABLE[source.name]}.', column_name) AS column_name"
+        return found.selectExpr(qualified, "* EXCEPT (column_name)")
 
     return stacked(for_each(spark, examine, JOIN_KEYS))

@@ -35,7 +35,9 @@ def identity_clusters(customer_ids: DataFrame, contacts: DataFrame) -> DataFrame
     Everyone is linked to the first holder of a contact only, which connects the same customers as
     linking all pairs would.
     """
-    shared = contacts.groupBy("contact").agg(*exprs("min(customer_id) AS holder", "count(*) AS uses"))
+    shared = contacts.groupBy("contact").agg(
+        *exprs("min(customer_id) AS holder", "count(*) AS uses")
+    )
     edges = lookup(contacts, shared.where("uses > 1"), "contact", "inner")
     followers = connected_components(edges.select("customer_id", "holder"))
     sizes = followers.groupBy(*exprs("component AS cluster_id")).agg(*exprs("count(*) + 1 AS size"))

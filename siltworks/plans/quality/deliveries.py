@@ -46,7 +46,9 @@ def merge_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         Extracts(spark, data_dir),
         lambda source, batches: f"{fingerprint(source.value_columns(batches))} AS content",
     ).distinct()
-    compared = rows.selectExpr(*_PER_BATCH, f"content = lag(content) {over_versions(_ANY_KEY)} AS same")
+    compared = rows.selectExpr(
+        *_PER_BATCH, f"content = lag(content) {over_versions(_ANY_KEY)} AS same"
+    )
     counts = compared.groupBy(*_PER_BATCH).agg(
         *exprs(
             "count_if(same IS NULL) AS inserted",
@@ -58,18 +60,20 @@ def merge_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per source and batch, the rows a strict watermark would miss and those that undo newer ones."""
+    """Per source and batch, the rows that a strict watermark would miss or that undo newer ones."""
     rows = _all_sources(
-        Extracts(spark, data_dir), lambda source, _: f"{quoted(source.watermark_column)} AS modified"
+        Extracts(spark, data_dir),
+        lambda source, _: f"{quoted(source.watermark_column)} AS modified",
     )
     watermarks = (
         rows.groupBy(*_PER_BATCH)
         .agg(*exprs("max(modified) AS latest"))
-        .selectExpr(*_PER_BATCH, f"max(latest) OVER ({_SOURCE_HISTORY} {EARLIER_ROWS}) AS watermark_before")
-    )
-    compared = rows.distinct().selectExpr(
-        *_PER_BATCH, "modified", f"max(modified) {over_versions(_ANY_KEY, EARLIER_ROWS)} AS key_before"
+        .selectExpr(
+            *_PER_BATCH, f"max(latest) OVER ({_SOURCE_HISTORY} {EARLIER_ROWS}) AS watermark_before"
+        )
     )
+    key_before = f"max(modified) {over_versions(_ANY_KEY, EARLIER_ROWS)} AS key_before"
+    compared = rows.distinct().selectExpr(*_PER_BATCH, "modified", key_before)
     return (
         lookup(compared, watermarks, _PER_BATCH)
         .groupBy(*_PER_BATCH)
@@ -96,7 +100,8 @@ def superseded_batch_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     passed_over = one_of("batch_ts", sorted(set(times) - set(newest_of_each_day(times))))
     at_risk = staged(batches.where(passed_over).select(*keys).distinct())
 
-    content, loaded_ts = struct_of(LINE.value_columns(batches)), f"IF({passed_over}, NULL, batch_ts)"
+    content = struct_of(LINE.value_columns(batches))
+    loaded_ts = f"IF({passed_over}, NULL, batch_ts)"
     outcomes = batches.groupBy(*keys).agg(
         *exprs(
             f"max_by({content}, batch_ts) <=> max_by({content}, {loaded_ts}) AS intact",
@@ -114,10 +119,11 @@ def duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that occur more than once in a batch of the feed, which makes its upsert ambiguous.
 
     Keys are compared as the merge will see them: trimmed, without spare zeros, and with null
-    filled. ``variants`` is 1 for plain repeats; ``hits_target`` tells that the key is already known.
+    filled. ``variants`` is 1 for plain repeats; ``hits_target`` says the key is already known.
     """
     (key,) = CUSTOMER_FEED.keys
-    merge_key = rf"coalesce(regexp_replace({stripped(key)}, r'\A(?=[0-9]++\z)0+(?=.)', ''), '{NUMBER_DEFAULT}')"
+    without_zeros = rf"regexp_replace({stripped(key)}, r'\A(?=[0-9]++\z)0+(?=.)', '')"
+    merge_key = f"coalesce({without_zeros}, '{NUMBER_DEFAULT}')"
     others = [name for name in FEED_COLUMNS if name != key]
     variants = (
         Extracts(spark, data_dir)

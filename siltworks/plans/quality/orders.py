@@ -29,7 +29,7 @@ def _total_is_off() -> str:
     whole = f"try_multiply({gross}, floor({factor}))"
     fraction = f"{gross} * CAST({factor} - floor({factor}) AS decimal(4,4))"
     gap = f"try_cast(try_subtract(line_total, {whole}) AS decimal(28,6)) - {fraction}"
-    complete = "order_qty IS NOT NULL AND unit_price IS NOT NULL AND unit_price_discount IS NOT NULL"
+    complete = "isnotnull(order_qty) AND isnotnull(unit_price) AND isnotnull(unit_price_discount)"
     estimate = "order_qty * double(unit_price) * (1 - double(unit_price_discount))"
     plainly_right = "abs(double(unit_price)) < 1E7 AND abs(double(line_total)) < 1E9"
     plainly_right += f" AND abs(double(line_total) - {estimate}) < {TOLERANCE}D / 2"
@@ -48,7 +48,9 @@ LINE_RULES = {
 
 def with_failed_rules(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """Add ``failed_rules``: the names of the rules that a row breaks, comma-separated, or ''."""
-    broken = ", ".join(f"IF({condition}, {literal(name)}, NULL)" for name, condition in rules.items())
+    broken = ", ".join(
+        f"IF({condition}, {literal(name)}, NULL)" for name, condition in rules.items()
+    )
     return rows.selectExpr("*", f"concat_ws(',', {broken}) AS failed_rules")
 
 
@@ -76,7 +78,9 @@ def amount_problems(orders: DataFrame, lines: DataFrame) -> DataFrame:
         "coalesce(total_due, 0) AS total_due",
         "coalesce(sub_total, 0) + coalesce(tax_amt, 0) + coalesce(freight, 0) AS parts",
     )
-    summed = lines.groupBy("sales_order_id").agg(*exprs(f"{total('line_total', REVENUE)} AS line_sum"))
+    summed = lines.groupBy("sales_order_id").agg(
+        *exprs(f"{total('line_total', REVENUE)} AS line_sum")
+    )
     against_lines = f"""CASE WHEN line_sum IS NULL THEN 'no_lines'
                              WHEN sub_total IS NULL THEN 'no_header'
                              WHEN abs(sub_total - line_sum) > {TOLERANCE} THEN 'sub_total' END"""
@@ -103,8 +107,8 @@ def order_line_quality_gate(
 ) -> DataFrame:
     """Check every delivered order line; pass the sound ones on and return the quarantined ones."""
     extracts = Extracts(spark, data_dir)
-    products = extracts.batches(PRODUCT).selectExpr("product_id", "true AS product_known").distinct()
-    lines = lookup(versions(extracts.batches(LINE), LINE.keys), products, "product_id")
+    products = extracts.batches(PRODUCT).selectExpr("product_id", "true AS product_known")
+    lines = lookup(versions(extracts.batches(LINE), LINE.keys), products.distinct(), "product_id")
     judged = with_failed_rules(lines, LINE_RULES).drop("product_known")
     quarantined = gate(lake or Lake.scratch(spark), "order_lines", judged)
     return quarantined.select(*LINE.keys, "batch_ts", "failed_rules")

@@ -31,10 +31,15 @@ def rank_by_spend(customer_ids: DataFrame, orders: DataFrame) -> DataFrame:
     The ranking runs over the distinct amounts in parallel ranges, so there is no global window
     and the many customers who tie at zero cost one row.
     """
-    totals = customer_ids.join(order_totals(orders), "customer_id", "left").withColumns(
-        dict(zip(("order_count", "spend"), exprs("coalesce(order_count, 0)", "coalesce(spend, 0)")))
+    totals = staged(
+        customer_ids.join(order_totals(orders), "customer_id", "left").selectExpr(
+            "customer_id",
+            "coalesce(order_count, 0) AS order_count",
+            "first_order",
+            "last_order",
+            "coalesce(spend, 0) AS spend",
+        )
     )
-    totals = staged(totals)
     levels = totals.groupBy("spend").agg(*exprs("count(*) AS customers", "sum(spend) AS amount"))
     ranked = with_preceding(
         levels,
@@ -70,7 +75,10 @@ def cohorts(orders: DataFrame) -> DataFrame:
     )
     size = "first(active_customers) OVER (PARTITION BY cohort_month ORDER BY months_since)"
     return cells.selectExpr(
-        "* EXCEPT (amount)", f"{size} AS cohort_size", f"active_customers / {size} AS retention", "amount"
+        "* EXCEPT (amount)",
+        f"{size} AS cohort_size",
+        f"active_customers / {size} AS retention",
+        "amount",
     )
 
 

@@ -14,7 +14,8 @@ from siltworks.sources.extracts import Extracts
 from siltworks.sources.lake import Lake
 
 PLACE = ("country_region", "state_province", "city")
-CHANNEL = "CASE online_order_flag WHEN true THEN 'online' WHEN false THEN 'offline' ELSE 'unknown' END"
+CHANNEL = """CASE WHEN online_order_flag THEN 'online'
+                  WHEN NOT online_order_flag THEN 'offline' ELSE 'unknown' END"""
 
 
 def sales_by_place(orders: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -105,7 +106,8 @@ def regional_sales_rollup(
     """Store the gold summary of sales by delivery city, with subtotals and a grand total."""
     current = Extracts(spark, data_dir).current
     summary = sales_by_place(current(ORDER), current(ADDRESS))
-    return (lake or Lake.scratch(spark)).table("gold", "regional_sales").replace(summary).read()
+    table = (lake or Lake.scratch(spark)).table("gold", "regional_sales")
+    return table.replace(summary).read()
 
 
 def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:

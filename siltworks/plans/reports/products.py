@@ -125,7 +125,8 @@ def monthly_category_sales(
     current = Extracts(spark, data_dir).current
     lines = dated_lines(current(ORDER), current(LINE))
     summary = sales_by_month(lines, current(PRODUCT), current(CATEGORY))
-    return (lake or Lake.scratch(spark)).table("gold", "monthly_category_sales").replace(summary).read()
+    table = (lake or Lake.scratch(spark)).table("gold", "monthly_category_sales")
+    return table.replace(summary).read()
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str, *, top: int = 5) -> DataFrame:
@@ -157,7 +158,9 @@ def category_tree_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return subtree_sales(current(CATEGORY), current(PRODUCT), current(LINE))
 
 
-def products_bought_together(spark: SparkSession, data_dir: str, *, min_orders: int = 3) -> DataFrame:
+def products_bought_together(
+    spark: SparkSession, data_dir: str, *, min_orders: int = 3
+) -> DataFrame:
     """The pairs of products that often share an order, and how much more often than by chance."""
     contents = Extracts(spark, data_dir).current(LINE).select("sales_order_id", "product_id")
     return frequent_pairs(contents, min_orders).toDF(

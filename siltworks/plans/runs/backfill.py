@@ -13,6 +13,7 @@ from siltworks.session import for_each, side_by_side
 from siltworks.sources.extracts import Extracts
 from siltworks.sources.inline import inline_frame
 from siltworks.sources.lake import Lake
+from siltworks.sources.tables import row_counts
 
 OUTCOME_SCHEMA = """
     run_time timestamp_ntz, lake_zone string, table_name string, row_count bigint,
@@ -49,7 +50,8 @@ def backfill(lake: Lake, extracts: Extracts, run: Run) -> DataFrame:
             results = [{"error_message": "not rebuilt, as a source failed"}] * len(GOLD_TABLES)
         else:
             tables = rebuild_gold(lake)
-            results = for_each(spark, lambda name: {"row_count": tables[name].row_count()}, GOLD_TABLES)
+            sizes = row_counts(spark, [tables[name] for name in GOLD_TABLES])
+            results = [{"row_count": size} for size in sizes]
         return [
             {"lake_zone": "gold", "table_name": name, **result}
             for name, result in zip(GOLD_TABLES, results)

@@ -179,5 +179,7 @@ def keyed_upsert(
     table = (lake or Lake.scratch(spark)).table("replica", source.name, source.keys)
     if not table.exists():
         initial = latest_rows(first, source.keys)
-        table.replace(with_audit_columns(initial, first_user, "batch_ts", "batch_ts").drop("batch_ts"))
+        table.replace(
+            with_audit_columns(initial, first_user, "batch_ts", "batch_ts").drop("batch_ts")
+        )
     return table.upsert(latest_rows(later, source.keys).drop("batch_ts"), run).read()

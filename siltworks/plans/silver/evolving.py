@@ -69,16 +69,14 @@ def _delivered_names(files: DataFrame, key: str) -> dict[str, str]:
 
 def _last_written(files: DataFrame, key: str, names: dict[str, str]) -> DataFrame:
     """Per key and column, the last value written as ``struct(value)``; null if none was."""
-    positions = [
-        f"array_position(header, {literal(name)}) AS _at_{i}" for i, name in enumerate(names.values())
-    ]
+    place = {column: f"_at_{i}" for i, column in enumerate(names)}
+    positions = [f"array_position(header, {literal(names[c])}) AS {at}" for c, at in place.items()]
     lines = landing.good_lines(keyed_lines(files.selectExpr("*", *positions), key))
     number = f"CAST(trim({field_at('fields', 'key_at')}) AS bigint) AS {quoted(key)}"
-    arrival = "struct(modified_at, file_path, line_no)"
     last = [
-        f"max_by(struct({field_at('fields', f'_at_{i}')} AS value), IF(_at_{i} > 0, {arrival}, NULL))"
-        f" AS {quoted(column)}"
-        for i, column in enumerate(names)
+        f"""max_by(struct({field_at("fields", at)} AS value),
+                   IF({at} > 0, struct(modified_at, file_path, line_no), NULL)) AS {quoted(c)}"""
+        for c, at in place.items()
     ]
     return lines.groupBy(F.expr(number)).agg(*exprs("count(*) AS _lines", *last)).drop("_lines")
 
@@ -95,14 +93,18 @@ def schema_evolution_merge(
     table = lake.table("replica", CUSTOMER_FEED.name, [key])
 
     def load() -> None:
-        first_day = files.selectExpr(f"min({day_of('modified_at')})").first()[0]
-        for comparison in ("=", ">"):
-            merge_files(table, files.where(f"{day_of('modified_at')} {comparison} {literal(first_day)}"))
+        day = day_of("modified_at")
+        first_day = literal(files.selectExpr(f"min({day})").first()[0])
+        merge_files(table, files.where(f"{day} = {first_day}"))
+        merge_files(table, files.where(f"{day} > {first_day}"))
 
     rejected = landing.bad_lines(keyed_lines(files, key))
-    side_by_side(spark, load, lambda: lake.quarantine(rejected, "unmerged_lines", CUSTOMER_FEED, run.time))
+    side_by_side(
+        spark, load, lambda: lake.quarantine(rejected, "unmerged_lines", CUSTOMER_FEED, run.time)
+    )
 
     stored = table.read()
     pairs = [f"{literal(name)}, {quoted(column)}" for column, name in header_names(stored).items()]
     cells = f"explode(CAST(map({', '.join(pairs)}) AS map<string, string>))"
-    return stored.selectExpr(key, f"{cells} AS (column_name, cell_value)").where("cell_value IS NOT NULL")
+    listed = stored.selectExpr(key, f"{cells} AS (column_name, cell_value)")
+    return listed.where("cell_value IS NOT NULL")

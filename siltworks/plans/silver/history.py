@@ -16,7 +16,9 @@ from siltworks.sources.tables import StoredTable
 TRACKED_CUSTOMER_COLUMNS = ("company_name", "sales_person", "email_address", "phone")
 
 
-def load_history(lake: Lake, source: Source, batches: DataFrame, tracked: Sequence[str]) -> StoredTable:
+def load_history(
+    lake: Lake, source: Source, batches: DataFrame, tracked: Sequence[str]
+) -> StoredTable:
     """Close and add versions in a source's stored history, creating it if it is absent."""
     table = lake.table("history", source.name)
     stored = table.read() if table.exists() else None

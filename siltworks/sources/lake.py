@@ -37,7 +37,7 @@ def plain_name(name: str) -> str:
 
 
 class Lake:
-    """The zones under ``root``. ``namespace`` prefixes the catalog schemas, as in ``dev_silver``."""
+    """The zones under ``root``. ``namespace`` prefixes their schemas, as in ``dev_silver``."""
 
     def __init__(
         self, spark: SparkSession, root: str, namespace: str = "", bucket_bytes: int = BUCKET_BYTES
@@ -102,7 +102,9 @@ class Lake:
     def table(self, zone: str, name: str, keys: Sequence[str] = ()) -> StoredTable:
         """Any other table that is replaced or merged into, such as those of ``gold``."""
         path = f"{self.root}/{zone}/{name}"
-        return StoredTable(self.storage, self._table_name(zone, name), path, keys, self.bucket_bytes)
+        return StoredTable(
+            self.storage, self._table_name(zone, name), path, keys, self.bucket_bytes
+        )
 
     def log(self, name: str, ddl: str) -> LogTable:
         """An append-only control table."""

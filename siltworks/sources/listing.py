@@ -81,6 +81,5 @@ def newest_batches(files: DataFrame, by: list[str]) -> DataFrame:
             )
         )
     )
-    return newest.selectExpr(
-        *by, "newest.file_path", "newest.batch_ts", "newest.file_size", "batch_files", "stored_bytes"
-    )
+    chosen = ("newest.file_path", "newest.batch_ts", "newest.file_size")
+    return newest.selectExpr(*by, *chosen, "batch_files", "stored_bytes")

@@ -180,9 +180,8 @@ class StoredTable:
     def _create(self, columns: str, buckets: int, folder: str) -> None:
         keys = ", ".join(map(quoted, self.keys))
         layout = f"CLUSTERED BY ({keys}) INTO {buckets} BUCKETS" if buckets else ""
-        self._spark.sql(
-            f"CREATE TABLE {self.name} ({columns}) USING parquet {layout} LOCATION {literal(folder)}"
-        )
+        storage = f"USING parquet {layout} LOCATION {literal(folder)}"
+        self._spark.sql(f"CREATE TABLE {self.name} ({columns}) {storage}")
 
     def _catalog_entry(self) -> dict | None:
         if not self._spark.catalog.tableExists(self.name):

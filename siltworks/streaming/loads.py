@@ -80,11 +80,12 @@ class LandingStream:
 
     def tally(self) -> DataFrame:
         """Per source, the files, records and bad lines that are stored."""
-        reader = self._lake.spark.read.schema("source_name string").option("recursiveFileLookup", "true")
+        reader = self._lake.spark.read.schema("source_name string")
         stored = []
         for name, folder in self._folders.items():
             self._lake.storage.make_folder(folder)
-            stored.append(reader.parquet(folder).selectExpr("source_name", f"1 AS {name}"))
+            rows = reader.parquet(folder, recursiveFileLookup=True)
+            stored.append(rows.selectExpr("source_name", f"1 AS {name}"))
         counts = [f"count({name}) AS {name}" for name in self._folders]
         return stacked(stored).groupBy("source_name").agg(*exprs(*counts))
 

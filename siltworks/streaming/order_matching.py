@@ -109,7 +109,9 @@ class OrderMatcher:
 
     def _read(self, *subfolders: str) -> DataFrame:
         folders = (f"{self._folder}/{name}" for name in subfolders)
-        return self._lake.storage.read(list(filter(self._lake.storage.exists, folders)), self._shape)
+        return self._lake.storage.read(
+            list(filter(self._lake.storage.exists, folders)), self._shape
+        )
 
 
 def _interval(span: timedelta) -> str:

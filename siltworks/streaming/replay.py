@@ -23,7 +23,8 @@ class Replay:
         self.portions = portions
         self._storage = Storage(spark, scratch_folder(spark, "replay"))
         self._waiting, self._inbox = f"{self._storage.root}/waiting", f"{self._storage.root}/inbox"
-        rows.selectExpr("*", f"{portion} AS portion").write.partitionBy("portion").parquet(self._waiting)
+        numbered = rows.selectExpr("*", f"{portion} AS portion")
+        numbered.write.partitionBy("portion").parquet(self._waiting)
         self._storage.make_folder(self._inbox)
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
         self.stream = reader.parquet(self._inbox)

@@ -45,7 +45,7 @@ def start_stream(
 def start_summary(
     lake: Lake, name: str, summary: DataFrame, table: StoredTable, keys: Sequence[str]
 ) -> StreamingQuery:
-    """Keep ``table`` equal to a streaming aggregate by replacing the groups each portion changes."""
+    """Keep ``table`` equal to a streaming aggregate by replacing the groups that change."""
     if not table.exists():
         table.replace(lake.storage.read([], summary))
 
@@ -72,7 +72,8 @@ def start_totals(
     def store(portion: DataFrame, number: int) -> None:
         totals = table.read()
         if totals.where(f"portion = {number}").isEmpty():
-            table.replace(add(totals.drop("portion"), portion).selectExpr("*", f"{number}L AS portion"))
+            updated = add(totals.drop("portion"), portion)
+            table.replace(updated.selectExpr("*", f"{number}L AS portion"))
         else:
             # The portion must still be consumed, or Spark would not commit its state.
             portion.write.format("noop").mode("overwrite").save()

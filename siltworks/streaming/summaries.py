@@ -10,6 +10,7 @@ from siltworks.functions.times import hour_of
 from siltworks.operators.joins import lookup, stacked
 from siltworks.plans.control.reports import IS_TABLE_REPORT, LOAD_SUCCEEDED
 from siltworks.retail import LINE, PRODUCT
+from siltworks.session import staged
 from siltworks.sources.extracts import Extracts
 from siltworks.sources.inline import inline_frame
 from siltworks.sources.lake import Lake
@@ -29,7 +30,8 @@ _HOURS_SCHEMA = """
     adf_name string, hour_start timestamp_ntz, load_count bigint, failed_loads bigint,
     data_written bigint, alert boolean, portion bigint"""
 _SALES_SCHEMA = f"""
-    product_category_id bigint, line_count bigint, units bigint, revenue {REVENUE}, portion bigint"""
+    product_category_id bigint, line_count bigint, units bigint, revenue {REVENUE},
+    portion bigint"""
 
 
 def start_latest_batches(lake: Lake, notices: DataFrame, table: StoredTable) -> StreamingQuery:
@@ -62,7 +64,9 @@ def start_load_monitor(lake: Lake, reports: DataFrame, table: StoredTable) -> St
         table.replace(inline_frame(lake.spark, [], _HOURS_SCHEMA))
 
     def add(hours: DataFrame, new_loads: DataFrame) -> DataFrame:
-        sums = [f"{total(name)} AS {name}" for name in ("load_count", "failed_loads", "data_written")]
+        sums = [
+            f"{total(name)} AS {name}" for name in ("load_count", "failed_loads", "data_written")
+        ]
         both = stacked([hours, new_loads.selectExpr("*", "1 AS load_count")])
         alert = f"failed_loads >= {ALERT_FAILURES} AND 4 * failed_loads >= load_count AS alert"
         return both.groupBy("adf_name", "hour_start").agg(*exprs(*sums)).selectExpr("*", alert)
@@ -95,7 +99,7 @@ def start_category_sales(
 
     Each portion adds only its net corrections, so its cost does not depend on the history.
     """
-    categories = products.select("product_id", "product_category_id")
+    categories = staged(products.select("product_id", "product_category_id"))
     if not table.exists():
         table.replace(inline_frame(lake.spark, [], _SALES_SCHEMA))
 
@@ -122,7 +126,8 @@ def start_category_sales(
 
 def stream_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track every table's newest bronze batch from file notices, without listing folders again."""
-    lake, replay = Lake.scratch(spark), Replay.shuffled(Extracts(spark, data_dir).table("lake_files"))
+    lake = Lake.scratch(spark)
+    replay = Replay.shuffled(Extracts(spark, data_dir).table("lake_files"))
     table = lake.table("control", "latest_batches")
     play(lambda: start_latest_batches(lake, replay.stream, table), replay)
     return table.read()
@@ -130,7 +135,8 @@ def stream_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the load reports and alert for hours in which a factory's loads keep failing."""
-    lake, replay = Lake.scratch(spark), Replay.shuffled(Extracts(spark, data_dir).table("run_reports"))
+    lake = Lake.scratch(spark)
+    replay = Replay.shuffled(Extracts(spark, data_dir).table("run_reports"))
     table = lake.table("control", "hourly_loads")
     play(lambda: start_load_monitor(lake, replay.stream, table), replay)
     return table.read().drop("portion")
@@ -139,6 +145,7 @@ def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep live sales totals per category from the stream of order lines."""
     lake, extracts = Lake.scratch(spark), Extracts(spark, data_dir)
-    replay, table = Replay.shuffled(extracts.batches(LINE)), lake.table("gold", "live_category_sales")
-    play(lambda: start_category_sales(lake, replay.stream, extracts.current(PRODUCT), table), replay)
+    replay, products = Replay.shuffled(extracts.batches(LINE)), extracts.current(PRODUCT)
+    table = lake.table("gold", "live_category_sales")
+    play(lambda: start_category_sales(lake, replay.stream, products, table), replay)
     return table.read().drop("portion")

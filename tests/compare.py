@@ -33,7 +33,9 @@ def in_order(rows) -> list[tuple]:
 def assert_same_rows(actual, expected) -> None:
     """Both hold the same rows equally often, in any order; floats may differ by rounding."""
     actual, expected = (
-        in_order(rows.collect() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected)
+        in_order(
+            rows.collect() if isinstance(rows, DataFrame) else rows
+        ) for rows in (actual, expected)
     )
     for got, wanted in zip(actual, expected):
         assert got == wanted or _close(got, wanted), f"got {got}, expected {wanted}"

@@ -78,10 +78,14 @@ CSV_HEADERS = [
 ]
 EMAILS = ["a@x.example", " A@X.example ", "é@x.example", "É@x.example", "b@x.example", "none", " "]
 NAMES = ["Customer", "customer ", "Product", "SalesOrderDetail", "Ärger", "ärger", "plain", " ", ""]
-FILES = ["Feed.csv", "FEED.csv ", "a.csv.csv", ".csv", "CustomerSourceDrop.csv", " ", "", None, None]
+FILES = [
+    "Feed.csv", "FEED.csv ", "a.csv.csv", ".csv", "CustomerSourceDrop.csv", " ", "", None, None
+]
 
 POOLS = {
-    "string": ["NA", "na", "", " ", "Köln", "KÖLN ", " köln", "Koln", "unknown", "😀", "ｚ", "x" * 3000],
+    "string": [
+        "NA", "na", "", " ", "Köln", "KÖLN ", " köln", "Koln", "unknown", "😀", "ｚ", "x" * 3000
+    ],
     "boolean": [True, False],
     "tinyint": [-1, 0, 5],
     "smallint": [-1, 0, 1, 2, 32767],
@@ -93,7 +97,9 @@ POOLS = {
     "order_date": ORDER_TIMES,
     "culture": ["en", "EN", "NA"],
     "email_address": EMAILS,
-    "phone": ["555-0100 1", "(555) 01001", "5550101", "555010", "1 000 0000", "+٥550102", "5550102"],
+    "phone": [
+        "555-0100 1", "(555) 01001", "5550101", "555010", "1 000 0000", "+٥550102", "5550102"
+    ],
     "source_table": [s.name for s in DATABASE_SOURCES if s.nullable_keys] + ["productmodel"],
     "product_model_id": [-1, 1, 2, 3],
     "product_description_id": [-1, 1, 2],
@@ -130,7 +136,9 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name in INPUT_SCHEMAS:
         schema = pa.schema([(column, _arrow_type(kind)) for column, kind in _columns(name)])
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet"
+        )
     return str(folder)
 
 
@@ -213,20 +221,31 @@ def _listing(dice: random.Random, count: int) -> list[dict]:
     for number in range(count):
         path, text = _landed(dice, number) if number % 3 == 0 else (_bronze_path(dice), None)
         size, changed = dice.choice([0, 1, 2, 3]), dice.choice(BATCHES[:4])
-        entries[path] = {"file_path": path, "file_size": size, "modified_at": changed, "file_text": text}
+        entries[path] = {
+            "file_path": path, "file_size": size, "modified_at": changed, "file_text": text
+        }
     return list(entries.values())
 
 
 def _bronze_path(dice: random.Random) -> str:
     table = dice.choice(["Address", "address ", "Feed", "a.*", "00"])
-    day = dice.choice(["2024/06/28"] * 4 + ["2024/06/30", "2024/06/31", "2024/6/28", "0000/01/01", "2024/06"])
+    day = dice.choice(
+        ["2024/06/28"] * 4 + ["2024/06/30", "2024/06/31", "2024/6/28", "0000/01/01", "2024/06"]
+    )
     stamp = dice.choice(
         ["2024-06-28_02-00-00", "2024-06-28_15-00-00", "2024-03-10_02-30-00"] * 3
         + ["2024-02-30_02-00-00", "2024-06-28_24-00-00", "2024-6-28_02-00-00", ""]
     )
     name = dice.choice(
         ["{0}_{1}.parquet"] * 4
-        + ["{1}.parquet", "{0}_{0}_{1}.parquet.parquet", "{1}", "{0}_{1}.parquet\n", "_SUCCESS", "x/y"]
+        + [
+            "{1}.parquet",
+            "{0}_{0}_{1}.parquet.parquet",
+            "{1}",
+            "{0}_{1}.parquet\n",
+            "_SUCCESS",
+            "x/y",
+        ]
     )
     return f"bronze/{dice.choice(POOLS['schema_name'])}/{table}/{day}/{name.format(table, stamp)}"
 
@@ -234,7 +253,12 @@ def _bronze_path(dice: random.Random) -> str:
 def _landed(dice: random.Random, number: int) -> tuple[str, str | None]:
     folder = dice.choice(
         ["FileIngest/CustomerSourceDrop"] * 5
-        + ["FileIngest/CustomerSourceDrop/old", "FileIngest/Feed", "FileIngest/fé ed=%", "Other/007"]
+        + [
+            "FileIngest/CustomerSourceDrop/old",
+            "FileIngest/Feed",
+            "FileIngest/fé ed=%",
+            "Other/007",
+        ]
     )
     header = dice.choice(CSV_HEADERS)
 

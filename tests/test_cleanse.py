@@ -57,7 +57,9 @@ def test_types_are_inferred_from_all_values(frame):
         (*map(str, range(500)), "n/a"): "string",
     }
     cells = [(number, text) for number, values in enumerate(cases) for text in values]
-    inferred = infer_types(frame("number int, text string", *cells), by=["number"]).orderBy("number")
+    inferred = infer_types(
+        frame("number int, text string", *cells), by=["number"]
+    ).orderBy("number")
     assert [row.inferred_type for row in inferred.collect()] == list(cases.values())
 
 

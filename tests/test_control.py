@@ -78,7 +78,9 @@ def test_closing_a_run_moves_only_its_own_loads(spark, lake, as_backlog):
     assert log.staging().dtypes == log.final().dtypes
 
 
-def test_a_backlog_may_come_in_parts_be_interrupted_and_be_repeated(spark, lake, odd_dir, monkeypatch):
+def test_a_backlog_may_come_in_parts_be_interrupted_and_be_repeated(
+    spark, lake, odd_dir, monkeypatch
+):
     reports = Extracts(spark, odd_dir).table("run_reports")
     RunLog(lake).replay(reports.where("report_id < 30"))
     append = LogTable.append

@@ -19,7 +19,9 @@ def value(spark):
     return lambda expression: spark.sql(f"SELECT {expression}").first()[0]
 
 
-@pytest.mark.parametrize("text", ["it's", "back\\slash\\", "${env:HOME}", "a\nb", "é😀", "100%_", ""])
+@pytest.mark.parametrize(
+    "text", ["it's", "back\\slash\\", "${env:HOME}", "a\nb", "é😀", "100%_", ""]
+)
 def test_any_text_survives_as_a_literal(value, text):
     assert value(literal(text)) == text
 
@@ -79,7 +81,9 @@ def test_tiny_decimals_are_shown_plainly(value, settings, ansi):
 def test_every_short_line_splits_as_the_csv_module_splits_it(frame):
     lines = ["".join(chars) for n in range(1, 8) for chars in itertools.product('a,"', repeat=n)]
     fault = csv_lines.line_fault("line", "2")
-    results = frame("line string", *zip(lines)).selectExpr("line", fault, csv_lines.line_fields("line"))
+    results = frame("line string", *zip(lines)).selectExpr(
+        "line", fault, csv_lines.line_fields("line")
+    )
 
     for line, reason, fields in results.collect():
         (expected,) = csv.reader([line])

@@ -16,7 +16,8 @@ def test_gold_is_stored_by_name_and_the_audit_predicts_its_size(spark, lake, sam
     for name in GOLD_TABLES:
         files = spark.table(f"{lake.namespace}_gold.{name}").inputFiles()
         assert files and all(f"/gold/{name}/" in file for file in files)
-    assert fact.count() == fact_fanout_audit(spark, sample_dir).selectExpr("sum(fact_rows)").first()[0]
+    audit = fact_fanout_audit(spark, sample_dir)
+    assert fact.count() == sum(month.fact_rows for month in audit.collect())
 
 
 def test_a_repeated_refresh_changes_nothing(spark, lake, odd_dir):

@@ -120,7 +120,9 @@ def test_bad_lines_get_a_folder_per_source_and_a_rerun_replaces_them(spark, lake
     assert {"source=CustomerSourceDrop", "source=Feed"} <= set(folders)
 
 
-def test_a_large_csv_file_is_split_over_tasks_without_losing_a_line(spark, lake, settings, tmp_path):
+def test_a_large_csv_file_is_split_over_tasks_without_losing_a_line(
+    spark, lake, settings, tmp_path
+):
     settings({"spark.sql.files.maxPartitionBytes": "2k"})
     body = "".join(f'{n},"a, ""{n}"""\r\n' for n in range(1_000))
     # The last two lines are broken on purpose.

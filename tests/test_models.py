@@ -47,7 +47,9 @@ def test_lateness_is_not_predicted_from_what_happens_later():
 
 def test_segments_are_compact_and_settled(spark, data_dir):
     customers = customer_segments(spark, data_dir).toPandas()
-    points = np.log1p(customers[["recency_days", "order_count", "spend"]].astype(float).clip(lower=0))
+    points = np.log1p(
+        customers[["recency_days", "order_count", "spend"]].astype(float).clip(lower=0)
+    )
     points = (points - points.mean()) / points.std(ddof=0)
     centres = points.groupby(customers.segment).mean()
     assert list(centres.index) == [0, 1, 2, 3, 4]
@@ -63,7 +65,9 @@ def test_the_forecast_beats_repeating_the_last_week(spark, data_dir):
     counted = daily_demand(dated_lines(current(ORDER), current(LINE)), current(PRODUCT))
     demand = Counter({(category, day): lines for category, day, lines in counted.collect()})
     forecast = category_demand_forecast(spark, data_dir).collect()
-    assert len(forecast) == 28 * len({category for category, day in demand if day < date(2024, 6, 1)})
+    assert len(forecast) == 28 * len(
+        {category for category, day in demand if day < date(2024, 6, 1)}
+    )
 
     error = repeated_error = 0
     for category, day, actual, predicted in forecast:
@@ -76,7 +80,9 @@ def test_the_forecast_beats_repeating_the_last_week(spark, data_dir):
 def test_a_steady_weekly_rhythm_is_continued_whatever_comes_later(frame):
     start = date(2024, 6, 1)
     days = [start + timedelta(days=n) for n in range(-70, 5)]
-    rows = [(c, day, 999 if day >= start else c * (1 + day.weekday())) for c in (1, 3) for day in days]
+    rows = [
+        (c, day, 999 if day >= start else c * (1 + day.weekday())) for c in (1, 3) for day in days
+    ]
     demand = frame("product_category_id bigint, sales_day date, lines bigint", *rows)
     for category, day, predicted in forecast_demand(demand, start, 14).collect():
         assert predicted == pytest.approx(category * (1 + day.weekday()))

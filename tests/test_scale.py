@@ -85,7 +85,9 @@ def test_a_profile_scans_its_table_once(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    "name", ["margin_at_order_time", "peak_concurrent_loads", "daily_sales_trend", "late_rows_audit"]
+    "name", [
+        "margin_at_order_time", "peak_concurrent_loads", "daily_sales_trend", "late_rows_audit"
+    ]
 )
 def test_range_logic_needs_neither_nested_loops_nor_python(spark, sample_dir, name):
     plan = plan_of(all_jobs()[name](spark, sample_dir))
@@ -113,7 +115,9 @@ def test_components_of_a_long_chain_a_star_and_a_ring(frame):
         *((star[0], leaf) for leaf in star),
         *itertools.pairwise(ring + ring),
     ]
-    expected = [(node, min(part)) for part in (chain, star, ring) for node in part if node != min(part)]
+    expected = [
+        (node, min(part)) for part in (chain, star, ring) for node in part if node != min(part)
+    ]
     assert_same_rows(connected_components(frame("a bigint, b bigint", *edges)), expected)
 
 
@@ -131,7 +135,12 @@ def test_paths_of_a_deep_tree_and_of_loops(frame):
 @pytest.mark.parametrize("min_baskets", [1, 3])
 def test_pairs_equal_brute_force_when_sliced_and_salted(frame, min_baskets):
     dice = random.Random(3)
-    baskets = [range(60), range(10, 70), range(5, 45), *({0, *dice.sample(range(80), 4)} for _ in range(90))]
+    baskets = [
+        range(60),
+        range(10, 70),
+        range(5, 45),
+        *({0, *dice.sample(range(80), 4)} for _ in range(90)),
+    ]
     singles = Counter(itertools.chain(*baskets))
     pairs = Counter(pair for items in baskets for pair in itertools.combinations(sorted(items), 2))
     expected = [
@@ -141,4 +150,6 @@ def test_pairs_equal_brute_force_when_sliced_and_salted(frame, min_baskets):
     ]
     contents = [(number, item) for number, items in enumerate(baskets) for item in items]
     rows = frame("basket bigint, item bigint", *contents, *contents[:50], (500, None))
-    assert_same_rows(frequent_pairs(rows, min_baskets, slice_items=7, partners_per_salt=60), expected)
+    assert_same_rows(
+        frequent_pairs(rows, min_baskets, slice_items=7, partners_per_salt=60), expected
+    )

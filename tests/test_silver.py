@@ -43,7 +43,9 @@ def test_earlier_days_survive_a_later_load(lake, frame):
 
 
 def test_broken_sources_fail_alone_and_are_loaded_after_repair(lake, frame):
-    cut, keyless, ambiguous, empty = (replace(ITEM, name=n) for n in ("Cut", "Keyless", "Twice", "Empty"))
+    cut, keyless, ambiguous, empty = (
+        replace(ITEM, name=n) for n in ("Cut", "Keyless", "Twice", "Empty")
+    )
     rows = frame(BATCH, (1, "a", june(1)))
     for source in (ITEM, cut, keyless):
         store_batches(lake, source, rows)

@@ -102,7 +102,9 @@ def test_a_large_table_is_merged_without_being_shuffled(spark, lake, monkeypatch
         return spark.range(start, end).selectExpr("id", f"md5(string(id + {start})) AS note")
 
     def large_table():
-        return Lake(spark, lake.root, lake.namespace, bucket_bytes=40_000).table("silver", "big", ["id"])
+        return Lake(
+            spark, lake.root, lake.namespace, bucket_bytes=40_000
+        ).table("silver", "big", ["id"])
 
     large_table().upsert(numbers(0, 20_000), FIRST).upsert(numbers(19_990, 20_010), SECOND)
     spark.sql(f"DROP TABLE {large_table().name}")
