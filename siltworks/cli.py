@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from siltworks.jobs import Job, all_jobs
-from siltworks.model import STAMP_FORMAT, Run, Source
+from siltworks.model import Run, Source, stamp_of
 from siltworks.retail import DATABASE_SOURCES
 from siltworks.session import build_session
 from siltworks.sources.lake import Lake
@@ -24,6 +24,11 @@ def database_source(name: str) -> Source:
     return sources[name]
 
 
+def run_stamp(text: str) -> datetime:
+    """A time given as ``yyyy-MM-dd_HH-mm-ss``."""
+    return Run.from_stamp(text).time
+
+
 _READERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, Source: database_source}
 
 
@@ -68,9 +73,8 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument("--lake", help="the lake's root; default: a new scratch lake")
             command.add_argument("--namespace", default="", help="prefix of the catalog schemas")
         elif name == "run":
-            command.add_argument(
-                "--run-time", type=_stamp, default=f"{default.time:{STAMP_FORMAT}}", help=shown
-            )
+            stamp = stamp_of(default.time)
+            command.add_argument("--run-time", type=run_stamp, default=stamp, help=shown)
             command.add_argument("--user", default=default.user, help=shown)
         else:
             (kind,) = typing.get_args(hints[name]) or (hints[name],)
@@ -81,7 +85,3 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
                 default=default.name if kind is Source else default,
                 help=shown,
             )
-
-
-def _stamp(text: str) -> datetime:
-    return Run.from_stamp(text).time

@@ -7,8 +7,9 @@ shift times that fall into a daylight-saving gap. These helpers never leave ``ti
 # Shapes only: whether a day or a time of day exists is left to the cast.
 DAY_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 CLOCK_PATTERN = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
-_WATERMARK_PATTERN = rf"\A{DAY_PATTERN} {CLOCK_PATTERN}(\.[0-9]{{1,6}})?\z"
-_STAMP_PATTERN = rf"\A{DAY_PATTERN}_[0-9]{{2}}-[0-9]{{2}}-[0-9]{{2}}\z"
+_FRACTION_PATTERN = r"(\.[0-9]{1,6})?"
+_WATERMARK_PATTERN = rf"\A{DAY_PATTERN} {CLOCK_PATTERN}{_FRACTION_PATTERN}\z"
+_STAMP_PATTERN = DAY_PATTERN + "_[0-9]{2}-[0-9]{2}-[0-9]{2}"
 
 
 def day_of(time: str) -> str:
@@ -41,10 +42,14 @@ def watermark_time(text: str) -> str:
     return f"IF({text} RLIKE r'{_WATERMARK_PATTERN}', try_cast({text} AS timestamp_ntz), NULL)"
 
 
-def stamp_time(text: str) -> str:
-    """A run stamp as a time; null unless it is exactly a real ``yyyy-MM-dd_HH-mm-ss``."""
-    spelled = f"concat(left({text}, 10), ' ', replace(right({text}, 8), '-', ':'))"
-    return f"IF({text} RLIKE r'{_STAMP_PATTERN}', try_cast({spelled} AS timestamp_ntz), NULL)"
+def stamp_time(text: str, fractions: bool = False) -> str:
+    """A run stamp as a time; null unless it is exactly a real ``yyyy-MM-dd_HH-mm-ss``.
+
+    With ``fractions``, decimals of a second may follow.
+    """
+    pattern = rf"\A{_STAMP_PATTERN}{_FRACTION_PATTERN if fractions else ''}\z"
+    spelled = f"concat(left({text}, 10), ' ', replace(substr({text}, 12), '-', ':'))"
+    return f"IF({text} RLIKE r'{pattern}', try_cast({spelled} AS timestamp_ntz), NULL)"
 
 
 def microsecond_text(time: str) -> str:

@@ -9,7 +9,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-# How a run's time is spelled in job parameters and in bronze batch names.
+# How a run's time is spelled in job parameters.
 STAMP_FORMAT = "%Y-%m-%d_%H-%M-%S"
 
 DEFAULT_USER = "etl"
@@ -18,6 +18,11 @@ DEFAULT_USER = "etl"
 NULL_KEY_PARTS = "null_key_parts"
 
 
+def stamp_of(time: datetime) -> str:
+    """A time as it appears in folder names. A fraction of a second, if any, is kept."""
+    return time.isoformat(sep="_").replace(":", "-")
+
+
 @dataclass(frozen=True)
 class Source:
     """A database table or file feed that is loaded into the lake.

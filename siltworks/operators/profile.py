@@ -17,6 +17,14 @@ from siltworks.operators.joins import stacked
 TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
+def distinct_estimate(sketch: str) -> str:
+    """A sketch's distinct count, whatever the order and partitioning of the rows behind it.
+
+    A sketch that was never merged estimates from its insertion history; a union discards that.
+    """
+    return f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"
+
+
 def per_column(
     rows: DataFrame,
     fields: Iterable[T.StructField],
@@ -54,7 +62,7 @@ def profile_columns(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         return {
             "min_value": shown(f"min({value})"),
             "max_value": shown(f"max({value})"),
-            "distinct_count": f"hll_sketch_estimate(hll_sketch_agg({hashed}))",
+            "distinct_count": distinct_estimate(f"hll_sketch_agg({hashed})"),
             "null_count": f"count(*) - count({column})",
             "std_dev": f"stddev_samp({number})",
             "mean_value": f"avg({number})",

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField
 from siltworks.functions.sql import exprs, literal, one_of, quoted
 from siltworks.model import Source
 from siltworks.operators.joins import stacked
-from siltworks.operators.profile import per_column
+from siltworks.operators.profile import distinct_estimate, per_column
 from siltworks.operators.versions import batch_times
 from siltworks.retail import INPUT_TABLE, LINE, ORDER
 from siltworks.session import for_each
@@ -53,8 +53,8 @@ def running_distinct(sketches: DataFrame) -> DataFrame:
         "batch_ts",
         "column_name",
         "batch_rows",
-        "hll_sketch_estimate(sketch) AS batch_distinct",
-        f"hll_sketch_estimate({so_far}) AS total_distinct",
+        f"{distinct_estimate('sketch')} AS batch_distinct",
+        f"{distinct_estimate(so_far)} AS total_distinct",
     )
 
 

@@ -57,7 +57,8 @@ def upsert_batches(
 ) -> StoredTable:
     """Upsert any number of batches into a source's silver table, with a single rewrite.
 
-    The table is created if it is absent. A batch that is repeated or late does no harm.
+    The table is created if it is absent. A stored row is as new as its ``last_updated_date``, so
+    a batch that is repeated or late does no harm.
     """
     return lake.silver(source).merge(silver_rows(batches, source, user), newest_wins=True)
 

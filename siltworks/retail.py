@@ -1,6 +1,6 @@
 """The retail deployment: its sources, the layout of its input tables and its calendar."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from siltworks.model import Run, Source
 
@@ -9,6 +9,7 @@ FILE_SCHEMA = "FileIngest"
 
 # Defaults for the jobs' time arguments: the close of June 2024 and the nightly run after it.
 MID_MONTH = datetime(2024, 6, 15)
+LAST_DAY = date(2024, 6, 30)
 MONTH_END = datetime(2024, 7, 1)
 NIGHTLY_RUN = Run.from_stamp("2024-07-01_02-00-00")
 

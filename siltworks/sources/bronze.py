@@ -153,4 +153,5 @@ def _any_footer_schema(spark: SparkSession, paths: Sequence[str]) -> StructType:
 
 def _manifest(lake: Lake, paths: Sequence[str]) -> DataFrame:
     entries = [{"file_path": lake.relative(path)} for path in paths]
-    return bronze_files(inline_frame(lake.spark, entries, "file_path string, file_size bigint"))
+    listing = inline_frame(lake.spark, entries, "file_path string, file_size bigint")
+    return bronze_files(listing, fractions=True)

@@ -19,7 +19,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from siltworks.functions.sql import literal
-from siltworks.model import STAMP_FORMAT, Source
+from siltworks.model import Source, stamp_of
 from siltworks.session import scratch_folder
 from siltworks.sources.storage import Storage
 from siltworks.sources.tables import BUCKET_BYTES, LogTable, StoredTable
@@ -84,11 +84,11 @@ class Lake:
     def profile_folder(self, source: Source, time: datetime) -> str:
         """The folder of the profile taken at ``time``."""
         home = f"{self.root}/silver/{plain_name(source.schema)}/ProfileStats"
-        return f"{home}/{plain_name(source.name)}/{dated(time)}/{time:{STAMP_FORMAT}}"
+        return f"{home}/{plain_name(source.name)}/{dated(time)}/{stamp_of(time)}"
 
     def bad_records_folder(self, kind: str, time: datetime) -> str:
         """The folder of the files, lines or records that a run set aside."""
-        return f"{self.root}/bad_records/{kind}/{dated(time)}/{time:{STAMP_FORMAT}}"
+        return f"{self.root}/bad_records/{kind}/{dated(time)}/{stamp_of(time)}"
 
     def stream_folder(self, name: str) -> str:
         """Where a stream keeps its progress."""
@@ -129,4 +129,4 @@ class Lake:
 
 
 def _batch_name(source: Source, time: datetime) -> str:
-    return f"{plain_name(source.name)}_{time:{STAMP_FORMAT}}.parquet"
+    return f"{plain_name(source.name)}_{stamp_of(time)}.parquet"

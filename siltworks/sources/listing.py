@@ -41,10 +41,11 @@ def list_lake(lake: Lake) -> DataFrame:
     return landing.unionByName(bronze, allowMissingColumns=True)
 
 
-def bronze_files(listing: DataFrame) -> DataFrame:
+def bronze_files(listing: DataFrame, fractions: bool = False) -> DataFrame:
     """The entries at ``bronze/{schema}/{table}/{yyyy}/{MM}/{dd}/{name}`` with a real date.
 
-    ``batch_ts`` is the run stamp in the name, or null for markers and other strays.
+    ``batch_ts`` is the run stamp in the name, or null for markers and other strays. A stamp with
+    decimals of a second counts only with ``fractions``.
     """
     entries = (
         listing.where(f"startswith(file_path, 'bronze/') AND file_path RLIKE r'{_BRONZE_PATH}'")
@@ -61,7 +62,7 @@ def bronze_files(listing: DataFrame) -> DataFrame:
         )
     )
     return entries.where("folder_date IS NOT NULL").selectExpr(
-        "* EXCEPT (stamp, file_size)", f"{stamp_time('stamp')} AS batch_ts", "file_size"
+        "* EXCEPT (stamp, file_size)", f"{stamp_time('stamp', fractions)} AS batch_ts", "file_size"
     )
 
 

@@ -29,6 +29,7 @@ BATCHES = [
         "2024-06-24 00:00:00",
         "2024-06-30 02:00:00",
         "2024-06-30 15:00:00",
+        "2024-06-30 15:00:00.250",
         "2024-07-01 00:00:00",
     )
 ]

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from siltworks import Extracts
 from siltworks.operators.profile import profile_columns, profile_numbers
@@ -86,6 +87,19 @@ def test_running_distinct_counts_are_close(spark, data_dir):
         assert row.total_distinct == pytest.approx(len(seen[row.column_name]), rel=0.03, abs=1)
 
 
+def test_repeats_order_and_partitioning_change_no_estimate(spark, lake):
+    ids = spark.range(60_000, numPartitions=1).selectExpr(
+        "id", "make_timestamp_ntz(2024, 6, int(1 + log10(id + 1)), 0, 0, 0) AS batch_ts"
+    )
+
+    def estimates(name, rows):
+        table = sketches.add_sketches(lake.table("control", name), rows, ["id"])
+        return sketches.running_distinct(table.read()).drop("batch_rows")
+
+    mixed = ids.union(ids.where("id > 500")).repartition(5).sortWithinPartitions(F.hash("id"))
+    assert_same_rows(estimates("mixed", mixed), estimates("plain", ids))
+
+
 def test_a_sketched_batch_is_not_read_again(lake, frame):
     table, schema = lake.table("control", "sketches"), "id bigint, batch_ts timestamp_ntz"
     sketches.add_sketches(table, frame(schema, (1, june(1)), (2, june(1))), ["id"])
