@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import math
 import re
+import zlib
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -29,11 +30,14 @@ BUCKET_BYTES = 256 * 1024 * 1024
 # A table too small for this many buckets is cheaper to shuffle than to keep bucketed.
 MIN_BUCKETS = 16
 
+# The largest power of two within Spark's limit. Beyond it the buckets grow instead.
+MAX_BUCKETS = 65_536
+
 # A long-lived writer, such as a stream, removes its own snapshots beyond this many.
 OWN_SNAPSHOTS_KEPT = 5
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-_SNAPSHOT_NAME = re.compile(r"v(\d+)-b(\d+)-[0-9a-f]+")
+_SNAPSHOT_NAME = re.compile(r"v(?P<version>\d+)(-b(?P<buckets>\d+)_(?P<keys>\w+))?-[0-9a-f]+")
 
 
 class Snapshot(NamedTuple):
@@ -57,6 +61,7 @@ class StoredTable:
     ):
         self.name, self.path, self.keys = name, path, tuple(keys)
         self._spark, self._storage, self._bucket_bytes = storage.spark, storage, bucket_bytes
+        self._key_tag = f"{zlib.crc32(repr(self.keys).encode()):08x}"
         self._registered: Snapshot | None = None
         self._written: list[str] = []
 
@@ -117,8 +122,12 @@ class StoredTable:
         ]
 
     def _snapshots(self) -> list[Snapshot]:
-        matches = filter(None, map(_SNAPSHOT_NAME.fullmatch, self._storage.names(self.path)))
-        return sorted((Snapshot(int(m[1]), int(m[2]), m[0]) for m in matches), reverse=True)
+        found = []
+        for match in filter(None, map(_SNAPSHOT_NAME.fullmatch, self._storage.names(self.path))):
+            # Trusting buckets that were made for other keys would lose matches.
+            buckets = int(match["buckets"]) if match["keys"] == self._key_tag else 0
+            found.append(Snapshot(int(match["version"]), buckets, match[0]))
+        return sorted(found, reverse=True)
 
     def _current(self) -> Snapshot | None:
         for snapshot in self._snapshots():
@@ -138,12 +147,13 @@ class StoredTable:
         if needed < MIN_BUCKETS and not snapshot.buckets:
             return 0
         needed *= 1 + changes.count() / max(target.count(), 1)
-        return max(snapshot.buckets, 2 ** math.ceil(math.log2(max(needed, 1))))
+        return min(2 ** math.ceil(math.log2(max(needed, snapshot.buckets))), MAX_BUCKETS)
 
     def _write(self, rows: DataFrame, buckets: int) -> StoredTable:
         current = self._current()
         version = current.version + 1 if current else 1
-        folder = self._storage.new_folder(f"{self.path}/v{version:06d}-b{buckets}")
+        layout = f"-b{buckets}_{self._key_tag}" if buckets else ""
+        folder = self._storage.new_folder(f"{self.path}/v{version:06d}{layout}")
         writer = rows.write.format("parquet").option("path", folder).option(_MARK_SUCCESS, "true")
         if buckets:
             # Spark writes buckets only through a table; dropping an external one keeps its files.

@@ -101,10 +101,9 @@ def test_a_large_table_is_merged_without_being_shuffled(spark, lake, monkeypatch
     def numbers(start: int, end: int):
         return spark.range(start, end).selectExpr("id", f"md5(string(id + {start})) AS note")
 
-    def large_table():
-        return Lake(
-            spark, lake.root, lake.namespace, bucket_bytes=40_000
-        ).table("silver", "big", ["id"])
+    def large_table(key: str = "id"):
+        reopened = Lake(spark, lake.root, lake.namespace, bucket_bytes=40_000)
+        return reopened.table("silver", "big", [key])
 
     large_table().upsert(numbers(0, 20_000), FIRST).upsert(numbers(19_990, 20_010), SECOND)
     spark.sql(f"DROP TABLE {large_table().name}")
@@ -123,3 +122,7 @@ def test_a_large_table_is_merged_without_being_shuffled(spark, lake, monkeypatch
     assert len(stored.inputFiles()) == 32
     expected = numbers(0, 19_990).union(numbers(19_990, 20_000)).union(numbers(20_000, 20_020))
     assert_same_rows(stored.select("id", "note"), expected)
+
+    spark.sql(f"DROP TABLE {large_table().name}")
+    rekeyed = large_table("note").upsert(numbers(0, 50), SECOND)
+    assert rekeyed.row_count() == 20_020
