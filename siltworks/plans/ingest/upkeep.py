@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from siltworks.functions.sql import exprs, quoted, struct_of
+from siltworks.functions.sql import exprs, fingerprint, quoted, struct_of
 from siltworks.model import Run, Source
-from siltworks.operators.versions import over_versions
+from siltworks.operators.versions import over_versions, versions
 from siltworks.retail import LINE
-from siltworks.session import persisted
+from siltworks.session import side_by_side
 from siltworks.sources.bronze import scan_batches
 from siltworks.sources.extracts import Extracts
 from siltworks.sources.inline import inline_frame
@@ -39,14 +40,9 @@ def check_batches(lake: Lake, source: Source, schema: StructType, run: Run) -> D
     )
 
 
-def marked_versions(batches: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """One row per key and batch, with its number of ``_copies`` and whether it was ``_resent``."""
-    values = [name for name in batches.columns if name not in (*keys, "batch_ts")]
-    distinct = batches.groupBy(*map(quoted, batches.columns)).agg(*exprs("count(*) AS _copies"))
-    content = struct_of(values)
-    return distinct.selectExpr(
-        "*", f"{content} <=> lag({content}) {over_versions(keys)} AS _resent"
-    )
+def with_resent(rows: DataFrame, keys: Sequence[str], content: str) -> DataFrame:
+    """Add ``_resent``: whether a version's ``content`` equals that of the key's previous one."""
+    return rows.selectExpr("*", f"{content} <=> lag({content}) {over_versions(keys)} AS _resent")
 
 
 def compact_batches(
@@ -55,24 +51,31 @@ def compact_batches(
     """Archive a source's batches without repeated and resent rows, in files of even size.
 
     The archive still tells each key's values at any time. Returns, per batch, how many rows were
-    dropped for each reason, after checking the rest against the stored archive.
+    dropped for each reason. These are counted apart from the write, on fingerprints, and then
+    checked against the stored archive.
     """
-    archive = lake.table("archive", source.name)
-    with persisted(marked_versions(batches, source.keys)) as marked:
-        tally = marked.groupBy("batch_ts").agg(
+    keys, archive = source.keys, lake.table("archive", source.name)
+    values = [name for name in batches.columns if name not in (*keys, "batch_ts")]
+
+    # The shuffle that sizes the files also brings each key's versions together, in order.
+    files = max(1, math.ceil(batches.count() / rows_per_file))
+    by_key = versions(batches, keys).repartition(files, *keys)
+    kept = with_resent(by_key, keys, struct_of(values)).where("NOT _resent").drop("_resent")
+
+    copies = batches.groupBy(*keys, *exprs("batch_ts", f"{fingerprint(values)} AS content")).count()
+    tally = (
+        with_resent(copies, keys, "content")
+        .groupBy("batch_ts")
+        .agg(
             *exprs(
-                "sum(_copies) AS rows_in",
-                "sum(_copies - 1) AS repeated_rows",
+                "sum(count) AS rows_in",
+                "sum(count - 1) AS repeated_rows",
                 "count_if(_resent) AS resent_rows",
                 "count_if(NOT _resent) AS rows_kept",
             )
         )
-        counts = tally.collect()
-        files = max(1, math.ceil(sum(row.rows_kept for row in counts) / rows_per_file))
-        kept = marked.where("NOT _resent").drop("_copies", "_resent")
-        archive.replace(
-            kept.repartition(files, *source.keys).sortWithinPartitions(*source.keys, "batch_ts")
-        )
+    )
+    _, counts = side_by_side(lake.spark, lambda: archive.replace(kept), tally.collect)
 
     stored = dict(archive.read().groupBy("batch_ts").count().collect())
     if stored != {row.batch_ts: row.rows_kept for row in counts if row.rows_kept}:

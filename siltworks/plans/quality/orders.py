@@ -7,12 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from siltworks.functions.sql import REVENUE, exprs, literal, total
+from siltworks.model import Source
 from siltworks.operators.joins import lookup
 from siltworks.operators.versions import versions
 from siltworks.retail import LINE, ORDER, PRODUCT
-from siltworks.session import persisted
 from siltworks.sources.extracts import Extracts
 from siltworks.sources.lake import Lake
+from siltworks.sources.storage import overwrite_partitioned
 
 TOLERANCE = "0.01"
 
@@ -54,20 +55,22 @@ def with_failed_rules(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr("*", f"concat_ws(',', {broken}) AS failed_rules")
 
 
-def gate(lake: Lake, name: str, judged: DataFrame) -> DataFrame:
+def gate(lake: Lake, source: Source, judged: DataFrame) -> DataFrame:
     """Store the sound rows, the others with their reasons, and the failures per batch and rule.
 
-    ``judged`` comes from ``with_failed_rules``. Returns the stored quarantine.
+    ``judged`` comes from ``with_failed_rules``. One write sorts its rows into the subfolders
+    ``verdict=accepted`` and ``verdict=quarantined``. Returns the stored quarantine.
     """
-    accepted, quarantined, failures = (
-        lake.table("quality", f"{name}_{part}") for part in ("accepted", "quarantined", "failures")
-    )
-    with persisted(judged):
-        accepted.replace(judged.where("failed_rules = ''").drop("failed_rules"))
-        quarantined.replace(judged.where("failed_rules != ''"))
-    by_rule = quarantined.read().selectExpr("batch_ts", "explode(split(failed_rules, ',')) AS rule")
-    failures.replace(by_rule.groupBy("batch_ts", "rule").agg(*exprs("count(*) AS failed_rows")))
-    return quarantined.read()
+    folder = lake.checked_folder(source)
+    verdict = "IF(failed_rules = '', 'accepted', 'quarantined') AS verdict"
+    sorted_out = judged.selectExpr("*", verdict)
+    overwrite_partitioned(sorted_out, folder, "verdict")
+
+    quarantined = lake.storage.read([folder], sorted_out).where("verdict = 'quarantined'")
+    by_rule = quarantined.selectExpr("batch_ts", "explode(split(failed_rules, ',')) AS rule")
+    failures = by_rule.groupBy("batch_ts", "rule").agg(*exprs("count(*) AS failed_rows"))
+    lake.table("quality", f"{source.name}_failures").replace(failures)
+    return quarantined.drop("verdict")
 
 
 def amount_problems(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -110,7 +113,7 @@ def order_line_quality_gate(
     products = extracts.batches(PRODUCT).selectExpr("product_id", "true AS product_known")
     lines = lookup(versions(extracts.batches(LINE), LINE.keys), products.distinct(), "product_id")
     judged = with_failed_rules(lines, LINE_RULES).drop("product_known")
-    quarantined = gate(lake or Lake.scratch(spark), "order_lines", judged)
+    quarantined = gate(lake or Lake.scratch(spark), LINE, judged)
     return quarantined.select(*LINE.keys, "batch_ts", "failed_rules")
 
 

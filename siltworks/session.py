@@ -5,9 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-CONCURRENT_JOBS = 12
+# How many tables' jobs are in flight at once, unless the session sets another number.
+CONCURRENT_JOBS_SETTING, CONCURRENT_JOBS = "spark.siltworks.concurrentJobs", "12"
 
 # No result depends on these settings.
 SESSION_SETTINGS = {
@@ -71,15 +71,6 @@ def staged(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-@contextmanager
-def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the actions of one block. Lost partitions are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def for_each(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
@@ -87,7 +78,7 @@ def for_each(
 
     Results keep the order of ``items``. The first error is raised once all jobs have ended.
     """
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(int(spark.conf.get(CONCURRENT_JOBS_SETTING, CONCURRENT_JOBS))) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in pending]
 

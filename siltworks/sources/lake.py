@@ -6,6 +6,7 @@
     silver/{schema}/ProfileStats/{source}/{yyyy}/{MM}/{dd}/{stamp}
     gold/{table}                                              named gold.{table}
     control/{table}                                           named control.{table}
+    quality/{schema}/{source}/verdict={verdict}
     bad_records/{kind}/{yyyy}/{MM}/{dd}/{stamp}/source={source}
 """
 
@@ -90,6 +91,10 @@ class Lake:
         """The folder of the files, lines or records that a run set aside."""
         return f"{self.root}/bad_records/{kind}/{dated(time)}/{stamp_of(time)}"
 
+    def checked_folder(self, source: Source) -> str:
+        """The folder of a source's rows after its quality gate."""
+        return self._home("quality", source)
+
     def stream_folder(self, name: str) -> str:
         """Where a stream keeps its progress."""
         return f"{self.root}/control/streams/{name}"

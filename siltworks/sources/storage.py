@@ -31,6 +31,12 @@ def from_uri(uri: str) -> str:
     return f"{parts.scheme}:{'//' + parts.netloc if parts.netloc else ''}{unquote(parts.path)}"
 
 
+def overwrite_partitioned(rows: DataFrame, folder: str, column: str) -> None:
+    """Replace all of ``folder`` by one subfolder per value, whatever the session's default."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(column).parquet(folder)
+
+
 class Storage:
     """The Hadoop file system that holds ``root``, with the session's credentials."""
 

@@ -21,6 +21,7 @@ from siltworks.session import for_each
 from siltworks.sources.extracts import Extracts
 from siltworks.sources.inline import inline_frame
 from siltworks.sources.lake import Lake
+from siltworks.sources.storage import overwrite_partitioned
 from siltworks.streaming.replay import Replay, play
 from siltworks.streaming.sinks import start_stream
 
@@ -92,9 +93,8 @@ class OrderMatcher:
         lines = self._match(rows).selectExpr("*", f"coalesce({settled}, false) AS settled")
         needed = f"{lines_at} IS NULL OR header_batch_ts >= least({lines_at}, {headers_at})"
         headers = rows.where(f"batch_ts IS NULL AND ({needed})").selectExpr("*", "false AS settled")
-
-        writer = lines.unionByName(headers).write.option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").partitionBy("settled").parquet(f"{self._folder}/portion={number}")
+        folder = f"{self._folder}/portion={number}"
+        overwrite_partitioned(lines.unionByName(headers), folder, "settled")
 
     def _match(self, rows: DataFrame) -> DataFrame:
         lines = versions(rows.where("batch_ts IS NOT NULL").select(*_LINE_COLUMNS), LINE.keys)

@@ -38,12 +38,14 @@ def test_every_key_of_the_star_has_exactly_one_dimension_row(spark, lake, odd_di
 
 def test_the_gate_stores_every_line_on_exactly_one_side(spark, lake, sample_dir):
     order_line_quality_gate(spark, sample_dir, lake=lake)
-    accepted, quarantined, failures = (
-        lake.table("quality", f"order_lines_{part}").read()
-        for part in ("accepted", "quarantined", "failures")
+    accepted, quarantined = (
+        spark.read.parquet(f"{lake.checked_folder(LINE)}/verdict={verdict}")
+        for verdict in ("accepted", "quarantined")
     )
     delivered = Extracts(spark, sample_dir).batches(LINE).distinct()
-    assert_same_rows(accepted.union(quarantined.drop("failed_rules")), delivered)
+    assert_same_rows(accepted.union(quarantined).drop("failed_rules"), delivered)
+    assert accepted.where("failed_rules != ''").isEmpty()
+    failures = lake.table("quality", "SalesOrderDetail_failures").read()
     broken_rules = sum(len(row.failed_rules.split(",")) for row in quarantined.collect())
     assert sum(row.failed_rows for row in failures.collect()) == broken_rules
 
