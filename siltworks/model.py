@@ -28,7 +28,8 @@ class Source:
     """A database table or file feed that is loaded into the lake.
 
     ``keys`` name the columns that identify a row at the source. Set ``nullable_keys`` if they
-    can be null, so that a null stays a different key from the default that replaces it.
+    can be null, so that a null stays a different key from the default that replaces it. A source
+    that ``is_file`` delivers only text, whose types have to be inferred.
     """
 
     schema: str
@@ -36,6 +37,17 @@ class Source:
     keys: tuple[str, ...]
     watermark_column: str = "modified_date"
     nullable_keys: bool = False
+    is_file: bool = False
+
+    @property
+    def control_names(self) -> dict[str, str | None]:
+        """How the registry and the run log identify the source."""
+        return {
+            "source_type": "File" if self.is_file else "SQL",
+            "schema_name": self.schema,
+            "table_name": None if self.is_file else self.name,
+            "file_name": f"{self.name}.csv" if self.is_file else None,
+        }
 
     @property
     def prefix(self) -> str:

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.functions.sql import exprs, literal, one_of
-from siltworks.functions.text import column_prefix, folded, folded_columns, source_name
+from siltworks.functions.text import column_prefix, folded, folded_columns
 from siltworks.functions.times import watermark_time
 from siltworks.model import Source
 from siltworks.operators.joins import lookup
 from siltworks.plans.control.reports import (
     IS_TABLE_REPORT,
+    LAKE_NAME,
     LOAD_SUCCEEDED,
     SOURCE_NAMES,
     strategy_columns,
@@ -31,6 +32,8 @@ RELOAD_AFTER = timedelta(hours=24)
 # The pieces of the comma-separated key list, trimmed, without empty ones.
 KEY_LIST = "array_remove(transform(split(primary_key_columns, ','), piece -> trim(piece)), '')"
 
+_IS_FILE = "coalesce(table_name, '') = '' AS is_file"
+
 
 def registry_table(lake: Lake) -> StoredTable:
     """The lake's own copy of the registry."""
@@ -38,12 +41,10 @@ def registry_table(lake: Lake) -> StoredTable:
 
 
 def registry_rows(spark: SparkSession, sources: Sequence[Source]) -> DataFrame:
-    """Registry rows, without watermarks, for database sources."""
+    """Registry rows for ``sources``, without watermarks."""
     rows = [
         {
-            "schema_name": source.schema,
-            "table_name": source.name,
-            "source_type": "SQL",
+            **source.control_names,
             "primary_key_columns": ",".join(source.keys),
             "watermark_column": source.watermark_column,
         }
@@ -60,27 +61,28 @@ def registered_sources(registry: DataFrame, source_type: str) -> list[Source]:
     of_type = f"{folded('source_type')} = {folded(literal(source_type))}"
     entries = registry.where(of_type).selectExpr(
         "schema_name",
-        f"{source_name('table_name', 'file_name')} AS name",
+        f"{LAKE_NAME} AS name",
         f"coalesce({KEY_LIST}, array()) AS keys",
         "watermark_column",
+        _IS_FILE,
     )
     chosen = (
         entries.where("schema_name != '' AND name != ''")
         .groupBy("schema_name", "name")
-        .agg(*exprs("max(struct(size(keys), keys, watermark_column))"))
+        .agg(*exprs("max(struct(size(keys), keys, watermark_column, is_file))"))
     )
     return [
-        Source(schema, name, tuple(keys), watermark or Source.watermark_column)
-        for schema, name, (_, keys, watermark) in sorted(chosen.collect())
+        Source(schema, name, tuple(keys), watermark or Source.watermark_column, is_file=is_file)
+        for schema, name, (_, keys, watermark, is_file) in sorted(chosen.collect())
     ]
 
 
 def with_sources(registry: DataFrame, sources: Sequence[Source]) -> DataFrame:
-    """The registry plus a row for each of the database ``sources`` that it lacks."""
-    tables = registry.where(f"{folded('file_name')} = '' AND {_names_any(sources)}")
-    known = tables.select("schema_name", "table_name")
-    wanted = registry_rows(registry.sparkSession, sources)
-    return registry.unionByName(wanted.join(known, known.columns, "left_anti"))
+    """The registry plus a row for each of the ``sources`` that it lacks."""
+    identity = "array(schema_name, nullif(table_name, ''), nullif(file_name, '')) AS identity"
+    known = registry.where(_names_any(sources)).selectExpr(identity)
+    wanted = registry_rows(registry.sparkSession, sources).selectExpr("*", identity)
+    return registry.unionByName(wanted.join(known, "identity", "left_anti").drop("identity"))
 
 
 def stored_watermarks(
@@ -89,11 +91,11 @@ def stored_watermarks(
     """Each source's latest valid watermark among the registry rows with exactly its names."""
     latest = (
         registry.where(_names_any(sources))
-        .groupBy("schema_name", "table_name")
-        .agg(*exprs(f"max({watermark_time('watermark_value')}) AS watermark"))
+        .groupBy(*exprs("schema_name", f"{LAKE_NAME} AS name", _IS_FILE))
+        .agg(*exprs(f"max({watermark_time('watermark_value')})"))
     )
-    found = {(row.schema_name, row.table_name): row.watermark for row in latest.collect()}
-    return {source: found.get((source.schema, source.name)) for source in sources}
+    found = {tuple(identity): watermark for *identity, watermark in latest.collect()}
+    return {source: found.get((source.schema, source.name, source.is_file)) for source in sources}
 
 
 def due_sources(
@@ -139,7 +141,7 @@ def store_watermarks(table: StoredTable, outcome: DataFrame) -> None:
 
 def _names_any(sources: Sequence[Source]) -> str:
     schemas = one_of("schema_name", sorted({source.schema for source in sources}))
-    return f"{schemas} AND {one_of('table_name', [source.name for source in sources])}"
+    return f"{schemas} AND {one_of(LAKE_NAME, [source.name for source in sources])}"
 
 
 def _match_names(
@@ -171,7 +173,7 @@ def registered_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_key_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registered source's column prefix and prefixed merge keys; null if it has no key."""
     registry = Extracts(spark, data_dir).table("source_registry")
-    named = registry.selectExpr("*", f"{source_name('table_name', 'file_name')} AS source_name")
+    named = registry.selectExpr("*", f"{LAKE_NAME} AS source_name")
     pieces = named.where("source_name != ''").selectExpr(
         "schema_name",
         "source_name",

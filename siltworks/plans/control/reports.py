@@ -7,7 +7,7 @@ database does: ignoring case and trailing spaces, with null equal to empty.
 
 from pyspark.sql import DataFrame
 
-from siltworks.functions.text import folded
+from siltworks.functions.text import folded, source_name
 from siltworks.functions.times import seconds_between
 from siltworks.operators.versions import without_repeats
 
@@ -16,7 +16,9 @@ SUCCEEDED, FAILED = "Succeeded", "Failed"
 FULL_LOAD, INCREMENTAL_LOAD = "Full Load", "Incremental Load"
 TRUNCATE_AND_LOAD, KEYED_UPSERT = "Truncate & Load", "PK-Based Upsert"
 
+# The columns that identify a source, and the one name under which the lake knows it.
 SOURCE_NAMES = ("schema_name", "table_name", "file_name")
+LAKE_NAME = source_name("table_name", "file_name")
 
 IS_TABLE_REPORT = "report_kind = 'table'"
 IS_RUN_REPORT = "report_kind = 'run'"

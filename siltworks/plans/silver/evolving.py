@@ -16,9 +16,6 @@ from siltworks.sources.extracts import Extracts
 from siltworks.sources.lake import Lake
 from siltworks.sources.tables import StoredTable
 
-# More distinct header names than this mean that the files are not one source.
-MAX_COLUMNS = 2000
-
 
 def keyed_lines(files: DataFrame, key: str) -> DataFrame:
     """``checked_lines`` in which a line is also bad unless its ``key`` is 1 to 18 digits."""
@@ -28,7 +25,7 @@ def keyed_lines(files: DataFrame, key: str) -> DataFrame:
     return landing.checked_lines(located).withColumn("reason", F.expr(reason))
 
 
-def header_names(table: DataFrame) -> dict[str, str]:
+def stored_headers(table: DataFrame) -> dict[str, str]:
     """The stored columns of a widening table, each with the header name that it stands for."""
     return {f.name: f.metadata["comment"] for f in table.schema if "comment" in f.metadata}
 
@@ -40,10 +37,11 @@ def merge_files(table: StoredTable, files: DataFrame) -> None:
     its file lacks keep their values.
     """
     (key,) = table.keys
-    delivered = _delivered_names(files, key)
+    names = landing.header_names(files, [key])
+    delivered = {landing.stored_name(name): name for name in names if name != key}
     changes = _last_written(files, key, delivered)
     stored = table.read() if table.exists() else changes.select(quoted(key)).limit(0)
-    known = header_names(stored)
+    known = stored_headers(stored)
 
     def outcome(column: str) -> str:
         before = f"stored.{quoted(column)}" if column in known else "NULL"
@@ -59,14 +57,6 @@ def merge_files(table: StoredTable, files: DataFrame) -> None:
     table.replace(joined.select(quoted(key), *columns))
 
 
-def _delivered_names(files: DataFrame, key: str) -> dict[str, str]:
-    usable = files.where(f"array_contains(header, {literal(key)})")
-    found = usable.selectExpr("explode(header) AS name").distinct().take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the files name more than {MAX_COLUMNS} columns")
-    return {landing.stored_name(name): name for (name,) in sorted(found) if name != key}
-
-
 def _last_written(files: DataFrame, key: str, names: dict[str, str]) -> DataFrame:
     """Per key and column, the last value written as ``struct(value)``; null if none was."""
     place = {column: f"_at_{i}" for i, column in enumerate(names)}
@@ -104,7 +94,9 @@ def schema_evolution_merge(
     )
 
     stored = table.read()
-    pairs = [f"{literal(name)}, {quoted(column)}" for column, name in header_names(stored).items()]
+    pairs = [
+        f"{literal(name)}, {quoted(column)}" for column, name in stored_headers(stored).items()
+    ]
     cells = f"explode(CAST(map({', '.join(pairs)}) AS map<string, string>))"
     listed = stored.selectExpr(key, f"{cells} AS (column_name, cell_value)")
     return listed.where("cell_value IS NOT NULL")

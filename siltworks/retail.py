@@ -26,7 +26,9 @@ DESCRIPTION = Source(DATABASE_SCHEMA, "ProductDescription", _TEXT_KEY, nullable_
 BRIDGE = Source(DATABASE_SCHEMA, "ProductModelProductDescription", _TEXT_KEY, nullable_keys=True)
 ORDER = Source(DATABASE_SCHEMA, "SalesOrderHeader", ("sales_order_id",))
 LINE = Source(DATABASE_SCHEMA, "SalesOrderDetail", ("sales_order_id", "sales_order_detail_id"))
-CUSTOMER_FEED = Source(FILE_SCHEMA, "CustomerSourceDrop", ("customer_id",), "feed_timestamp")
+CUSTOMER_FEED = Source(
+    FILE_SCHEMA, "CustomerSourceDrop", ("customer_id",), "feed_timestamp", is_file=True
+)
 
 # Largest first, so that a parallel load starts its longest jobs earliest.
 DATABASE_SOURCES = (

@@ -52,8 +52,9 @@ def test_a_database_is_ingested_from_its_watermark(lake, frame, database):
     assert "GreaterThan(modified_date" in plan_of(source.changed_since(STOCK, june(1)), "formatted")
 
     def ingest(watermark, time):
-        columns = "schema_name string, table_name string, watermark_value string"
-        registry = frame(columns, ("Shop", "Stock", watermark))
+        columns = "schema_name string, table_name string, file_name string, watermark_value string"
+        like_named_file = ("Shop", None, "Stock.csv", "2030-01-01 00:00:00")
+        registry = frame(columns, ("Shop", "Stock", None, watermark), like_named_file)
         return ingest_sources(lake, source, registry, [STOCK], Run(time)).first()
 
     assert ingest(None, june(21)).row_count == 22
@@ -144,7 +145,7 @@ def test_a_real_lake_lists_as_the_jobs_expect(lake, frame):
     listing = list_lake(lake)
     assert_same_rows(bronze_files(listing).select("batch_ts"), [(june(3),), (june(4),)])
     records = landing.text_records(landing.files_of_schema(listing, "FileIngest"), ["city"])
-    assert_same_rows(records, [("landing/FileIngest/Feed/a b.csv", 2, "Köln")])
+    assert_same_rows(records.drop("modified_at"), [("landing/FileIngest/Feed/a b.csv", 2, "Köln")])
 
 
 def test_the_archive_keeps_the_history_in_even_files(spark, lake, sample_dir):
