@@ -37,11 +37,14 @@ def merge_files(table: StoredTable, files: DataFrame) -> None:
     its file lacks keep their values.
     """
     (key,) = table.keys
-    names = landing.header_names(files, [key])
-    delivered = {landing.stored_name(name): name for name in names if name != key}
+    known = stored_headers(table.read()) if table.exists() else {}
+    names = [name for name in landing.header_names(files, [key]) if name != key]
+    new = landing.stored_names((n for n in names if n not in known.values()), taken=[key, *known])
+    headers = known | {column: name for name, column in new.items()}
+    delivered = {column: name for column, name in headers.items() if name in names}
+
     changes = _last_written(files, key, delivered)
     stored = table.read() if table.exists() else changes.select(quoted(key)).limit(0)
-    known = stored_headers(stored)
 
     def outcome(column: str) -> str:
         before = f"stored.{quoted(column)}" if column in known else "NULL"
@@ -51,7 +54,7 @@ def merge_files(table: StoredTable, files: DataFrame) -> None:
 
     columns = [
         F.expr(outcome(column)).alias(column, metadata={"comment": name})
-        for column, name in (known | delivered).items()
+        for column, name in headers.items()
     ]
     joined = stored.alias("stored").join(changes.alias("change"), key, "full")
     table.replace(joined.select(quoted(key), *columns))

@@ -23,6 +23,8 @@ SESSION_SETTINGS = {
     # Splits hot join keys and sizes shuffles and output files.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2000 partitions, tasks report only average block sizes, which would hide hot keys.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A run over many tables generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column costs a dozen calls into the JVM.

@@ -97,7 +97,7 @@ class Lake:
 
     def stream_folder(self, name: str) -> str:
         """Where a stream keeps its progress."""
-        return f"{self.root}/control/streams/{name}"
+        return f"{self.root}/control/streams/{plain_name(name)}"
 
     def silver(self, source: Source) -> StoredTable:
         """A source's silver table, keyed as the source is."""

@@ -135,6 +135,10 @@ def test_a_large_csv_file_is_split_over_tasks_without_losing_a_line(
     rejected = spark.read.parquet(lake.bad_records_folder("lines", NIGHTLY_RUN.time))
     assert_same_rows(rejected.select("reason"), [("bad_quote",), ("too_few_fields",)])
 
+    (tmp_path / "swapped.csv").write_text("note,id\nx,1\n")
+    with pytest.raises(ValueError, match="swapped.csv does not have the header"):
+        ingest_large_csv(lake, STOCK, str(tmp_path), ["id", "note"], NIGHTLY_RUN)
+
 
 def test_a_real_lake_lists_as_the_jobs_expect(lake, frame):
     store_batches(lake, STOCK, frame("id int, batch_ts timestamp_ntz", (1, june(3)), (2, june(4))))
