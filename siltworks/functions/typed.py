@@ -6,35 +6,40 @@ is held to narrower spellings, so that a malformed value is noticed rather than
 
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType, TimestampNTZType
 
-from siltworks.functions.text import stripped
 from siltworks.functions.times import CLOCK_PATTERN, DAY_PATTERN
 
 # The spellings that count as a whole number, a decimal number and a time.
-WHOLE_PATTERN = r"\A-?[0-9]+\z"
-NUMBER_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
-TIME_PATTERN = rf"\A{DAY_PATTERN}(\s+{CLOCK_PATTERN})?\z"
+WHOLE_PATTERN = "-?[0-9]+"
+NUMBER_PATTERN = r"-?[0-9]+(\.[0-9]+)?"
+TIME_PATTERN = rf"{DAY_PATTERN}(\s+{CLOCK_PATTERN})?"
 
 
-def parsed_time(bare_text: str) -> str:
+def is_spelled(text: str, pattern: str) -> str:
+    """Whether all of a text, apart from surrounding ASCII white space, matches a pattern."""
+    return rf"{text} RLIKE r'\A\s*+{pattern}\s*+\z'"
+
+
+def parsed_time(text: str) -> str:
     """A real date, optionally followed by a real time of day, as a time; otherwise null."""
-    spelled = f"concat(left({bare_text}, 10), ' ', right(substr({bare_text}, 11), 8))"
-    return f"IF({bare_text} RLIKE r'{TIME_PATTERN}', try_cast({spelled} AS timestamp_ntz), NULL)"
+    # The cast takes one space before the time of day, so other gaps are closed up if it fails.
+    closed_up = rf"regexp_replace({text}, r'\s+', ' ')"
+    time = f"coalesce(try_cast({text} AS timestamp_ntz), try_cast({closed_up} AS timestamp_ntz))"
+    return f"IF({is_spelled(text, TIME_PATTERN)}, {time}, NULL)"
 
 
 def parsed(text: str, data_type: DataType) -> str:
     """Text as ``data_type``; null if it is misspelled or would not keep its value."""
     if isinstance(data_type, StringType):
         return text
-    bare = stripped(text)
     if isinstance(data_type, TimestampNTZType):
-        return parsed_time(bare)
+        return parsed_time(text)
     if isinstance(data_type, IntegralType):
         pattern = WHOLE_PATTERN
     elif isinstance(data_type, DecimalType):
-        pattern = rf"\A-?[0-9]+(\.(?=[0-9])[0-9]{{0,{data_type.scale}}}0*)?\z"
+        pattern = rf"{WHOLE_PATTERN}(\.(?=[0-9])[0-9]{{0,{data_type.scale}}}0*)?"
     else:
         raise TypeError(f"text cannot be parsed as {data_type.simpleString()}")
-    return f"IF({bare} RLIKE r'{pattern}', try_cast({bare} AS {data_type.simpleString()}), NULL)"
+    return f"IF({is_spelled(text, pattern)}, try_cast({text} AS {data_type.simpleString()}), NULL)"
 
 
 def shown(value: str) -> str:

@@ -59,6 +59,10 @@ def test_a_time_in_the_daylight_saving_gap_is_not_shifted(value):
         ("1.0", T.LongType(), None),
         ("+1", T.LongType(), None),
         ("1.2500", T.DecimalType(5, 2), Decimal("1.25")),
+        ("\v\f\r-1.5\n\t ", T.DecimalType(5, 2), Decimal("-1.5")),
+        ("\v\f\r-15\n\t ", T.LongType(), -15),
+        ("\N{NO-BREAK SPACE}15", T.LongType(), None),
+        ("\v\f2024-06-02\r\n", T.TimestampNTZType(), june(2)),
         ("1.255", T.DecimalType(5, 2), None),
         ("1000", T.DecimalType(5, 2), None),
         ("1.", T.DecimalType(5, 2), None),

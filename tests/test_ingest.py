@@ -16,6 +16,8 @@ from siltworks.plans.ingest.landed_files import (
     landing_csv_to_bronze,
 )
 from siltworks.plans.ingest.upkeep import check_batches, compact_batches
+from siltworks.plans.runs.scheduled import extract_cycle
+from siltworks.plans.silver.daily import load_day
 from siltworks.retail import CUSTOMER_FEED, LINE, NIGHTLY_RUN
 from siltworks.sources import landing
 from siltworks.sources.bronze import newest_of_day, store_batches
@@ -67,6 +69,14 @@ def test_a_database_is_ingested_from_its_watermark(lake, frame, database):
     assert_same_rows(lake.spark.read.parquet(lake.bronze_batch(STOCK, june(21))), rows)
 
 
+def test_a_source_of_ones_own_goes_from_its_database_to_silver(spark, lake, database):
+    source, _ = database(3)
+    run = Run(june(21))
+    assert extract_cycle(lake, source, [STOCK], run).first().new_watermark == june(20, second=0.25)
+    assert load_day(lake, [STOCK], run.time.date(), run).first().inserted == 22
+    assert spark.table(f"{lake.namespace}_silver.stock").columns[:2] == ["s_id", "s_modified_date"]
+
+
 def test_the_newest_batch_is_chosen_by_name_and_strays_are_ignored(lake, frame):
     times = [june(3, 15), june(3, 2), june(4)]
     store_batches(lake, STOCK, frame("id int, batch_ts timestamp_ntz", *enumerate(times)))
