@@ -13,13 +13,18 @@ from collections.abc import Callable
 from pathlib import Path
 
 
-def expected_sql(job: Callable) -> str | None:
-    """The job's statement with the shared views it uses; None if its result is not exact."""
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    if not path.exists():
-        return None
-    statement = path.read_text(encoding="utf-8")
-    views = ",\n".join(f"{name} AS (\n{text})" for name, text in _views_in(statement).items())
+def expected_sql(job: Callable, name: str = "") -> str | None:
+    """The job's statement with the shared views it uses; None if its result is not exact.
+
+    ``name`` picks another statement beside the job, such as one for just its exact columns.
+    """
+    path = Path(inspect.getfile(job)).with_name(f"{name or job.__name__}.sql")
+    return with_views(path.read_text(encoding="utf-8")) if path.exists() else None
+
+
+def with_views(statement: str) -> str:
+    """A statement preceded by the shared views that it uses."""
+    views = ",\n".join(f"{view} AS (\n{text})" for view, text in _views_in(statement).items())
     return f"WITH {views}\nSELECT * FROM (\n{statement})" if views else statement
 
 

@@ -1,9 +1,30 @@
 """How names, statuses and labels are tidied before they are compared."""
 
+import hashlib
+import re
+
 from siltworks.functions.sql import literal
 
 ASCII_WHITE_SPACE = " \t\n\v\f\r"
 
+# Spark's readers skip names that begin with an underscore, and file systems limit their length.
+_PLAIN_NAME = "[0-9A-Za-z][0-9A-Za-z_]{0,63}"
+_ODD_SIGNS = "[^0-9A-Za-z]+"
+
+
+def plain_name(name: str) -> str:
+    """A short name that any catalog and file system accepts. Mended names stay distinct."""
+    if re.fullmatch(_PLAIN_NAME, name):
+        return name
+    return f"x{re.sub(_ODD_SIGNS, '_', name)[:40]}_{hashlib.sha256(name.encode()).hexdigest()[:16]}"
+
+
+def plain_name_sql(name: str) -> str:
+    """``plain_name`` of a text expression."""
+    readable = f"left(regexp_replace({name}, '{_ODD_SIGNS}', '_'), 40)"
+    mended = f"concat('x', {readable}, '_', left(sha2({name}, 256), 16))"
+    return rf"IF({name} RLIKE r'\A{_PLAIN_NAME}\z', {name}, {mended})"
+
 
 def folded(text: str) -> str:
     """Text as the control tables compare it: lower case, no trailing spaces, null as ''."""

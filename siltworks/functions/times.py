@@ -12,6 +12,11 @@ _WATERMARK_PATTERN = rf"\A{DAY_PATTERN} {CLOCK_PATTERN}{_FRACTION_PATTERN}\z"
 _STAMP_PATTERN = DAY_PATTERN + "_[0-9]{2}-[0-9]{2}-[0-9]{2}"
 
 
+def utc_time(instant: str) -> str:
+    """What a clock in UTC shows at an instant, whatever the session's zone."""
+    return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+
+
 def day_of(time: str) -> str:
     """The calendar date of a time."""
     return f"CAST({time} AS date)"

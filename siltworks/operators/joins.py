@@ -29,13 +29,15 @@ def lookup(
 
     A skewed partition is only split if both join inputs come straight from a shuffle and no later
     step relies on the join's partitioning. That fails for an ``other`` that was just deduplicated
-    or is bucketed by the key. A null-safe comparison partitions on an expression of its own, so
-    the condition holds whatever surrounds the join.
+    by the key. A null-safe comparison partitions on an expression of its own, so the condition
+    holds whatever surrounds the join.
     """
     if not isinstance(on, Mapping):
         on = {key: key for key in ([on] if isinstance(on, str) else on)}
     aliases = {right: f"_other_{right}" for left, right in on.items() if left == right}
     keyed = other.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in on.values()))
+    if how in ("inner", "left_semi"):
+        rows = rows.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in on))
     matches = [
         f"{quoted(left)} <=> {quoted(aliases.get(right, right))}" for left, right in on.items()
     ]

@@ -1,4 +1,4 @@
-"""Keyed merges, as pure functions from the old table and its changes to the new table."""
+"""Keyed merges: checking changes, and the query that applies them to a table."""
 
 from __future__ import annotations
 
@@ -6,11 +6,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from siltworks.functions.sql import exprs, fingerprint, quoted, struct_of
-from siltworks.operators.cleanse import require_same_columns
+from siltworks.operators.cleanse import AUDIT_COLUMNS
 from siltworks.operators.versions import without_repeats
 
+# The column that says what a row of changes does. Its metadata names the key.
+CHANGE_KIND = "_change"
+
+_CREATION = ("created_by", "created_date")
+
 
 class MissingKeyError(ValueError):
     """A merge was asked for without any key column."""
@@ -50,10 +56,8 @@ def one_row_per_key(batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, i
     return (without_repeats(batch, keys) if repeats else batch), key_count
 
 
-def merge_rows(
-    target: DataFrame, changes: DataFrame, keys: Sequence[str], newest_wins: bool = False
-) -> DataFrame:
-    """Upsert ``changes``, which hold each key once, into ``target``. Both carry audit columns.
+def as_upserts(changes: DataFrame, keys: Sequence[str], newest_wins: bool) -> DataFrame:
+    """Mark audited rows, which hold each key once, as changes for ``overlay_sql``.
 
     A known key takes all values of its change, nulls included, and keeps who created it and when.
     New keys are added and other rows stay.
@@ -62,24 +66,67 @@ def merge_rows(
     ``last_updated_date`` supplies the values and the earlier ``created_date`` the creation. Merges
     can then be repeated and reordered freely.
     """
-    require_keys(keys, "the merge")
-    require_same_columns(target, changes, "merging")
-    stored = target.selectExpr("*", "true AS _present").alias("stored")
-    change = changes.selectExpr("*", "true AS _present").alias("change")
+    return _marked(changes, "newest" if newest_wins else "upsert", keys)
+
+
+def as_swaps(rows: DataFrame, keys: Sequence[str], touched: DataFrame | None) -> DataFrame:
+    """Changes by which ``rows`` take the place of all rows of their own and the ``touched`` keys."""
+    swaps = _marked(rows, "swap", keys)
+    if touched is None:
+        return swaps
+    return swaps.unionByName(_marked(touched, "remove", keys), allowMissingColumns=True)
 
-    overwrites, creates = "change._present", "stored._present IS NULL"
-    if newest_wins:
-        overwrites = f"{creates} OR change.last_updated_date >= stored.last_updated_date"
-        creates += " OR change.created_date < stored.created_date"
 
-    def outcome(name: str) -> str:
-        column = quoted(name)
-        if name in keys:
-            return column
-        from_change = creates if name in ("created_by", "created_date") else overwrites
-        return f"IF({from_change}, change.{column}, stored.{column}) AS {column}"
+def keys_of(changes: StructType) -> list[str]:
+    """The key that a set of changes was made for."""
+    return changes[CHANGE_KIND].metadata["keys"]
 
-    return stored.join(change, list(keys), "full").selectExpr(*map(outcome, target.columns))
+
+def overlay_sql(base: str, base_schema: StructType, changes: str, schema: StructType) -> str:
+    """A query for the rows of the query ``base`` once those of ``changes`` are applied by ``_turn``.
+
+    Only keys that have changes are sorted out. While those are few enough for Spark to broadcast,
+    the base is not shuffled at all. Null keys equal each other.
+    """
+    names, keys = [name for name in schema.names if name != CHANGE_KIND], keys_of(schema)
+    columns, by_key = ", ".join(map(quoted, names)), f"PARTITION BY {', '.join(map(quoted, keys))}"
+    known = set(base_schema.names)
+    widened = ", ".join(
+        quoted(name)
+        if name in known
+        else f"CAST(NULL AS {schema[name].dataType.simpleString()}) AS {quoted(name)}"
+        for name in names
+    )
+    same_key = " AND ".join(f"base.{key} <=> changes.{key}" for key in map(quoted, keys))
+    settled = f"SELECT {columns} FROM live"
+    if set(AUDIT_COLUMNS) <= set(names):
+        may_create = f"_turn = _first OR {CHANGE_KIND} = 'newest'"
+        outcome = (f"_creation.{name}" if name in _CREATION else quoted(name) for name in names)
+        settled = f"""
+            SELECT {", ".join(outcome)} FROM (
+                SELECT *,
+                    min(IF({may_create}, struct(created_date, _turn, created_by), NULL))
+                        OVER ({by_key}) AS _creation,
+                    max(IF(_turn >= _forced, struct(last_updated_date, _turn), NULL))
+                        OVER ({by_key}) AS _winner
+                FROM (SELECT *, min(_turn) OVER ({by_key}) AS _first,
+                          max(IF({CHANGE_KIND} = 'newest', 0, _turn)) OVER ({by_key}) AS _forced
+                      FROM live))
+            WHERE _turn = _winner._turn"""
+    return f"""
+        WITH base AS (SELECT {widened} FROM ({base})),
+        changes AS (SELECT {columns}, {CHANGE_KIND}, _turn FROM ({changes})),
+        touched AS (
+            SELECT * FROM changes
+            UNION ALL SELECT *, 'swap', 0 FROM base LEFT SEMI JOIN changes ON {same_key}),
+        live AS (
+            SELECT * FROM (
+                SELECT *, max(IF({CHANGE_KIND} IN ('swap', 'remove'), _turn, 0))
+                    OVER ({by_key}) AS _restart
+                FROM touched)
+            WHERE _turn >= _restart AND {CHANGE_KIND} != 'remove')
+        SELECT * FROM base LEFT ANTI JOIN changes ON {same_key}
+        UNION ALL {settled}"""
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -88,6 +135,5 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.alias("kept").join(keys.alias("gone"), F.expr(same_key), "left_anti")
 
 
-def replace_keys(target: DataFrame, touched: DataFrame, replacements: DataFrame) -> DataFrame:
-    """Swap all rows of the ``touched`` keys, however many each has, for ``replacements``."""
-    return without_keys(target, touched).unionByName(replacements)
+def _marked(rows: DataFrame, kind: str, keys: Sequence[str]) -> DataFrame:
+    return rows.select("*", F.lit(kind).alias(CHANGE_KIND, metadata={"keys": list(keys)}))

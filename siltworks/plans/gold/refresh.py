@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from siltworks.functions.sql import literal
 from siltworks.model import Source
 from siltworks.operators.joins import lookup, stacked, with_children
-from siltworks.operators.merge import replace_keys
 from siltworks.operators.versions import collapse_batches
 from siltworks.retail import LINE, ORDER
 from siltworks.session import staged
@@ -53,7 +52,7 @@ def refresh_orders(
     ids = [rows.where(recent).select("sales_order_id") for rows in (order_batches, line_batches)]
     touched = staged(stacked(ids).distinct())
     recomputed = order_lines(order_batches, line_batches, only=touched)
-    return table.replace(replace_keys(table.read(), touched, recomputed))
+    return table.swap(recomputed, touched)
 
 
 def gold_incremental_refresh(
@@ -67,7 +66,7 @@ def gold_incremental_refresh(
 
     A table that is absent is first built from the earlier batches.
     """
-    table = (lake or Lake.scratch(spark)).table("gold", "order_lines")
+    table = (lake or Lake.scratch(spark)).table("gold", "order_lines", ORDER.keys)
     if not table.exists():
         earlier = Extracts(spark, data_dir, before=since)
         table.replace(order_lines(earlier.batches(ORDER), earlier.batches(LINE)))

@@ -10,7 +10,6 @@ from siltworks.functions.sql import literal, one_of
 from siltworks.model import DEFAULT_USER, Run, Source
 from siltworks.operators.cleanse import audited, with_audit_columns
 from siltworks.operators.joins import lookup
-from siltworks.operators.merge import replace_keys
 from siltworks.operators.versions import batch_times, latest_rows, versions
 from siltworks.plans.silver.steps import conformed, silver_rows, store_profile, upsert_batches
 from siltworks.retail import (
@@ -81,9 +80,7 @@ def restore(
     later = conformed(batches.where(f"batch_ts > {literal(as_of)}"), source)
     touched = later.select(*keys).distinct()
     earlier = silver_rows(batches.where(f"batch_ts <= {literal(as_of)}"), source, user)
-    table = lake.silver(source)
-    reverted = lookup(earlier, touched, keys, "left_semi")
-    return table.replace(replace_keys(table.read(), touched, reverted))
+    return lake.silver(source).swap(lookup(earlier, touched, keys, "left_semi"), touched)
 
 
 def silver_customer_load(

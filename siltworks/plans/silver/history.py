@@ -5,24 +5,51 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from siltworks.functions.sql import quoted
 from siltworks.model import Source
 from siltworks.operators.history import extend_history, field_changes
+from siltworks.operators.versions import batch_times
 from siltworks.retail import CUSTOMER, ORDER
 from siltworks.sources.extracts import Extracts
+from siltworks.sources.inline import inline_frame
 from siltworks.sources.lake import Lake
 from siltworks.sources.tables import StoredTable
 
 TRACKED_CUSTOMER_COLUMNS = ("company_name", "sales_person", "email_address", "phone")
 
 
+class LateBatchError(ValueError):
+    """A batch is older than one that the history already holds."""
+
+
 def load_history(
     lake: Lake, source: Source, batches: DataFrame, tracked: Sequence[str]
 ) -> StoredTable:
-    """Close and add versions in a source's stored history, creating it if it is absent."""
-    table = lake.table("history", source.name)
-    stored = table.read() if table.exists() else None
-    return table.replace(extend_history(stored, batches, source.keys, tracked))
+    """Close and add versions in a source's stored history, creating it if it is absent.
+
+    Only the delivered keys' current and new versions are written. A batch may be loaded again, but
+    a new one must be the latest: the history does not keep the unchanged deliveries that would
+    tell how long a late version was valid.
+    """
+    table = lake.source_table("history", source, [*source.keys, "version_no"])
+    loaded = lake.source_table("history_batches", source, ())
+    known = batch_times(loaded.read()) if loaded.exists() else []
+    new = sorted(set(batch_times(batches)) - set(known))
+    if known and new and new[0] < known[-1]:
+        raise LateBatchError(f"{table.name} already holds batches after that of {new[0]}")
+
+    current = None
+    if table.exists():
+        current = table.read().where("is_current").alias("stored")
+        same_key = " AND ".join(f"stored.{key} <=> new.{key}" for key in map(quoted, source.keys))
+        delivered = batches.select(*map(quoted, source.keys)).distinct().alias("new")
+        current = current.join(delivered, F.expr(same_key), "left_semi")
+    table.swap(extend_history(current, batches, source.keys, tracked))
+    times = [{"batch_ts": time} for time in known + new]
+    loaded.replace(inline_frame(lake.spark, times, "batch_ts timestamp_ntz").coalesce(1))
+    return table
 
 
 def customer_history(

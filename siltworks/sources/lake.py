@@ -12,18 +12,18 @@
 
 from __future__ import annotations
 
-import re
-import zlib
 from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from siltworks.functions.sql import literal
+from siltworks.functions.text import plain_name
 from siltworks.model import Source, stamp_of
+from siltworks.retail import DATABASE_SCHEMA
 from siltworks.session import scratch_folder
 from siltworks.sources.storage import Storage
-from siltworks.sources.tables import BUCKET_BYTES, LogTable, StoredTable
+from siltworks.sources.tables import LogTable, StoredTable
 
 
 def dated(day: date) -> str:
@@ -31,22 +31,21 @@ def dated(day: date) -> str:
     return f"{day.year:04d}/{day.month:02d}/{day.day:02d}"
 
 
-def plain_name(name: str) -> str:
-    """A name that any catalog and file system accepts. Names that need mending stay distinct."""
-    mended = re.sub(r"[^0-9A-Za-z_]", "_", name)
-    return name if name and mended == name else f"{mended}_{zlib.crc32(name.encode()):08x}"
-
-
 class Lake:
-    """The zones under ``root``. ``namespace`` prefixes their schemas, as in ``dev_silver``."""
+    """The zones under ``root``. ``namespace`` prefixes their schemas, as in ``dev_silver``.
+
+    Sources of ``main_schema`` are named ``silver.{source}``, and those of any other schema
+    ``silver_{schema}.{source}``, which keeps like-named sources apart.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, namespace: str = "", bucket_bytes: int = BUCKET_BYTES
+        self, spark: SparkSession, root: str, namespace: str = "", main_schema: str = DATABASE_SCHEMA
     ):
-        self.spark, self.namespace, self.bucket_bytes = spark, namespace, bucket_bytes
+        self.spark, self.namespace, self.main_schema = spark, namespace, main_schema
         self.storage = Storage(spark, root)
         self.root = self.storage.root
         self._schemas: set[str] = set()
+        self._tables: dict[tuple, StoredTable] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -56,7 +55,7 @@ class Lake:
 
     def reopened(self) -> Lake:
         """The same lake as a later run finds it, knowing only what is stored."""
-        return Lake(self.spark, self.root, self.namespace, self.bucket_bytes)
+        return Lake(self.spark, self.root, self.namespace, self.main_schema)
 
     def relative(self, path: str) -> str:
         """A path inside the lake without the lake's root."""
@@ -83,7 +82,7 @@ class Lake:
         return f"{self._home('silver', source)}/{dated(day)}"
 
     def profile_folder(self, source: Source, time: datetime) -> str:
-        """The folder of the profile taken at ``time``."""
+        """The folder of the profile of the batch or run of ``time``."""
         home = f"{self.root}/silver/{plain_name(source.schema)}/ProfileStats"
         return f"{home}/{plain_name(source.name)}/{dated(time)}/{stamp_of(time)}"
 
@@ -101,15 +100,16 @@ class Lake:
 
     def silver(self, source: Source) -> StoredTable:
         """A source's silver table, keyed as the source is."""
-        name, path = self._table_name("silver", source.name), self._home("silver", source)
-        return StoredTable(self.storage, name, path, source.silver_keys, self.bucket_bytes)
+        return self.source_table("silver", source, source.silver_keys)
+
+    def source_table(self, zone: str, source: Source, keys: Sequence[str]) -> StoredTable:
+        """The table that a zone keeps for one source."""
+        schema = zone if source.schema == self.main_schema else f"{zone}/{plain_name(source.schema)}"
+        return self._table(self._table_name(schema, source.name), self._home(zone, source), keys)
 
     def table(self, zone: str, name: str, keys: Sequence[str] = ()) -> StoredTable:
         """Any other table that is replaced or merged into, such as those of ``gold``."""
-        path = f"{self.root}/{zone}/{name}"
-        return StoredTable(
-            self.storage, self._table_name(zone, name), path, keys, self.bucket_bytes
-        )
+        return self._table(self._table_name(zone, name), f"{self.root}/{zone}/{name}", keys)
 
     def log(self, name: str, ddl: str) -> LogTable:
         """An append-only control table."""
@@ -121,11 +121,14 @@ class Lake:
         folder = f"{self.bad_records_folder(kind, time)}/source={plain_name(source.name)}"
         rows.hint("rebalance").write.mode("overwrite").parquet(folder)
 
+    def _table(self, name: str, path: str, keys: Sequence[str]) -> StoredTable:
+        return self._tables.setdefault((path, *keys), StoredTable(self.storage, name, path, keys))
+
     def _home(self, zone: str, source: Source) -> str:
         return f"{self.root}/{zone}/{plain_name(source.schema)}/{plain_name(source.name)}"
 
     def _table_name(self, zone: str, name: str) -> str:
-        schema = plain_name(f"{self.namespace}_{zone}" if self.namespace else zone)
+        schema = plain_name("_".join(filter(None, [self.namespace, *zone.split("/")])))
         if schema not in self._schemas:
             location = literal(f"{self.root}/{zone}")
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")

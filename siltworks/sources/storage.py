@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable
 from datetime import datetime
 from typing import NamedTuple
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,18 +19,12 @@ _BATCH_SALTS = 8
 
 
 class Usage(NamedTuple):
-    """What a folder holds, at any depth."""
+    """What a folder holds."""
 
     size: int
     files: int
 
 
-def from_uri(uri: str) -> str:
-    """The plain path behind a percent-encoded URI, as Spark reports the files that it reads."""
-    parts = urlsplit(uri)
-    return f"{parts.scheme}:{'//' + parts.netloc if parts.netloc else ''}{unquote(parts.path)}"
-
-
 def overwrite_partitioned(rows: DataFrame, folder: str, column: str) -> None:
     """Replace all of ``folder`` by one subfolder per value, whatever the session's default."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -63,13 +57,18 @@ class Storage:
 
     def descendants(self, folder: str, depth: int) -> list[str]:
         """The paths that lie exactly ``depth`` levels below a folder."""
-        found = self._files.globStatus(self._path(folder + "/*" * depth))
+        return self.matching(folder + "/*" * depth)
+
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that a pattern with stars stands for."""
+        found = self._files.globStatus(self._path(pattern))
         return [entry.getPath().toString() for entry in found or []]
 
     def usage(self, folder: str) -> Usage:
-        """The bytes and the number of files under a folder."""
-        summary = self._files.getContentSummary(self._path(folder))
-        return Usage(summary.getLength(), summary.getFileCount())
+        """The bytes and the number of the data files in a folder; markers do not count."""
+        entries = self._files.listStatus(self._path(folder))
+        sizes = [e.getLen() for e in entries if not e.getPath().getName().startswith(("_", "."))]
+        return Usage(sum(sizes), len(sizes))
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents unless they exist."""
@@ -81,9 +80,23 @@ class Storage:
         self._own_folders.add(folder)
         return folder
 
+    def made(self, folder: str) -> bool:
+        """Whether this very object named the folder with ``new_folder``."""
+        return folder in self._own_folders
+
+    def tail(self, path: str, count: int) -> bytes:
+        """The last bytes of a file, without reading the rest."""
+        size = self._files.getFileStatus(self._path(path)).getLen()
+        file = self._files.open(self._path(path))
+        try:
+            file.seek(max(size - count, 0))
+            return bytes(file.readNBytes(count))
+        finally:
+            file.close()
+
     def discard(self, folder: str) -> None:
         """Remove a folder that this very object named with ``new_folder``, and no other."""
-        if folder not in self._own_folders:
+        if not self.made(folder):
             raise ValueError(f"{folder} was not created by this run")
         self._own_folders.remove(folder)
         self._files.delete(self._path(folder), True)
@@ -93,6 +106,14 @@ class Storage:
         if not self._files.rename(self._path(path), self._path(target)):
             raise OSError(f"could not move {path} to {target}")
 
+    def publish(self, written: str, folder: str) -> None:
+        """Make a written Parquet folder the content of ``folder``, by renaming if that is new."""
+        if self.exists(folder):
+            self.spark.read.parquet(written).write.mode("overwrite").parquet(folder)
+        else:
+            self.make_folder(folder.rpartition("/")[0])
+            self.move(written, folder)
+
     def read(self, folders: list[str], like: DataFrame) -> DataFrame:
         """The Parquet rows in any number of folders, with the schema of ``like``."""
         if not folders:

@@ -1,19 +1,17 @@
 """Named Parquet tables: one kind that is replaced or merged into, and one that only grows.
 
-Stock Spark can neither update Parquet in place nor overwrite a table that it is reading. A
-``StoredTable`` therefore writes each new state to a fresh folder under its path and then points
-its name at that folder. A failed write leaves the table as it was, and readers of the previous
-state are not disturbed. Each table has one writer at a time.
+Stock Spark cannot update Parquet in place. A ``StoredTable`` is therefore a folder of whole rows,
+its *base*, and one later folder per set of changes. Its name is a view that lays the changes over
+the base, so a merge writes only its changes and reads no stored row. ``compact`` folds them into a
+new base, and only ``expire`` ever removes anything. A failed write leaves the table as it was, and
+earlier readers are not disturbed. Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
 import math
 import re
-import zlib
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,185 +19,183 @@ from pyspark.sql.types import StructField, StructType
 
 from siltworks.functions.sql import literal, quoted
 from siltworks.model import Run
-from siltworks.operators.cleanse import audited
-from siltworks.operators.merge import merge_rows, require_keys, require_unique_keys
+from siltworks.operators import merge
+from siltworks.operators.cleanse import audited, require_same_columns
+from siltworks.session import for_each
 from siltworks.sources.storage import Storage
 
-BUCKET_BYTES = 256 * 1024 * 1024
-
-# A table too small for this many buckets is cheaper to shuffle than to keep bucketed.
-MIN_BUCKETS = 16
-
-# The largest power of two within Spark's limit. Beyond it the buckets grow instead.
-MAX_BUCKETS = 65_536
-
-# A long-lived writer, such as a stream, removes its own snapshots beyond this many.
-OWN_SNAPSHOTS_KEPT = 5
+ROWS_PER_FILE = 2_000_000
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-_SNAPSHOT_NAME = re.compile(r"v(?P<version>\d+)(-b(?P<buckets>\d+)_(?P<keys>\w+))?-[0-9a-f]+")
-
-
-class Snapshot(NamedTuple):
-    """One written state of a table; ``buckets`` is 0 if it is not bucketed."""
-
-    version: int
-    buckets: int
-    name: str
+_FOLDER_NAME = re.compile(r"v(?P<version>\d+)(?P<changes>-changes)?-[0-9a-f]+")
+_FOLDER_OF_ROW = "split_part(_metadata.file_path, '/', -2)"
 
 
 class StoredTable:
-    """A table with the catalog name ``name`` whose snapshots live under ``path``."""
-
-    def __init__(
-        self,
-        storage: Storage,
-        name: str,
-        path: str,
-        keys: Sequence[str] = (),
-        bucket_bytes: int = BUCKET_BYTES,
-    ):
+    """A table with the catalog name ``name`` whose folders lie under ``path``."""
+
+    def __init__(self, storage: Storage, name: str, path: str, keys: Sequence[str] = ()):
         self.name, self.path, self.keys = name, path, tuple(keys)
-        self._spark, self._storage, self._bucket_bytes = storage.spark, storage, bucket_bytes
-        self._key_tag = f"{zlib.crc32(repr(self.keys).encode()):08x}"
-        self._registered: Snapshot | None = None
-        self._written: list[str] = []
+        self._spark, self._storage = storage.spark, storage
+        self._registered: str | None = None
+        self._finished: set[str] = set()
+        self._schemas: dict[str, StructType] = {}
 
     def exists(self) -> bool:
         """Whether any write of this table has completed."""
-        return self._current() is not None
+        return bool(self.folders())
+
+    def folders(self) -> list[str]:
+        """The present base and the changes since, oldest first; none if the table is absent."""
+        return self._since_base(earlier_bases=0)
 
     def read(self) -> DataFrame:
         """The table, read by name. A catalog that has lost the name gets it back from storage."""
-        snapshot = self._required()
-        if snapshot != self._registered:
-            self._register(snapshot)
+        folders = self.folders()
+        if not folders:
+            raise FileNotFoundError(f"{self.name} has not been written yet")
+        if folders[-1] != self._registered and folders[-1] != self.require_name():
+            self._register(folders)
+        self._registered = folders[-1]
         return self._spark.table(self.name)
 
-    def folder(self) -> str:
-        """The folder that holds the table's present files."""
-        return f"{self.path}/{self._required().name}"
-
     def row_count(self) -> int:
-        """The number of stored rows; 0 for a table that does not exist."""
-        return self.read().count() if self.exists() else 0
+        """The number of rows; 0 for a table that does not exist."""
+        folders = self.folders()
+        if len(folders) == 1:
+            return self._spark.read.schema(StructType()).parquet(*folders).count()
+        return self.read().count() if folders else 0
+
+    def require_name(self) -> str | None:
+        """Raise if the name is another table's; else return the last folder that it shows."""
+        if not self._spark.catalog.tableExists(self.name):
+            return None
+        shown = dict(self._spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get("folder", "")
+        if shown.rpartition("/")[0] != self.path:
+            raise ValueError(f"the name {self.name} belongs to a table outside {self.path}")
+        return shown
 
     def replace(self, rows: DataFrame) -> StoredTable:
         """Make ``rows``, which may be derived from the table itself, its whole content."""
-        return self._write(rows, buckets=0)
+        return self._write(rows)
 
     def merge(self, changes: DataFrame, newest_wins: bool = False) -> StoredTable:
         """Merge audited changes that hold each key once, creating the table if it is absent.
 
-        A large table is kept bucketed by key. Only the changes are then shuffled, and each task
-        rewrites one bucket of the stored rows where it reads them.
+        See ``merge.as_upserts`` for which values a known key ends up with.
         """
-        require_keys(self.keys, self.name)
-        snapshot = self._current()
-        if snapshot is None:
+        merge.require_keys(self.keys, self.name)
+        if not (folders := self.folders()):
             return self.replace(changes)
-        target = self.read()
-        buckets = self._buckets_after(snapshot, target, changes)
-        if buckets:
-            # Spark skips the target's shuffle when it is already stored in these buckets.
-            target = target.repartition(buckets, *map(quoted, self.keys))
-            changes = changes.repartition(buckets, *map(quoted, self.keys))
-        return self._write(merge_rows(target, changes, self.keys, newest_wins), buckets)
+        stored = self._spark.read.schema(self._schema(folders[-1])).parquet(folders[-1])
+        stored = stored.drop(merge.CHANGE_KIND)
+        require_same_columns(stored, changes, "merging")
+        in_order = changes.select(*map(quoted, stored.columns))
+        return self._write(merge.as_upserts(in_order, self.keys, newest_wins))
 
     def upsert(self, changes: DataFrame, run: Run) -> StoredTable:
         """Merge unchecked changes on behalf of ``run``, refusing them if a key is repeated."""
-        require_keys(self.keys, self.name)
-        require_unique_keys(changes, self.keys)
+        merge.require_keys(self.keys, self.name)
+        merge.require_unique_keys(changes, self.keys)
         return self.merge(audited(changes, run))
 
-    def superseded_folders(self) -> list[str]:
-        """Folders of earlier and failed writes, which a retention job may remove."""
-        current = self._current()
+    def swap(self, rows: DataFrame, touched: DataFrame | None = None) -> StoredTable:
+        """Give each key in ``rows`` exactly those rows, and each other ``touched`` key none.
+
+        ``rows`` may bring new columns, which are null for all other keys.
+        """
+        merge.require_keys(self.keys, self.name)
+        return self._write(merge.as_swaps(rows, self.keys, touched) if self.exists() else rows)
+
+    def adopt(self, written: str, schema: StructType) -> StoredTable:
+        """Move in a finished folder of whole rows or of changes, from a job over many tables."""
+        folder = self._next_folder(schema)
+        self._storage.make_folder(self.path)
+        self._storage.move(written, folder)
+        self._storage.make_folder(f"{folder}/_SUCCESS")
+        self._register(self.folders())
+        return self
+
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> StoredTable:
+        """Fold all changes into a new base of evenly filled files, so that reads need no join."""
+        rows = self.read()
+        return self.replace(rows.repartition(max(1, math.ceil(rows.count() / rows_per_file))))
+
+    def superseded_folders(self, keep_bases: int = 0) -> list[str]:
+        """The folders, failed writes included, from before the last ``keep_bases`` earlier bases."""
+        kept = self._since_base(keep_bases)
         return [
-            f"{self.path}/{snapshot.name}"
-            for snapshot in self._snapshots()
-            if current and snapshot != current and snapshot.version <= current.version
+            folder
+            for folder in self._all_folders()
+            if kept and folder not in kept and _version(folder) <= _version(kept[-1])
         ]
 
-    def _snapshots(self) -> list[Snapshot]:
-        found = []
-        for match in filter(None, map(_SNAPSHOT_NAME.fullmatch, self._storage.names(self.path))):
-            # Trusting buckets that were made for other keys would lose matches.
-            buckets = int(match["buckets"]) if match["keys"] == self._key_tag else 0
-            found.append(Snapshot(int(match["version"]), buckets, match[0]))
-        return sorted(found, reverse=True)
-
-    def _current(self) -> Snapshot | None:
-        for snapshot in self._snapshots():
-            if self._storage.exists(f"{self.path}/{snapshot.name}/_SUCCESS"):
-                return snapshot
-        return None
-
-    def _required(self) -> Snapshot:
-        snapshot = self._current()
-        if snapshot is None:
-            raise FileNotFoundError(f"{self.name} has not been written yet")
-        return snapshot
-
-    def _buckets_after(self, snapshot: Snapshot, target: DataFrame, changes: DataFrame) -> int:
-        """Bucket counts are powers of two, so a table is reshuffled only when it doubles."""
-        needed = self._storage.usage(f"{self.path}/{snapshot.name}").size / self._bucket_bytes
-        if needed < MIN_BUCKETS and not snapshot.buckets:
-            return 0
-        needed *= 1 + changes.count() / max(target.count(), 1)
-        return min(2 ** math.ceil(math.log2(max(needed, snapshot.buckets))), MAX_BUCKETS)
-
-    def _write(self, rows: DataFrame, buckets: int) -> StoredTable:
-        current = self._current()
-        version = current.version + 1 if current else 1
-        layout = f"-b{buckets}_{self._key_tag}" if buckets else ""
-        folder = self._storage.new_folder(f"{self.path}/v{version:06d}{layout}")
-        writer = rows.write.format("parquet").option("path", folder).option(_MARK_SUCCESS, "true")
-        if buckets:
-            # Spark writes buckets only through a table; dropping an external one keeps its files.
-            interim = f"{self.name}_{folder.rpartition('-')[2]}"
-            writer.bucketBy(buckets, *self.keys).saveAsTable(interim)
-            self._spark.sql(f"DROP TABLE {interim}")
-        else:
-            writer.save()
-        self._register(Snapshot(version, buckets, folder.rpartition("/")[2]), rows.schema)
-
-        self._written.append(folder)
-        if len(self._written) > OWN_SNAPSHOTS_KEPT:
-            self._storage.discard(self._written.pop(0))
+    def expire(self, keep_bases: int) -> list[str]:
+        """Remove the ``superseded_folders`` that this run wrote, and return those of other runs.
+
+        The library never deletes another run's files; hand those to the storage's own clean-up.
+        """
+        for folder in filter(self._storage.made, self.superseded_folders(keep_bases)):
+            self._storage.discard(folder)
+        return self.superseded_folders(keep_bases)
+
+    def stored(self) -> tuple[int, int]:
+        """The number of data files kept for the table, superseded ones too, and of their rows."""
+        files = self._spark.read.schema(StructType()).parquet(*self._all_folders())
+        return len(files.inputFiles()), files.count()
+
+    def _all_folders(self) -> list[str]:
+        names = filter(_FOLDER_NAME.fullmatch, self._storage.names(self.path))
+        return sorted((f"{self.path}/{name}" for name in sorted(names)), key=_version)
+
+    def _since_base(self, earlier_bases: int) -> list[str]:
+        folders = []
+        for folder in reversed(self._all_folders()):
+            if folder in self._finished or self._storage.exists(f"{folder}/_SUCCESS"):
+                self._finished.add(folder)
+                folders.append(folder)
+                earlier_bases -= not _parts(folder)["changes"]
+                if earlier_bases < 0:
+                    break
+        return folders[::-1]
+
+    def _schema(self, folder: str) -> StructType:
+        if folder not in self._schemas:
+            self._schemas[folder] = self._spark.read.parquet(folder).schema
+        return self._schemas[folder]
+
+    def _next_folder(self, schema: StructType) -> str:
+        """All changes over one base share their columns and keys, so others need a new base."""
+        if not self._registered:
+            self.require_name()
+        is_change, folders = merge.CHANGE_KIND in schema.names, self.folders()
+        if is_change and folders[1:] and _shape(self._schema(folders[-1])) != _shape(schema):
+            folders = self.compact().folders()
+        version = _version(folders[-1]) + 1 if folders else 1
+        folder = self._storage.new_folder(f"{self.path}/v{version:06d}{'-changes' * is_change}")
+        self._schemas[folder] = schema
+        return folder
+
+    def _write(self, rows: DataFrame) -> StoredTable:
+        rows.write.option(_MARK_SUCCESS, "true").parquet(self._next_folder(rows.schema))
+        self._register(self.folders())
         return self
 
-    def _register(self, snapshot: Snapshot, schema: StructType | None = None) -> None:
-        """Point the catalog name at a snapshot, in one step unless the table's shape changes."""
-        spark, folder = self._spark, f"{self.path}/{snapshot.name}"
-        entry = self._catalog_entry()
-        if not entry or not entry["location"].endswith(snapshot.name):
-            columns = _columns_ddl(schema or spark.read.parquet(folder).schema)
-            if (
-                entry
-                and entry.get("num_buckets", 0) == snapshot.buckets
-                and _columns_ddl(spark.table(self.name).schema) == columns
-            ):
-                spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(folder)}")
-            else:
-                if entry:
-                    spark.sql(f"DROP TABLE {self.name}")
-                self._create(columns, snapshot.buckets, folder)
-        self._registered = snapshot
-
-    def _create(self, columns: str, buckets: int, folder: str) -> None:
-        keys = ", ".join(map(quoted, self.keys))
-        layout = f"CLUSTERED BY ({keys}) INTO {buckets} BUCKETS" if buckets else ""
-        storage = f"USING parquet {layout} LOCATION {literal(folder)}"
-        self._spark.sql(f"CREATE TABLE {self.name} ({columns}) {storage}")
-
-    def _catalog_entry(self) -> dict | None:
-        if not self._spark.catalog.tableExists(self.name):
-            return None
-        entry = json.loads(self._spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
-        if entry["type"] != "EXTERNAL" or entry["location"].rpartition("/")[0] != self.path:
-            raise ValueError(f"the name {self.name} belongs to a table outside {self.path}")
-        return entry
+    def _register(self, folders: list[str]) -> None:
+        """Point the name at these folders in one step."""
+        (base, *changes), schema = folders, self._schema(folders[-1])
+        query = f"SELECT * FROM parquet.{quoted(base)}"
+        if changes:
+            names = ",".join(folder.rpartition("/")[2] for folder in changes)
+            version = f"int(substr(substring_index({_FOLDER_OF_ROW}, '-', 1), 2))"
+            numbered = f"SELECT *, {version} AS _turn FROM parquet.{quoted(f'{self.path}/{{{names}}}')}"
+            query = merge.overlay_sql(query, self._schema(base), numbered, schema)
+        columns = ", ".join(_declared(field) for field in schema if field.name != merge.CHANGE_KIND)
+        self._spark.sql(
+            f"CREATE OR REPLACE VIEW {self.name} ({columns}) "
+            f"TBLPROPERTIES (folder = {literal(folders[-1])}) AS {query}"
+        )
+        self._registered = folders[-1]
 
 
 class LogTable:
@@ -226,18 +222,32 @@ class LogTable:
 
 
 def row_counts(spark: SparkSession, tables: Sequence[StoredTable]) -> list[int]:
-    """The sizes of many tables, from their files' footers, in one job."""
-    folders = [table.folder() for table in tables]
-    rows = spark.read.schema(StructType()).parquet(*folders)
-    snapshot_name = F.expr("split_part(_metadata.file_path, '/', -2)")
-    counts = dict(rows.groupBy(snapshot_name).count().collect()) if folders else {}
-    return [counts.get(folder.rpartition("/")[2], 0) for folder in folders]
+    """The sizes of many tables. All without changes are counted from footers in one job."""
+    folders = [table.folders() for table in tables]
+    bases = [own[0] for own in folders if len(own) == 1]
+    rows = spark.read.schema(StructType()).parquet(*bases)
+    counts = dict(rows.groupBy(F.expr(_FOLDER_OF_ROW)).count().collect()) if bases else {}
+
+    def size(number: int) -> int:
+        if len(folders[number]) == 1:
+            return counts.get(folders[number][0].rpartition("/")[2], 0)
+        return tables[number].row_count()
+
+    return for_each(spark, size, range(len(tables)))
+
+
+def _parts(folder: str) -> re.Match:
+    return _FOLDER_NAME.fullmatch(folder.rpartition("/")[2])
+
+
+def _version(folder: str) -> int:
+    return int(_parts(folder)["version"])
+
 
+def _shape(changes: StructType) -> tuple:
+    return merge.keys_of(changes), {(field.name, field.dataType.simpleString()) for field in changes}
 
-def _columns_ddl(schema: StructType) -> str:
-    def column(field: StructField) -> str:
-        comment = field.metadata.get("comment")
-        note = "" if comment is None else f" COMMENT {literal(comment)}"
-        return f"{quoted(field.name)} {field.dataType.simpleString()}{note}"
 
-    return ", ".join(map(column, schema))
+def _declared(field: StructField) -> str:
+    comment = field.metadata.get("comment")
+    return quoted(field.name) + ("" if comment is None else f" COMMENT {literal(comment)}")

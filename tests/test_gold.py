@@ -23,6 +23,8 @@ def test_gold_is_stored_by_name_and_the_audit_predicts_its_size(spark, lake, sam
 def test_a_repeated_refresh_changes_nothing(spark, lake, odd_dir):
     first = gold_incremental_refresh(spark, odd_dir, lake=lake)
     assert_same_rows(gold_incremental_refresh(spark, odd_dir, lake=lake), first)
+    base, *changes = lake.table("gold", "order_lines").folders()
+    assert "/v000001-" in base and spark.read.parquet(*changes).where("NOT refreshed").isEmpty()
 
 
 def test_every_key_of_the_star_has_exactly_one_dimension_row(spark, lake, odd_dir):

@@ -1,14 +1,17 @@
-"""Stored tables: merging, failing safely, being found again, and staying bucketed."""
+"""Stored tables: merging, failing safely, being found again, compacting and expiring."""
+
+import random
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from siltworks import Lake, Run
+from siltworks.expected import with_views
 from siltworks.operators.cleanse import SchemaMismatchError, audited
-from siltworks.operators.merge import DuplicateKeyError, MissingKeyError, merge_rows
-from siltworks.sources import tables
-from tests.compare import assert_same_rows
+from siltworks.operators.merge import DuplicateKeyError, MissingKeyError
+from siltworks.plans.silver.upkeep import silver_table_upkeep
+from tests.compare import assert_same_rows, run_sql
 from tests.helpers import june, on_disk, plan_of
 
 ROWS = "a int, b int, note string"
@@ -62,18 +65,20 @@ def test_an_earlier_reader_is_not_disturbed(table, frame):
     assert [on_disk(folder).is_dir() for folder in table.superseded_folders()] == [True]
 
 
-def test_a_writer_removes_only_its_own_old_snapshots(spark, lake, table):
+def test_only_expiry_removes_files_and_only_those_of_its_own_run(spark, lake, table):
     writer = lake.reopened().table("silver", "notes")
-    for size in range(tables.OWN_SNAPSHOTS_KEPT + 2):
-        writer.replace(spark.range(size))
-    versions = sorted(int(name[1:7]) for name in lake.storage.names(table.path))
-    assert versions == [1, *range(4, 4 + tables.OWN_SNAPSHOTS_KEPT)]
+    readers = [writer.replace(spark.range(size)).read() for size in range(7)]
+    assert [reader.count() for reader in readers] == list(range(7))
+
+    (left_to_others,) = writer.expire(keep_bases=2)
+    assert sorted(int(name[1:7]) for name in lake.storage.names(table.path)) == [1, 6, 7, 8]
+    assert "/v000001-" in left_to_others
     with pytest.raises(ValueError, match="not created by this run"):
-        lake.storage.discard(writer.folder())
+        lake.storage.discard(*writer.folders())
 
 
 def test_a_new_catalog_finds_the_table_on_storage(spark, lake, table):
-    spark.sql(f"DROP TABLE {table.name}")
+    spark.sql(f"DROP VIEW {table.name}")
     assert lake.reopened().table("silver", "notes").row_count() == 2
 
 
@@ -81,7 +86,7 @@ def test_a_name_that_belongs_to_another_lake_is_not_taken_over(spark, lake, tabl
     intruder = Lake(spark, str(tmp_path), lake.namespace).table("silver", "notes")
     with pytest.raises(ValueError, match="belongs to a table outside"):
         intruder.replace(spark.range(1))
-    assert table.row_count() == 2
+    assert not intruder.exists() and table.row_count() == 2
 
 
 def test_a_lake_may_lie_in_a_folder_with_an_unusual_name(spark, lake, tmp_path):
@@ -89,40 +94,70 @@ def test_a_lake_may_lie_in_a_folder_with_an_unusual_name(spark, lake, tmp_path):
     assert table.replace(spark.range(3)).replace(table.read().limit(2)).row_count() == 2
 
 
-def test_newest_wins_gives_the_same_table_in_either_order(frame):
+def test_newest_wins_gives_the_same_table_in_either_order(lake, frame):
     early = audited(frame(ROWS, (1, 1, "early")), FIRST)
     late = audited(frame(ROWS, (1, 1, "late")), SECOND)
     for stored, arriving in ((early, late), (late, early)):
-        merged = merge_rows(stored, arriving, ["a", "b"], newest_wins=True)
+        table = lake.table("silver", "notes", ["a", "b"]).replace(stored)
+        merged = table.merge(arriving, newest_wins=True).read()
         assert_same_rows(merged, [(1, 1, "late", "loader", june(1), "merger", june(2))])
 
 
-def test_a_large_table_is_merged_without_being_shuffled(spark, lake, monkeypatch):
+def test_a_merge_writes_only_its_changes_and_compaction_changes_no_row(spark, lake):
     def numbers(start: int, end: int):
         return spark.range(start, end).selectExpr("id", f"md5(string(id + {start})) AS note")
 
-    def large_table(key: str = "id"):
-        reopened = Lake(spark, lake.root, lake.namespace, bucket_bytes=40_000)
-        return reopened.table("silver", "big", [key])
-
-    large_table().upsert(numbers(0, 20_000), FIRST).upsert(numbers(19_990, 20_010), SECOND)
-    spark.sql(f"DROP TABLE {large_table().name}")
-
-    plans = []
-
-    def watched(*arguments):
-        merged = merge_rows(*arguments)
-        plans.append(plan_of(merged))
-        return merged
-
-    monkeypatch.setattr(tables, "merge_rows", watched)
-    stored = large_table().upsert(numbers(20_000, 20_020), SECOND).read()
-
-    assert "Bucketed: true" in plans[0] and plans[0].count("Exchange") == 1
-    assert len(stored.inputFiles()) == 32
-    expected = numbers(0, 19_990).union(numbers(19_990, 20_000)).union(numbers(20_000, 20_020))
-    assert_same_rows(stored.select("id", "note"), expected)
-
-    spark.sql(f"DROP TABLE {large_table().name}")
-    rekeyed = large_table("note").upsert(numbers(0, 50), SECOND)
-    assert rekeyed.row_count() == 20_020
+    def files(folder: str) -> dict:
+        return {file: file.stat().st_mtime_ns for file in on_disk(folder).iterdir()}
+
+    table = lake.table("silver", "big", ["id"]).upsert(numbers(0, 20_000), FIRST)
+    before = files(*table.folders())
+    base, *changes = table.upsert(numbers(7, 8), SECOND).upsert(numbers(-1, 0), SECOND).folders()
+    assert files(base) == before and spark.read.parquet(*changes).count() == 2
+
+    spark.sql(f"DROP VIEW {table.name}")
+    overlaid = lake.reopened().table("silver", "big").read()
+    assert "SortMergeJoin" not in plan_of(overlaid)
+    expected = numbers(0, 20_000).where("id != 7").union(numbers(7, 8)).union(numbers(-1, 0))
+    assert_same_rows(overlaid.select("id", "note"), expected)
+
+    table.compact(rows_per_file=6_000)
+    assert len(spark.table(table.name).inputFiles()) == 4
+    assert_same_rows(spark.table(table.name), overlaid)
+
+    table.upsert(numbers(-2, -1), SECOND)
+    rekeyed = lake.reopened().table("silver", "big", ["note"]).upsert(numbers(0, 5), SECOND)
+    assert rekeyed.row_count() == 20_002
+
+
+def test_any_mix_of_changes_equals_applying_them_in_turn(lake, frame):
+    dice, table, expected = random.Random(4), lake.table("silver", "mixed", ["a"]), {}
+    for turn, kind in enumerate("swap newest upsert remove newest newest swap upsert".split()):
+        run, keys = Run(june(dice.randint(1, 4)), f"user {turn}"), dice.sample([None, *range(40)], 22)
+        rows = audited(frame("a int, note int", *((key, turn) for key in keys)), run)
+        if kind == "remove":
+            table.swap(rows.limit(0), rows.select("a"))
+        elif kind == "swap":
+            table.swap(rows)
+        else:
+            table.merge(rows, newest_wins=kind == "newest")
+
+        for key in keys:
+            note, created, updated = turn, (run.user, run.time), (run.user, run.time)
+            if (old := expected.pop(key, None)) and kind != "swap":
+                created = created if kind == "newest" and run.time < old[1][1] else old[1]
+                if kind == "newest" and run.time < old[2][1]:
+                    note, _, updated = old
+            if kind != "remove":
+                expected[key] = note, created, updated
+    assert_same_rows(table.read(), [(key, n, *c, *u) for key, (n, c, u) in expected.items()])
+
+
+def test_upkeep_frees_storage_without_changing_what_is_read(spark, odd_dir):
+    stages = silver_table_upkeep(spark, odd_dir).collect()
+    measures = "count(*), count(*) FILTER (last_updated_date > created_date), sum(sod_line_total)"
+    _, (content,) = run_sql(with_views(f"SELECT {measures} FROM silver_lines"), odd_dir)
+    assert [row[:4] for row in stages] == [(s, *content) for s in ("loaded", "compacted", "expired")]
+    loaded, compacted, expired = stages
+    assert compacted.stored_rows == loaded.stored_rows + loaded.row_count
+    assert (expired.stored_files, expired.stored_rows) == (1, expired.row_count)
