@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Protocol
 
@@ -29,7 +29,8 @@ class Source:
 
     ``keys`` name the columns that identify a row at the source. Set ``nullable_keys`` if they
     can be null, so that a null stays a different key from the default that replaces it. A source
-    that ``is_file`` delivers only text, whose types have to be inferred.
+    that ``is_file`` delivers only text, whose types have to be inferred. ``database`` is the
+    name under which the source is added to a registry that lacks it.
     """
 
     schema: str
@@ -38,12 +39,14 @@ class Source:
     watermark_column: str = "modified_date"
     nullable_keys: bool = False
     is_file: bool = False
+    database: str | None = field(default=None, compare=False)
 
     @property
     def control_names(self) -> dict[str, str | None]:
         """How the registry and the run log identify the source."""
         return {
             "source_type": "File" if self.is_file else "SQL",
+            "db_name": self.database,
             "schema_name": self.schema,
             "table_name": None if self.is_file else self.name,
             "file_name": f"{self.name}.csv" if self.is_file else None,

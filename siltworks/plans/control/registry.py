@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,13 +54,17 @@ def registry_rows(spark: SparkSession, sources: Sequence[Source]) -> DataFrame:
     return inline_frame(spark, rows, INPUT_SCHEMAS["source_registry"])
 
 
+def of_type(registry: DataFrame, source_type: str) -> DataFrame:
+    """The registry's rows of one source type."""
+    return registry.where(f"{folded('source_type')} = {folded(literal(source_type))}")
+
+
 def registered_sources(registry: DataFrame, source_type: str) -> list[Source]:
     """The registry's sources of one type, ready to be handed to a multi-table load.
 
     A source that is registered several times is listed once, with its longest key.
     """
-    of_type = f"{folded('source_type')} = {folded(literal(source_type))}"
-    entries = registry.where(of_type).selectExpr(
+    entries = of_type(registry, source_type).selectExpr(
         "schema_name",
         f"{LAKE_NAME} AS name",
         f"coalesce({KEY_LIST}, array()) AS keys",
@@ -89,13 +94,23 @@ def stored_watermarks(
     registry: DataFrame, sources: Sequence[Source]
 ) -> dict[Source, datetime | None]:
     """Each source's latest valid watermark among the registry rows with exactly its names."""
-    latest = (
+    found = _greatest(registry, sources, watermark_time("watermark_value"))
+    return {source: found.get(source) for source in sources}
+
+
+def registered_databases(registry: DataFrame, sources: Sequence[Source]) -> dict[Source, str | None]:
+    """For those of ``sources`` that are registered, the database that they are registered in."""
+    return _greatest(registry, sources, "db_name")
+
+
+def _greatest(registry: DataFrame, sources: Sequence[Source], value: str) -> dict[Source, Any]:
+    greatest = (
         registry.where(_names_any(sources))
         .groupBy(*exprs("schema_name", f"{LAKE_NAME} AS name", _IS_FILE))
-        .agg(*exprs(f"max({watermark_time('watermark_value')})"))
+        .agg(*exprs(f"max({value})"))
     )
-    found = {tuple(identity): watermark for *identity, watermark in latest.collect()}
-    return {source: found.get((source.schema, source.name, source.is_file)) for source in sources}
+    named = {(source.schema, source.name, source.is_file): source for source in sources}
+    return {named[row[:3]]: row[3] for row in greatest.collect() if row[:3] in named}
 
 
 def due_sources(

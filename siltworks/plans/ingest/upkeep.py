@@ -8,12 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from siltworks.functions.sql import exprs, fingerprint, quoted, struct_of
+from siltworks.functions.sql import exprs, fingerprint, struct_of
 from siltworks.model import Run, Source
 from siltworks.operators.versions import over_versions, versions
 from siltworks.retail import LINE
 from siltworks.session import side_by_side
-from siltworks.sources.bronze import scan_batches
+from siltworks.sources.bronze import batch_manifest, set_aside_damage
 from siltworks.sources.extracts import Extracts
 from siltworks.sources.inline import inline_frame
 from siltworks.sources.lake import Lake
@@ -26,17 +26,20 @@ def check_batches(lake: Lake, source: Source, schema: StructType, run: Run) -> D
 
     ``row_count`` and ``key_count`` are 0 unless the batch was read.
     """
-    scan = scan_batches(lake, source, schema, run.time)
-    keys = ", ".join(map(quoted, source.keys))
-    counts = scan.rows.groupBy("batch_ts").agg(
-        *exprs("count(*) AS row_count", f"count(DISTINCT {keys}) AS key_count")
+    batches = f"{lake.bronze_folder(source)}/*/*/*/*.parquet"
+    folders = [batches] if lake.storage.matching(batches) else []
+    check = set_aside_damage(lake, source, folders, run.time, schema)
+    counts = check.keys.groupBy("batch").agg(
+        *exprs("sum(decoded) AS row_count", "count(DISTINCT key) AS key_count")
     )
-    return scan.batches.join(counts, "batch_ts", "left").selectExpr(
+    damaged = check.damage.selectExpr("batch", "true AS damaged").distinct()
+    report = batch_manifest(lake, source).join(counts, "batch", "left").join(damaged, "batch", "left")
+    return report.selectExpr(
         "batch_ts",
-        """CASE WHEN NOT readable THEN 'quarantined' WHEN row_count IS NULL THEN 'empty'
+        """CASE WHEN damaged THEN 'quarantined' WHEN row_count IS NULL THEN 'empty'
                 ELSE 'read' END AS read_status""",
-        "coalesce(row_count, 0) AS row_count",
-        "coalesce(key_count, 0) AS key_count",
+        "IF(damaged, 0, coalesce(row_count, 0)) AS row_count",
+        "IF(damaged, 0, coalesce(key_count, 0)) AS key_count",
     )
 
 

@@ -69,6 +69,12 @@ def backfill(lake: Lake, extracts: Extracts, run: Run) -> DataFrame:
 def lakehouse_full_run(
     spark: SparkSession, data_dir: str, *, lake: Lake | None = None, run: Run = NIGHTLY_RUN
 ) -> DataFrame:
-    """Backfill the ten silver and four gold tables and count their rows; null marks a failure."""
+    """Backfill the ten silver and four gold tables and count their rows.
+
+    If a source fails, this raises once the others are loaded and all outcomes are stored.
+    """
     outcomes = backfill(lake or Lake.scratch(spark), Extracts(spark, data_dir), run)
+    failures = outcomes.where("error_message IS NOT NULL").select("table_name", "error_message")
+    if failed := dict(failures.collect()):
+        raise RuntimeError(f"the backfill is incomplete: {failed}")
     return outcomes.select("lake_zone", "table_name", "row_count")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import starmap
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.functions.csv_lines import field_at, line_fields
@@ -37,41 +39,35 @@ def merge_files(table: StoredTable, files: DataFrame) -> None:
     its file lacks keep their values.
     """
     (key,) = table.keys
-    known = stored_headers(table.read()) if table.exists() else {}
-    names = [name for name in landing.header_names(files, [key]) if name != key]
-    new = landing.stored_names((n for n in names if n not in known.values()), taken=[key, *known])
-    headers = known | {column: name for name, column in new.items()}
-    delivered = {column: name for column, name in headers.items() if name in names}
+    lines = landing.good_lines(keyed_lines(files, key))
+    changes = _last_written(lines, key)
+    known = stored_headers(stored := table.read()) if table.exists() else {}
+    if known:
+        changes = changes.join(stored, key, "left")
+    names = set(landing.header_names(lines)) - {key, *known.values()}
+    new = landing.stored_names(sorted(names), taken=[key, *known])
+
+    def outcome(column: str, name: str) -> Column:
+        value = f"try_element_at(_written, {literal(name)})"
+        if column in known:
+            value = f"IF(map_contains_key(_written, {literal(name)}), {value}, {quoted(column)})"
+        return F.expr(value).alias(column, metadata={"comment": name})
 
-    changes = _last_written(files, key, delivered)
-    stored = table.read() if table.exists() else changes.select(quoted(key)).limit(0)
+    headers = known | {column: name for name, column in new.items()}
+    table.swap(changes.select(quoted(key), *starmap(outcome, headers.items())))
 
-    def outcome(column: str) -> str:
-        before = f"stored.{quoted(column)}" if column in known else "NULL"
-        if column not in delivered:
-            return before
-        return f"IF(change.{quoted(column)} IS NULL, {before}, change.{quoted(column)}.value)"
 
-    columns = [
-        F.expr(outcome(column)).alias(column, metadata={"comment": name})
-        for column, name in headers.items()
-    ]
-    joined = stored.alias("stored").join(changes.alias("change"), key, "full")
-    table.replace(joined.select(quoted(key), *columns))
-
-
-def _last_written(files: DataFrame, key: str, names: dict[str, str]) -> DataFrame:
-    """Per key and column, the last value written as ``struct(value)``; null if none was."""
-    place = {column: f"_at_{i}" for i, column in enumerate(names)}
-    positions = [f"array_position(header, {literal(names[c])}) AS {at}" for c, at in place.items()]
-    lines = landing.good_lines(keyed_lines(files.selectExpr("*", *positions), key))
-    number = f"CAST(trim({field_at('fields', 'key_at')}) AS bigint) AS {quoted(key)}"
-    last = [
-        f"""max_by(struct({field_at("fields", at)} AS value),
-                   IF({at} > 0, struct(modified_at, file_path, line_no), NULL)) AS {quoted(c)}"""
-        for c, at in place.items()
-    ]
-    return lines.groupBy(F.expr(number)).agg(*exprs("count(*) AS _lines", *last)).drop("_lines")
+def _last_written(lines: DataFrame, key: str) -> DataFrame:
+    """Per key, the map ``_written`` from each header name to the last value written under it."""
+    cells = lines.selectExpr(
+        f"CAST(trim({field_at('fields', 'key_at')}) AS bigint) AS _key",
+        "struct(modified_at, file_path, line_no) AS arrival",
+        "posexplode(arrays_zip(header, fields)) AS (place, cell)",
+    )
+    last = "max_by(nullif(cell.fields, ''), struct(arrival, -place)) AS value"
+    written = cells.groupBy("_key", "cell.header").agg(*exprs(last))
+    by_name = "map_from_entries(collect_list(struct(header, value))) AS _written"
+    return written.groupBy("_key").agg(*exprs(by_name)).withColumnRenamed("_key", key)
 
 
 def schema_evolution_merge(

@@ -30,8 +30,11 @@ WITH newest AS (
     GROUP BY row_key
 )
 SELECT 'CustomerSourceDrop' AS table_name,
-       (SELECT if(ts IS NULL, 'skipped', 'loaded') FROM newest) AS load_status,
-       (SELECT ts FROM newest) AS batch_ts,
+       CASE WHEN (SELECT ts FROM newest) IS NULL THEN 'skipped'
+            WHEN bool_or(delivered) THEN 'loaded' ELSE 'failed' END AS load_status,
+       if(bool_or(delivered), (SELECT ts FROM newest), NULL) AS batch_ts,
        count(*) FILTER (NOT known) AS inserted, count(*) FILTER (known AND delivered) AS updated,
-       count(*) AS silver_rows
+       count(*) AS silver_rows,
+       (SELECT count(*) FROM bronze_customer_feed JOIN newest ON batch_ts = ts)
+           - (SELECT count(*) FROM accepted JOIN newest ON batch_ts = ts) AS quarantined
 FROM per_key

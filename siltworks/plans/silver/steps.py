@@ -55,7 +55,7 @@ def silver_rows(
 def upsert_batches(
     lake: Lake, source: Source, batches: DataFrame, user: str = DEFAULT_USER
 ) -> StoredTable:
-    """Upsert any number of batches into a source's silver table, with a single rewrite.
+    """Upsert any number of batches into a source's silver table, with a single write.
 
     The table is created if it is absent. A stored row is as new as its ``last_updated_date``, so
     a batch that is repeated or late does no harm.
@@ -63,8 +63,10 @@ def upsert_batches(
     return lake.silver(source).merge(silver_rows(batches, source, user), newest_wins=True)
 
 
-def load_extract(lake: Lake, source: Source, rows: DataFrame, run: Run, full: bool) -> StoredTable:
-    """Load an extract that holds each key once, and profile it.
+def load_extract(
+    lake: Lake, source: Source, rows: DataFrame, run: Run, batch_ts: datetime, full: bool
+) -> StoredTable:
+    """Load an extract that holds each key once, and store its profile under ``batch_ts``.
 
     A ``full`` extract replaces the silver table, audit columns and all; any other is upserted.
     """
@@ -74,7 +76,7 @@ def load_extract(lake: Lake, source: Source, rows: DataFrame, run: Run, full: bo
     side_by_side(
         lake.spark,
         lambda: write(audited(batch, run)),
-        lambda: store_profile(lake, source, batch, run.time),
+        lambda: store_profile(lake, source, batch, batch_ts),
     )
     return table
 

@@ -1,9 +1,11 @@
 """The retail deployment: its sources, the layout of its input tables and its calendar."""
 
 from datetime import date, datetime
+from functools import partial
 
 from siltworks.model import Run, Source
 
+DATABASE_NAME = "db-retail"
 DATABASE_SCHEMA = "Retail"
 FILE_SCHEMA = "FileIngest"
 
@@ -16,16 +18,18 @@ NIGHTLY_RUN = Run.from_stamp("2024-07-01_02-00-00")
 # Models, descriptions and their bridge are delivered side by side and share one sparse key.
 _TEXT_KEY = ("product_model_id", "product_description_id", "culture")
 
-CUSTOMER = Source(DATABASE_SCHEMA, "Customer", ("customer_id",))
-ADDRESS = Source(DATABASE_SCHEMA, "Address", ("address_id",))
-CUSTOMER_ADDRESS = Source(DATABASE_SCHEMA, "CustomerAddress", ("customer_id", "address_id"))
-PRODUCT = Source(DATABASE_SCHEMA, "Product", ("product_id",))
-CATEGORY = Source(DATABASE_SCHEMA, "ProductCategory", ("product_category_id",))
-MODEL = Source(DATABASE_SCHEMA, "ProductModel", _TEXT_KEY, nullable_keys=True)
-DESCRIPTION = Source(DATABASE_SCHEMA, "ProductDescription", _TEXT_KEY, nullable_keys=True)
-BRIDGE = Source(DATABASE_SCHEMA, "ProductModelProductDescription", _TEXT_KEY, nullable_keys=True)
-ORDER = Source(DATABASE_SCHEMA, "SalesOrderHeader", ("sales_order_id",))
-LINE = Source(DATABASE_SCHEMA, "SalesOrderDetail", ("sales_order_id", "sales_order_detail_id"))
+_table = partial(Source, DATABASE_SCHEMA, database=DATABASE_NAME)
+
+CUSTOMER = _table("Customer", ("customer_id",))
+ADDRESS = _table("Address", ("address_id",))
+CUSTOMER_ADDRESS = _table("CustomerAddress", ("customer_id", "address_id"))
+PRODUCT = _table("Product", ("product_id",))
+CATEGORY = _table("ProductCategory", ("product_category_id",))
+MODEL = _table("ProductModel", _TEXT_KEY, nullable_keys=True)
+DESCRIPTION = _table("ProductDescription", _TEXT_KEY, nullable_keys=True)
+BRIDGE = _table("ProductModelProductDescription", _TEXT_KEY, nullable_keys=True)
+ORDER = _table("SalesOrderHeader", ("sales_order_id",))
+LINE = _table("SalesOrderDetail", ("sales_order_id", "sales_order_detail_id"))
 CUSTOMER_FEED = Source(
     FILE_SCHEMA, "CustomerSourceDrop", ("customer_id",), "feed_timestamp", is_file=True
 )

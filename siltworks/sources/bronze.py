@@ -5,19 +5,21 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from datetime import date, datetime
+from itertools import compress
 from typing import NamedTuple
+from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from siltworks.functions.sql import exprs, one_of, quoted
+from siltworks.functions.sql import exprs, literal, quoted, struct_of
 from siltworks.model import Source
+from siltworks.session import for_each, staged
 from siltworks.sources.inline import inline_frame
 from siltworks.sources.lake import Lake
 from siltworks.sources.listing import bronze_files, newest_batches
-from siltworks.sources.storage import from_uri
 
 
 class Batch(NamedTuple):
@@ -27,11 +29,11 @@ class Batch(NamedTuple):
     batch_ts: datetime
 
 
-class BronzeScan(NamedTuple):
-    """The rows of all readable batches, and ``batch_ts`` and ``readable`` for every batch."""
+class BronzeCheck(NamedTuple):
+    """Per ``batch`` folder name, the ``decoded`` rows of each ``key``, and the damaged files."""
 
-    rows: DataFrame
-    batches: DataFrame
+    keys: DataFrame
+    damage: DataFrame
 
 
 def store_batches(lake: Lake, source: Source, rows: DataFrame, append: bool = False) -> list[str]:
@@ -48,23 +50,19 @@ def newest_of_day(lake: Lake, sources: Sequence[Source], day: date) -> dict[Sour
     return {owner[batch.folder.rpartition("/")[0]]: batch for batch in batches}
 
 
-def scan_batches(lake: Lake, source: Source, schema: StructType, time: datetime) -> BronzeScan:
-    """Read all of a source's batches. One with a damaged file is set aside whole at ``time``."""
-    paths = lake.storage.descendants(lake.bronze_folder(source), depth=4)
-    manifest = _manifest(lake, paths).where("batch_ts IS NOT NULL")
-    folders = [f"{lake.root}/{row.file_path}" for row in manifest.collect()]
-    damage = set_aside_damage(lake, source, folders, time, schema)
-    unreadable = {path.rpartition("/")[0] for path in damage}
-
-    readable = [folder for folder in folders if folder not in unreadable]
-    rows = lake.spark.read.schema(schema).parquet(*readable)
-    named = rows.selectExpr("*", "split_part(_metadata.file_path, '/', -2) AS _batch")
-    times = manifest.selectExpr("file_name AS _batch", "batch_ts").distinct()
-    is_damaged = one_of("file_path", map(lake.relative, unreadable))
-    return BronzeScan(
-        named.drop("batch_ts").join(times, "_batch").drop("_batch"),
-        manifest.selectExpr("batch_ts", f"NOT {is_damaged} AS readable"),
-    )
+def batch_manifest(lake: Lake, source: Source) -> DataFrame:
+    """The name of each of a source's batches as ``batch``, and its ``batch_ts``."""
+    entries = _manifest(lake, lake.storage.descendants(lake.bronze_folder(source), depth=4))
+    return entries.where("batch_ts IS NOT NULL").selectExpr("file_name AS batch", "batch_ts")
+
+
+def read_batches(lake: Lake, batches: Sequence[Batch]) -> DataFrame:
+    """The rows of some batches of one source, each with the ``batch_ts`` that its name gives."""
+    times = [{"_batch": folder.rpartition("/")[2], "batch_ts": time} for folder, time in batches]
+    rows = lake.spark.read.parquet(*(batch.folder for batch in batches))
+    named = rows.selectExpr("*", f"{_batch_of('_metadata.file_path')} AS _batch").drop("batch_ts")
+    dated = inline_frame(lake.spark, times, "_batch string, batch_ts timestamp_ntz")
+    return named.join(dated, "_batch").drop("_batch")
 
 
 def set_aside_damage(
@@ -73,56 +71,73 @@ def set_aside_damage(
     folders: Sequence[str],
     time: datetime,
     schema: StructType | None = None,
-) -> dict[str, str]:
-    """Record path and reason of each damaged file in the bad-records folder, and return them."""
-    damage = damaged_files(lake.spark, folders, schema)
-    if damage:
-        records = [
-            {"source_name": source.name, "file_path": lake.relative(path), "reason": reason}
-            for path, reason in damage.items()
-        ]
-        ddl = "source_name string, file_path string, reason string"
-        lake.quarantine(inline_frame(lake.spark, records, ddl), "files", source, time)
-    return damage
-
-
-def damaged_files(
-    spark: SparkSession, folders: Sequence[str], schema: StructType | None = None
-) -> dict[str, str]:
-    """Why each Parquet file under ``folders`` that cannot be read in full is unreadable.
+) -> BronzeCheck:
+    """Decode ``folders`` once, and record path and reason of each damaged file under ``time``.
 
     Told to ignore corrupt files, Spark drops them silently, or keeps their rows up to the damage.
-    So the rows that each footer promises are compared with the rows that decode, and files that
-    yield none are examined further. The result has at most one entry per listed file.
+    So the rows that each footer promises are compared with the rows that decode. Only files that
+    promise none are looked at one by one, to tell the broken from the validly empty.
     """
-    if not folders:
-        return {}
+    spark = lake.spark
     reader = spark.read.option("ignoreCorruptFiles", "true")
     lenient = reader.schema(schema or _any_footer_schema(spark, folders)).parquet(*folders)
-    by_file = lenient.groupBy(*exprs("_metadata.file_path AS uri"))
+    files = [{"uri": uri} for uri in lenient.inputFiles()]
+    uri = f"{_plain_path('_metadata.file_path') if files else 'string(NULL)'} AS path"
+    key = struct_of(name for name in source.keys if name in lenient.columns)
     # The checksum makes the scan decode every column; a bare count reads only the footers.
     checksum = f"max(xxhash64({', '.join(['0', *map(quoted, lenient.columns)])})) AS checksum"
-    decoded = by_file.agg(*exprs("count(*) AS decoded", checksum))
-    counts = by_file.agg(*exprs("count(*) AS promised")).join(decoded, "uri", "left").collect()
+    by_key = lenient.groupBy(*exprs(uri, f"{'0' if key == 'struct()' else key} AS key"))
+    decoded = staged(by_key.agg(*exprs("count(*) AS decoded", checksum)))
+
+    listed = inline_frame(spark, files, "uri string").selectExpr(f"{_plain_path('uri')} AS path")
+    promised = lenient.groupBy(*exprs(uri)).agg(*exprs("count(*) AS promised"))
+    counts = listed.join(promised, "path", "left").join(
+        decoded.groupBy("path").agg(*exprs("sum(decoded) AS decoded")), "path", "left"
+    )
+    doubtful = staged(counts.where("NOT coalesce(decoded = promised, false)"))
+    shortfall = "concat('only ', coalesce(decoded, 0), ' of ', promised, ' rows can be decoded')"
+    silent = [row.path for row in doubtful.where("promised IS NULL").collect()]
+    damage = doubtful.where("promised IS NOT NULL").selectExpr("path", f"{shortfall} AS reason")
+    damage = damage.union(_without_footer(lake, silent))
+    if not damage.isEmpty():
+        depth = len(urlsplit(lake.root).path)
+        records = damage.selectExpr(
+            f"{literal(source.name)} AS source_name", f"substr(path, {depth + 2}) AS file_path", "reason"
+        )
+        lake.quarantine(records, "files", source, time)
+    batch = f"{_batch_of('path')} AS batch"
+    return BronzeCheck(decoded.selectExpr(batch, "key", "decoded"), damage.selectExpr(batch, "*"))
 
-    damage = {
-        from_uri(row.uri): f"only {row.decoded or 0} of {row.promised} rows can be decoded"
-        for row in counts
-        if row.decoded != row.promised
-    }
-    silent = set(map(from_uri, lenient.inputFiles())) - {from_uri(row.uri) for row in counts}
-    return damage | _without_footer(spark, sorted(silent))
 
+def _batch_of(path: str) -> str:
+    """The name of a data file's batch, which is the folder around it or else the file itself."""
+    folder = f"split_part({path}, '/', -2)"
+    return f"IF(endswith({folder}, '.parquet'), {folder}, split_part({path}, '/', -1))"
 
-def _without_footer(spark: SparkSession, files: list[str]) -> dict[str, str]:
+
+def _plain_path(uri: str) -> str:
+    """The path within its file system that a percent-encoded URI stands for."""
+    return f"url_decode(replace(regexp_replace({uri}, '^[^/]*(//[^/]*)?', ''), '+', '%2B'))"
+
+
+def _without_footer(lake: Lake, paths: list[str]) -> DataFrame:
     """Of files that yield no rows, those that are broken rather than validly empty."""
-    if not files:
-        return {}
-    contents = spark.read.load(_escaped(files), "binaryFile", ignoreCorruptFiles=True)
-    sealed = contents.where("substring(content, -4) = CAST('PAR1' AS binary)").select("path")
-    complete = {row.path for row in sealed.collect()}
-    damage = {path: "cut short or not Parquet: no footer" for path in files if path not in complete}
-    return damage | {path: "unreadable footer" for path in _failing(spark, sorted(complete))}
+    system = lake.root.removesuffix(urlsplit(lake.root).path)
+
+    def is_sealed(path: str) -> bool:
+        try:
+            return lake.storage.tail(system + path, 4) == b"PAR1"
+        except Py4JJavaError as error:
+            if not re.search("ChecksumException|EOFException", error.java_exception.toString()):
+                raise
+            return False
+
+    sealed = list(compress(paths, for_each(lake.spark, is_sealed, paths)))
+    reasons = dict.fromkeys(set(paths) - set(sealed), "cut short or not Parquet: no footer")
+    for file in _failing(lake.spark, [system + path for path in sealed]):
+        reasons[file.removeprefix(system)] = "unreadable footer"
+    rows = [{"path": path, "reason": reason} for path, reason in reasons.items()]
+    return inline_frame(lake.spark, rows, "path string, reason string")
 
 
 def _failing(spark: SparkSession, files: list[str]) -> list[str]:

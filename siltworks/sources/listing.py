@@ -1,7 +1,7 @@
 """Storage listings as tables, and what the paths in them say.
 
-A listing has ``file_path`` (relative to the lake's root), ``file_size``, ``modified_at`` and,
-for landing files, ``file_text``. Working on listings replaces folder-by-folder walks.
+A listing has ``file_path`` (relative to the lake's root), ``file_size``, ``modified_at``
+(in UTC) and, for landing files, ``file_text``. Working on listings replaces folder-by-folder walks.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from siltworks.functions.sql import exprs
-from siltworks.functions.times import stamp_time
+from siltworks.functions.times import stamp_time, utc_time
 from siltworks.sources.lake import Lake
 
 _BRONZE_PATH = r"\Abronze/[^/]+/[^/]+/(?!0000)[0-9]{4}/[0-9]{2}/[0-9]{2}/[^/]+\z"
@@ -27,7 +27,7 @@ def list_lake(lake: Lake) -> DataFrame:
         return reader.load(f"{lake.root}/{zone}").selectExpr(
             f"substr(path, {len(lake.root) + 2}) AS file_path",
             "length AS file_size",
-            "CAST(modificationTime AS timestamp_ntz) AS modified_at",
+            f"{utc_time('modificationTime')} AS modified_at",
             "CAST(content AS string) AS file_text",
         )
 

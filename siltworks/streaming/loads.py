@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from siltworks.functions.sql import REVENUE, exprs, total
+from siltworks.functions.text import plain_name
 from siltworks.model import DEFAULT_USER, Source
 from siltworks.operators.joins import stacked
 from siltworks.operators.merge import without_keys
 from siltworks.operators.versions import batch_times, versions
 from siltworks.plans.silver.steps import silver_rows
 from siltworks.retail import FILE_SCHEMA, LINE, ORDER
-from siltworks.session import side_by_side
+from siltworks.session import for_each, side_by_side
 from siltworks.sources import landing
 from siltworks.sources.bronze import store_batches
 from siltworks.sources.extracts import Extracts
@@ -61,16 +65,20 @@ def start_silver_upsert(
 class LandingStream:
     """Splits landed CSV files into records and bad lines as they arrive, and notes each file.
 
-    Each portion owns a subfolder of the three outputs and overwrites it when it is passed again,
-    so no file is lost or doubled.
+    Good lines are appended, with their file's header, to their source's bronze batch of the day,
+    from which the daily load takes them. A portion is first written whole to a folder of its own
+    and its files are then moved. If it is passed again, only what is left there is moved, so no
+    file is lost or doubled.
     """
 
-    def __init__(self, lake: Lake, schema: str = FILE_SCHEMA):
-        self._lake, self._schema = lake, schema
+    def __init__(
+        self, lake: Lake, schema: str = FILE_SCHEMA, today: Callable[[], date] = date.today
+    ):
+        self._lake, self._schema, self._today = lake, schema, today
         self._folders = {
-            "file_count": f"{lake.root}/control/landed_files/{schema}",
-            "good_lines": f"{lake.root}/bronze/{schema}/streamed",
-            "bad_lines": f"{lake.root}/bad_records/streamed_lines/{schema}",
+            "file_count": f"{lake.root}/control/landed_files/{plain_name(schema)}",
+            "good_lines": f"{lake.root}/bronze/{plain_name(schema)}",
+            "bad_lines": f"{lake.root}/bad_records/streamed_lines/{plain_name(schema)}",
         }
 
     def start(self, listing: DataFrame) -> StreamingQuery:
@@ -79,26 +87,44 @@ class LandingStream:
         return start_stream(self._lake, f"landing_{self._schema}", files, self._store)
 
     def tally(self) -> DataFrame:
-        """Per source, the files, records and bad lines that are stored."""
+        """Per source, the streamed files, records and bad lines that are stored."""
         reader = self._lake.spark.read.schema("source_name string")
         stored = []
         for name, folder in self._folders.items():
             self._lake.storage.make_folder(folder)
-            rows = reader.parquet(folder, recursiveFileLookup=True)
+            rows = reader.parquet(folder, recursiveFileLookup=True).dropna()
             stored.append(rows.selectExpr("source_name", f"1 AS {name}"))
         counts = [f"count({name}) AS {name}" for name in self._folders]
         return stacked(stored).groupBy("source_name").agg(*exprs(*counts))
 
     def _store(self, files: DataFrame, number: int) -> None:
         lines = landing.checked_lines(files)
-        noted, good, bad = (f"{folder}/portion={number}" for folder in self._folders.values())
+        noted, bad = (f"{self._folders[n]}/portion={number}" for n in ("file_count", "bad_lines"))
         side_by_side(
             self._lake.spark,
             lambda: files.drop("file_text").write.mode("overwrite").parquet(noted),
-            lambda: landing.write_by_source(landing.good_lines(lines).drop("raw_line"), good),
+            lambda: self._append_to_bronze(lines.where("reason IS NULL"), number),
             lambda: landing.bad_lines(lines).write.mode("overwrite").parquet(bad),
         )
 
+    def _append_to_bronze(self, lines: DataFrame, number: int) -> None:
+        storage = self._lake.storage
+        portion = f"{self._lake.stream_folder(f'landing_{self._schema}_outbox')}/{number}"
+        written = storage.matching(f"{portion}/*/_written")
+        day = written[0].split("/")[-2] if written else self._today().isoformat()
+        if not written:
+            landing.write_by_source(lines, f"{portion}/{day}")
+            storage.make_folder(f"{portion}/{day}/_written")
+
+        def move(file: str) -> None:
+            *_, owner, name = file.split("/")
+            source = Source(self._schema, owner.removeprefix("source="), ())
+            batch = self._lake.bronze_batch(source, datetime.fromisoformat(day))
+            storage.make_folder(batch)
+            storage.move(file, f"{batch}/{name}")
+
+        for_each(self._lake.spark, move, storage.matching(f"{portion}/{day}/source=*/*.parquet"))
+
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order lines into dated bronze folders across a restart, and sum up each batch."""

@@ -1,11 +1,13 @@
 """Extracts, landed files and the upkeep of bronze."""
 
+import os
 import uuid
-from datetime import date
+from datetime import UTC, date
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.functions import input_file_name
 
 from siltworks import Extracts, Run, Source
 from siltworks.operators.versions import latest_rows
@@ -74,7 +76,8 @@ def test_a_source_of_ones_own_goes_from_its_database_to_silver(spark, lake, data
     run = Run(june(21))
     assert extract_cycle(lake, source, [STOCK], run).first().new_watermark == june(20, second=0.25)
     assert load_day(lake, [STOCK], run.time.date(), run).first().inserted == 22
-    assert spark.table(f"{lake.namespace}_silver.stock").columns[:2] == ["s_id", "s_modified_date"]
+    stored = spark.table(f"{lake.namespace}_silver_shop.stock")
+    assert stored.columns[:2] == ["s_id", "s_modified_date"]
 
 
 def test_the_newest_batch_is_chosen_by_name_and_strays_are_ignored(lake, frame):
@@ -139,15 +142,30 @@ def test_a_large_csv_file_is_split_over_tasks_without_losing_a_line(
     # The last two lines are broken on purpose.
     (tmp_path / "big.csv").write_text(f'\N{BYTE ORDER MARK}id,note\r\n{body}\n1,"open\n2', "utf-8")
 
-    stored = ingest_large_csv(lake, STOCK, str(tmp_path), ["id", "note"], NIGHTLY_RUN)
+    stored = ingest_large_csv(lake, STOCK, str(tmp_path), ["id", "note"], NIGHTLY_RUN, False)
     assert len(stored.inputFiles()) > 4
     assert_same_rows(stored, [(str(n), f'a, "{n}"') for n in range(1_000)])
     rejected = spark.read.parquet(lake.bad_records_folder("lines", NIGHTLY_RUN.time))
     assert_same_rows(rejected.select("reason"), [("bad_quote",), ("too_few_fields",)])
 
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_quoted_headers_are_read_and_other_headers_set_aside(spark, lake, tmp_path, multi_line):
+    (tmp_path / "quoted.csv").write_text('"id","note"\n1, x \n2\n3,a,b\n')
+    (tmp_path / "marked.csv").write_text("\N{BYTE ORDER MARK}id,note\r\n4,\r\n", "utf-8")
     (tmp_path / "swapped.csv").write_text("note,id\nx,1\n")
-    with pytest.raises(ValueError, match="swapped.csv does not have the header"):
-        ingest_large_csv(lake, STOCK, str(tmp_path), ["id", "note"], NIGHTLY_RUN)
+    stored = ingest_large_csv(lake, STOCK, str(tmp_path), ["id", "note"], NIGHTLY_RUN, multi_line)
+    assert_same_rows(stored, [("1", " x "), ("4", None)])
+    rejected = spark.read.parquet(lake.bad_records_folder("lines", NIGHTLY_RUN.time))
+    expected = [("2", "too_few_fields"), ("3,a,b", "too_many_fields")]
+    expected += [("note,id", "wrong_header"), ("x,1", "wrong_header")]
+    assert_same_rows(rejected.select("raw_line", "reason"), expected)
+
+
+def test_a_quoted_field_keeps_its_line_breaks(lake, tmp_path):
+    (tmp_path / "notes.csv").write_bytes(b'id,note\n1,"a\nb,c\nd"\n2,"""e""\r\nf"\n')
+    stored = ingest_large_csv(lake, STOCK, str(tmp_path), ["id", "note"], NIGHTLY_RUN)
+    assert_same_rows(stored, [("1", "a\nb,c\nd"), ("2", '"e"\r\nf')])
 
 
 def test_a_real_lake_lists_as_the_jobs_expect(lake, frame):
@@ -155,11 +173,12 @@ def test_a_real_lake_lists_as_the_jobs_expect(lake, frame):
     folder = on_disk(lake.root) / "landing/FileIngest/Feed"
     folder.mkdir(parents=True)
     (folder / "a b.csv").write_text("id,city\n1,Köln\n", "utf-8")
+    os.utime(folder / "a b.csv", (0, june(5, 12).replace(tzinfo=UTC).timestamp()))
 
     listing = list_lake(lake)
     assert_same_rows(bronze_files(listing).select("batch_ts"), [(june(3),), (june(4),)])
     records = landing.text_records(landing.files_of_schema(listing, "FileIngest"), ["city"])
-    assert_same_rows(records.drop("modified_at"), [("landing/FileIngest/Feed/a b.csv", 2, "Köln")])
+    assert_same_rows(records, [(june(5, 12), "landing/FileIngest/Feed/a b.csv", 2, "Köln")])
 
 
 def test_the_archive_keeps_the_history_in_even_files(spark, lake, sample_dir):
@@ -167,7 +186,7 @@ def test_the_archive_keeps_the_history_in_even_files(spark, lake, sample_dir):
     compact_batches(lake, LINE, batches, rows_per_file=600)
     archive = lake.table("archive", LINE.name).read()
 
-    sizes = [row["count"] for row in archive.groupBy("_metadata.file_name").count().collect()]
+    sizes = [row["count"] for row in archive.groupBy(input_file_name()).count().collect()]
     assert len(sizes) == 4 and max(sizes) < 1.25 * min(sizes)
     for day in (5, 18, 30):
         then = [rows.where(f"day(batch_ts) <= {day}") for rows in (archive, batches)]

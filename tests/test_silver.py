@@ -4,13 +4,19 @@ import logging
 from dataclasses import replace
 from datetime import date
 
+import pytest
+
 from siltworks import Extracts, Run, Source
 from siltworks.operators.history import extend_history
+from siltworks.plans.control.registry import registry_rows, registry_table
+from siltworks.plans.gold.dimensions import SALES_TABLE, build_dimension, sales_dimension
+from siltworks.plans.silver.catch_up import catch_up
 from siltworks.plans.silver.daily import load_day, publish_days
 from siltworks.plans.silver.database_loads import ResumableLoad, restore, silver_customer_load
-from siltworks.plans.silver.history import load_history
+from siltworks.plans.silver.history import LateBatchError, load_history
 from siltworks.plans.silver.steps import silver_rows, upsert_batches
-from siltworks.retail import BRIDGE, CUSTOMER, NIGHTLY_RUN
+from siltworks.plans.silver.upkeep import sync_deleted_sales
+from siltworks.retail import BRIDGE, CUSTOMER, LINE, NIGHTLY_RUN, ORDER
 from siltworks.sources.bronze import store_batches
 from tests.compare import assert_same_rows
 from tests.helpers import june, on_disk
@@ -38,7 +44,7 @@ def test_earlier_days_survive_a_later_load(lake, frame):
         lake.silver(ITEM).read().select("i_id", "i_note", "created_date", "last_updated_date"),
         [(1, "a", day_1, day_1), (2, "NA", day_1, day_2), (3, "c", day_2, day_2)],
     )
-    profile = lake.spark.read.parquet(lake.profile_folder(ITEM, day_2))
+    profile = lake.spark.read.parquet(lake.profile_folder(ITEM, june(2, 5)))
     assert_same_rows(profile.select("column_name", "min_value"), [("i_id", "2"), ("i_note", "NA")])
 
 
@@ -124,3 +130,54 @@ def test_history_grows_batch_by_batch_and_ignores_reloads(lake, frame):
     ]
     assert_same_rows(history.read(), expected)
     assert_same_rows(extend_history(None, batches, ["id"], ["note"]), expected)
+
+
+def test_history_refuses_a_late_batch(lake, frame):
+    history = load_history(lake, ITEM, frame(BATCH, (1, "a", june(1)), (1, "a", june(3))), ["note"])
+    with pytest.raises(LateBatchError):
+        load_history(lake.reopened(), ITEM, frame(BATCH, (1, "b", june(2))), ["note"])
+    assert_same_rows(history.read(), [(1, 1, "a", june(1), None, True)])
+
+
+def test_a_registry_row_and_a_batch_are_all_that_a_new_table_needs(spark, lake, frame):
+    twin, stray, miskeyed = (
+        replace(ITEM, schema="Outlet"),
+        replace(ITEM, name="Stray"),
+        replace(ITEM, name="Odd", keys=("code",)),
+    )
+    rows = [(1, "a", june(1)), (9, "passed over", june(2)), (1, "b", june(2, 5)), (1, "c", june(3))]
+    store_batches(lake, ITEM, frame(BATCH, *rows))
+    for source in (twin, stray, miskeyed):
+        store_batches(lake, source, frame(BATCH, (None, "x", june(1)), (7, "y", june(1))))
+
+    def run(day: int, *registered: Source):
+        registry_table(lake).replace(registry_rows(spark, registered))
+        outcome = catch_up(lake.reopened(), "sql", date(2024, 6, day), NIGHTLY_RUN)
+        return outcome.drop("run_date", "quarantined", "error_message")
+
+    failed = [("Shop", name, "failed", 0, 0, 0, 0) for name in ("Odd", "Stray")]
+    assert_same_rows(run(2, ITEM, miskeyed), [("Shop", "Item", "loaded", 2, 1, 0, 1), *failed])
+    new = [(source.schema, source.name, "loaded", 1, 2, 0, 2) for source in (twin, stray)]
+    expected = [("Shop", "Item", "loaded", 1, 0, 1, 1), failed[0], *new]
+    assert_same_rows(run(3, ITEM, miskeyed, twin, stray), expected)
+    assert_same_rows(spark.table(f"{lake.namespace}_silver_outlet.item").select("i_id"), [[-1], [7]])
+    assert lake.storage.exists(lake.profile_folder(ITEM, june(2, 5)))
+    assert not lake.silver(miskeyed).exists()
+
+
+def test_deletions_reach_silver_and_gold_once(spark, lake, odd_dir):
+    def silver(source: Source):
+        return lake.silver(source).read()
+
+    extracts = Extracts(spark, odd_dir)
+    for source in (ORDER, LINE):
+        upsert_batches(lake, source, extracts.batches(source))
+    gold, lines_before = build_dimension(lake, SALES_TABLE, silver), silver(LINE)
+    orders = extracts.current(ORDER).where("sales_order_id % 3 != 0")
+    lines = extracts.current(LINE).where("sales_order_detail_id % 2 = 0")
+
+    assert sync_deleted_sales(lake, orders, lines, Run(june(1))).count() > 0
+    assert sync_deleted_sales(lake, orders, lines, Run(june(2))).isEmpty()
+    assert_same_rows(silver(LINE), lines_before.where("sod_sales_order_detail_id % 2 = 0"))
+    assert_same_rows(silver(ORDER).select("soh_sales_order_id"), orders.select("sales_order_id"))
+    assert_same_rows(gold.read(), sales_dimension(silver))
