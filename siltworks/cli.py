@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from siltworks.jobs import Job, all_jobs
@@ -32,11 +32,11 @@ def run_stamp(text: str) -> datetime:
 _READERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, Source: database_source}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for ``siltworks JOB DATA_DIR [options]``."""
-    parser = argparse.ArgumentParser(prog="siltworks", description="Run a lakehouse job on Spark.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """The parser for ``siltworks JOB DATA_DIR [options]``, by default with the lakehouse jobs."""
+    parser = argparse.ArgumentParser(prog="siltworks", description="Run a job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
@@ -46,9 +46,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job, and show the head of its result unless ``--output`` is given."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, data_dir, output = (options.pop(name) for name in ("job", "data_dir", "output"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = build_session()

@@ -2,8 +2,10 @@
 
 Three things keep the work bounded:
 
-* A pair in ``n`` baskets is in at least one besides the ``n - 1`` largest. Those are therefore
-  never combined with themselves; each item only notes which of them it is in.
+* A pair in ``n`` baskets is in at least one besides either item's ``n - 1`` largest. So no item
+  looks for partners in its own largest baskets, however many large baskets there are. A pair is
+  counted by the item for which the least of those is greater. If the other item is in one of them,
+  that basket is among its own largest too, so comparing the two short lists completes the count.
 * Items in fewer than ``n`` baskets are dropped first, as no pair of theirs can qualify.
 * An item receives its partners as arrays and counts them in place, so only partners that can
   reach ``n`` become rows. Large baskets are cut into slices, and a popular item is salted so
@@ -14,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from siltworks.functions.sql import exprs, literal, one_of
+from siltworks.functions.sql import exprs
 from siltworks.operators.joins import lookup
 from siltworks.session import side_by_side, staged
 
@@ -35,53 +37,63 @@ def frequent_pairs(
     """
     contents = staged(contents.toDF("basket", "item").dropna().distinct())
     sizes = contents.groupBy("basket").agg(*exprs("count(*) AS size"))
-    basket_count, largest = side_by_side(
+    sized = lookup(contents, sizes, "basket", "inner")
+    basket_count, items = side_by_side(
         contents.sparkSession,
         sizes.count,
-        lambda: sizes.orderBy("size", "basket", ascending=False).take(min(min_baskets - 1, 62)),
-    )
-    largest_ids = [row.basket for row in largest]
-    bits = [f"IF(basket = {literal(b)}, {1 << i}L, 0L)" for i, b in enumerate(largest_ids)]
-    is_largest = one_of("basket", largest_ids)
-
-    sized = lookup(contents, sizes, "basket", "inner")
-    items = sized.groupBy("item").agg(
-        *exprs(
-            "count(*) AS baskets",
-            f"bit_or({' | '.join(bits) or '0L'}) AS in_largest",
-            f"1 + sum(IF({is_largest}, 0, size)) DIV {partners_per_salt} AS salts",
-        )
+        lambda: staged(_frequent_items(sized, min_baskets, partners_per_salt)),
     )
-    items = staged(items.where(f"baskets >= {min_baskets}"))
-    members = lookup(sized.where(f"NOT ({is_largest})"), items, "item", "inner")
-    counts = _partner_counts(members, min_baskets, slice_items)
+    counts = _partner_counts(lookup(sized, items, "item", "inner"), min_baskets, slice_items)
 
     for side in "ab":
-        described = items.selectExpr(
-            *(f"{c} AS {c}_{side}" for c in ("item", "baskets", "in_largest"))
-        )
+        described = items.selectExpr(*(f"{c} AS {c}_{side}" for c in ("item", "baskets", "largest")))
         counts = lookup(counts, described, f"item_{side}", "inner")
-    pairs = counts.selectExpr("*", "met + bit_count(in_largest_a & in_largest_b) AS both")
+    pairs = counts.selectExpr("*", "met + size(array_intersect(largest_a, largest_b)) AS both")
     lift = f"both * {basket_count}D / (CAST(baskets_a AS double) * baskets_b) AS lift"
     return pairs.where(f"both >= {min_baskets}").selectExpr(
         "item_a", "item_b", "both", "baskets_a", "baskets_b", lift
     )
 
 
+def _frequent_items(sized: DataFrame, min_baskets: int, partners_per_salt: int) -> DataFrame:
+    """Each item with enough ``baskets``: its ``largest`` ones, its ``standing`` and its ``salts``."""
+    place = "row_number() OVER (PARTITION BY item ORDER BY size DESC, basket DESC) AS place"
+    largest = sized.selectExpr("*", place).where(f"place < {min_baskets}").groupBy("item")
+    largest = largest.agg(*exprs("collect_list(struct(size, basket)) AS top", "sum(size) AS spared"))
+    totals = sized.groupBy("item").agg(*exprs("count(*) AS baskets", "sum(size) AS partners"))
+    return totals.where(f"baskets >= {min_baskets}").join(largest, "item", "left").selectExpr(
+        "item",
+        "baskets",
+        "coalesce(top.basket, array()) AS largest",
+        "struct(array_min(top) AS least, item) AS standing",
+        f"1 + (partners - coalesce(spared, 0)) DIV {partners_per_salt} AS salts",
+    )
+
+
 def _partner_counts(members: DataFrame, min_baskets: int, slice_items: int) -> DataFrame:
-    """How often each item ``met`` each greater one, where that may be often enough."""
-    needed = f"IF(salts = 1, {min_baskets} - bit_count(in_largest), 1) AS needed"
+    """How often pairs ``met`` outside their counting item's largest baskets, if that may suffice."""
     slices = members.groupBy(
         *exprs("basket", f"pmod(xxhash64(item), 1 + size DIV {slice_items}) AS slice")
-    ).agg(*exprs(f"collect_list(struct(item, salts, {needed})) AS members"))
+    ).agg(*exprs("collect_list(struct(item, largest, standing, salts)) AS members"))
     slices = staged(slices)
-    other_slices = slices.selectExpr("basket", "slice AS other_slice", "members.item AS others")
+    seekers = slices.selectExpr(
+        "basket", "filter(members, m -> NOT array_contains(m.largest, basket)) AS seekers"
+    ).where("size(seekers) > 0")
+    other_slices = slices.selectExpr("basket", "slice AS other_slice", "members AS others")
+    # Partners that share one of the item's largest baskets may qualify after a single meeting.
     stripes = (
-        lookup(slices, other_slices, "basket", "inner")
-        .selectExpr("xxhash64(basket, other_slice) AS lot", "others", "inline(members)")
+        lookup(seekers, other_slices, "basket", "inner")
+        .selectExpr("xxhash64(basket, other_slice) AS lot", "others", "inline(seekers)")
+        .selectExpr("*", "filter(others, o -> o.standing < standing) AS lower")
         .selectExpr(
-            "item", "needed", "pmod(lot, salts) AS salt", "filter(others, o -> o > item) AS stripe"
+            "item",
+            "pmod(lot, salts) AS salt",
+            f"""stack(2,
+                1, filter(lower, o -> arrays_overlap(o.largest, largest)).item,
+                IF(salts = 1, {min_baskets}, 1),
+                filter(lower, o -> NOT arrays_overlap(o.largest, largest)).item) AS (needed, stripe)""",
         )
+        .where("size(stripe) > 0")
     )
     gathered = stripes.groupBy("item", "salt", "needed").agg(
         *exprs("sort_array(flatten(collect_list(stripe))) AS partners")
@@ -94,6 +106,7 @@ def _partner_counts(members: DataFrame, min_baskets: int, slice_items: int) -> D
         f"array_compact(transform(partners, (p, i) -> IF({test}, i, NULL)))"
         for test in (starts_run, ends_run)
     )
-    runs = f"zip_with({starts}, {ends}, (s, e) -> struct(partners[s] AS item_b, e - s + 1 AS met))"
-    found = gathered.selectExpr("item AS item_a", f"inline({runs})")
-    return found.groupBy("item_a", "item_b").agg(*exprs("sum(met) AS met"))
+    runs = f"zip_with({starts}, {ends}, (s, e) -> struct(partners[s] AS other, e - s + 1 AS met))"
+    found = gathered.selectExpr("item", f"inline({runs})")
+    pair = exprs("least(item, other) AS item_a", "greatest(item, other) AS item_b")
+    return found.groupBy(*pair).agg(*exprs("sum(met) AS met"))

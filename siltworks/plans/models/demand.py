@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from datetime import date, timedelta
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,20 @@ from siltworks.retail import LINE, ORDER, PRODUCT
 from siltworks.session import staged
 from siltworks.sources.extracts import Extracts
 
-RHYTHM_WEEKS = 52
-TREND_WEEKS = 16
-SHARE_HALF_LIFE_DAYS = 120
+_ROUNDS = 8
 
-# A day counts for at most this many times a busy day, so that one bulk order sets no trend.
-SPIKE_FACTOR = 2
+
+class Memory(NamedTuple):
+    """The age in days at which a day counts half, for each part of the forecast.
+
+    Errors beyond ``robustness`` times the mean error count linearly instead of squared, as in
+    Huber's loss, so that one bulk order sets no trend.
+    """
+
+    trend: float = 42
+    rhythm: float = 180
+    share: float = 120
+    robustness: float = 2
 
 
 def daily_demand(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -39,18 +48,17 @@ def daily_demand(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def forecast_demand(demand: DataFrame, start: date, days: int) -> DataFrame:
-    """``forecast_lines`` for ``days`` days from ``start``, learnt only from the days before it."""
+def forecast_demand(
+    demand: DataFrame, start: date, days: int, memory: Memory = Memory()
+) -> DataFrame:
+    """``forecast_lines`` for ``days`` days from ``start``, learnt from all the days before it."""
     history = demand.where(f"sales_day < {literal(start)}").selectExpr(
         "*", f"datediff({literal(start)}, sales_day) AS age"
     )
     # The floor keeps the weight of very old sales above zero.
-    weight = f"lines * greatest(pow(0.5, age / {SHARE_HALF_LIFE_DAYS}), 1E-9)"
-    # All older sales share one extra day, which only tells that sales had begun by then.
-    recent_age = f"least(age, {7 * RHYTHM_WEEKS + 1}) AS age"
-    totals = history.groupBy(*exprs(recent_age)).agg(*exprs("sum(lines)", f"sum({weight})"))
-    totals = totals.collect()
-    expected = continued({age: lines for age, lines, _ in totals}, days)
+    weight = f"lines * greatest(pow(0.5, age / {memory.share}), 1E-9)"
+    totals = history.groupBy("age").agg(*exprs("sum(lines)", f"sum({weight})")).collect()
+    expected = continued({age: lines for age, lines, _ in totals}, days, memory)
     all_weight = sum(day_weight for *_, day_weight in totals) or 1.0
 
     horizon = ", ".join(
@@ -65,25 +73,32 @@ def forecast_demand(demand: DataFrame, start: date, days: int) -> DataFrame:
     )
 
 
-def continued(totals: Mapping[int, int], days: int) -> list[float]:
+def continued(totals: Mapping[int, int], days: int, memory: Memory = Memory()) -> list[float]:
     """The next ``days`` of a daily series, as a linear trend times a weekly rhythm.
 
     ``totals`` maps a day's age, 1 being the last day observed, to its value; absent days are 0.
+    Trend and rhythm are fitted in turn by reweighted least squares.
     """
-    weeks = min(math.ceil(max(totals, default=0) / 7), RHYTHM_WEEKS)
-    series = np.array([totals.get(age, 0) for age in range(7 * weeks, 0, -1)], dtype=float)
-    if not series.any():
+    if not any(totals.values()):
         return [0.0] * days
-    busy_day = np.quantile(series[series > 0], 0.9)
-    by_week = np.minimum(series, SPIKE_FACTOR * busy_day).reshape(weeks, 7)
-
-    rhythm = by_week.sum(axis=0) / by_week.sum()
-    recent = by_week.sum(axis=1)[-TREND_WEEKS:]
-    # Days count from the first one forecast, so the middle of the last week is day -4.
-    middles = np.arange(-len(recent), 0) * 7 + 3
-    trend = np.polyfit(middles, recent, deg=min(len(recent) - 1, 1))
+    # Days count from the first one forecast, so the last one observed is day -1.
+    past = np.arange(-7 * math.ceil(max(totals) / 7), 0)
+    series = np.zeros(len(past))
+    series[-np.array(list(totals))] = list(totals.values())
+    weekday, basis = past % 7, np.column_stack([np.ones(len(past)), past / memory.trend])
+
+    level, trust = np.ones(len(past)), np.ones(len(past))
+    for _ in range(_ROUNDS):
+        weight = trust * 0.5 ** (-past / memory.rhythm)
+        rhythm = np.bincount(weekday, weight * series) / np.bincount(weekday, weight * level)
+        weight = trust * 0.5 ** (-past / memory.trend)
+        design = basis * (rhythm[weekday] * np.sqrt(weight))[:, None]
+        trend = np.linalg.lstsq(design, series * np.sqrt(weight), rcond=1e-6)[0]
+        level = np.maximum(basis @ trend, 1e-3)
+        errors = np.abs(series - level * rhythm[weekday]) + 1e-9
+        trust = np.minimum(1, memory.robustness * np.average(errors, weights=weight) / errors)
     ahead = np.arange(days)
-    return (np.maximum(np.polyval(trend, ahead), 0) * rhythm[ahead % 7]).tolist()
+    return (np.maximum(trend[0] + trend[1] * ahead / memory.trend, 0) * rhythm[ahead % 7]).tolist()
 
 
 def category_demand_forecast(

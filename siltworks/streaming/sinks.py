@@ -64,23 +64,32 @@ def start_totals(
     table: StoredTable,
     add: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> StreamingQuery:
-    """Keep running totals in ``table``: ``add(totals, portion)`` gives the next ones.
-
-    The table notes the last ``portion`` it holds, so one that is passed again is not added twice.
-    """
+    """Keep running totals in ``table`` from a streaming aggregate; see ``add_once``."""
 
     def store(portion: DataFrame, number: int) -> None:
-        totals = table.read()
-        if totals.where(f"portion = {number}").isEmpty():
-            updated = add(totals.drop("portion"), portion)
-            table.replace(updated.selectExpr("*", f"{number}L AS portion"))
-        else:
+        if not add_once(table, portion, number, add):
             # The portion must still be consumed, or Spark would not commit its state.
             portion.write.format("noop").mode("overwrite").save()
 
     return start_stream(lake, name, changes, store, "update")
 
 
+def add_once(
+    table: StoredTable,
+    portion: DataFrame,
+    number: int,
+    add: Callable[[DataFrame, DataFrame], DataFrame],
+) -> bool:
+    """Replace the totals in ``table`` by ``add(totals, portion)``, and say whether that was due.
+
+    The table notes the last ``portion`` it holds, so one that is passed again is not added twice.
+    """
+    totals = table.read()
+    if due := totals.where(f"portion = {number}").isEmpty():
+        table.replace(add(totals.drop("portion"), portion).selectExpr("*", f"{number}L AS portion"))
+    return due
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply the defaults that the session leaves open, just while a query copies its settings."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from siltworks.functions.sql import REVENUE, exprs, total
+from siltworks.functions.sql import REVENUE, exprs, literal, total
 from siltworks.functions.times import hour_of
 from siltworks.operators.joins import lookup, stacked
 from siltworks.plans.control.reports import IS_TABLE_REPORT, LOAD_SUCCEEDED
@@ -16,8 +16,8 @@ from siltworks.sources.inline import inline_frame
 from siltworks.sources.lake import Lake
 from siltworks.sources.listing import bronze_files, newest_batches
 from siltworks.sources.tables import StoredTable
+from siltworks.streaming import sinks
 from siltworks.streaming.replay import Replay, play
-from siltworks.streaming.sinks import start_summary, start_totals
 
 # An hour raises an alert with at least this many failures, if they are a quarter of its loads.
 ALERT_FAILURES = 3
@@ -38,7 +38,7 @@ def start_latest_batches(lake: Lake, notices: DataFrame, table: StoredTable) ->
     """Keep each table's newest bronze batch in ``table``, from a stream of listing rows."""
     keys = ["schema_name", "table_name"]
     newest = newest_batches(bronze_files(notices), keys).drop("file_size")
-    return start_summary(lake, "latest_batches", newest, table, keys)
+    return sinks.start_summary(lake, "latest_batches", newest, table, keys)
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
@@ -71,25 +71,20 @@ def start_load_monitor(lake: Lake, reports: DataFrame, table: StoredTable) -> St
         alert = f"failed_loads >= {ALERT_FAILURES} AND 4 * failed_loads >= load_count AS alert"
         return both.groupBy("adf_name", "hour_start").agg(*exprs(*sums)).selectExpr("*", alert)
 
-    return start_totals(lake, "load_monitor", first_arrivals(loads), table, add)
+    return sinks.start_totals(lake, "load_monitor", first_arrivals(loads), table, add)
 
 
-def line_corrections(lines: DataFrame) -> DataFrame:
-    """For each line that a portion improves, its newest version with ``sign`` 1, the old with -1.
+def line_improvements(portion: DataFrame, counted: DataFrame) -> DataFrame:
+    """The lines of which a portion brings a ``new`` version, with the ``old`` one that was counted.
 
-    The state holds a line's few versions, each tagged with the portion that brought it.
+    The portion's range of orders reaches the scan, which skips the files of other orders.
     """
-    version = "struct(batch_ts, product_id, order_qty, line_total, arrived)"
-    tagged = lines.selectExpr("*", f"{_THIS_PORTION} AS arrived")
-    seen = tagged.groupBy(*LINE.keys).agg(*exprs(f"collect_set({version}) AS versions"))
-    compared = seen.selectExpr(
-        "array_max(versions) AS new",
-        f"array_max(filter(versions, v -> v.arrived != {_THIS_PORTION})) AS old",
-    )
-    signed = compared.where("NOT new.batch_ts <=> old.batch_ts").selectExpr(
-        "stack(2, 1, new, -1, old) AS (sign, version)"
-    )
-    return signed.where("version IS NOT NULL").select("sign", "version.*")
+    version = "struct(batch_ts, product_id, order_qty, line_total)"
+    lowest, highest = portion.selectExpr("min(sales_order_id)", "max(sales_order_id)").first()
+    nearby = counted.where(f"sales_order_id BETWEEN {literal(lowest)} AND {literal(highest)}")
+    newest = portion.groupBy(*LINE.keys).agg(*exprs(f"max({version}) AS new"))
+    compared = newest.join(nearby.selectExpr(*LINE.keys, f"{version} AS old"), [*LINE.keys], "left")
+    return compared.where("old IS NULL OR new.batch_ts > old.batch_ts")
 
 
 def start_category_sales(
@@ -97,8 +92,14 @@ def start_category_sales(
 ) -> StreamingQuery:
     """Keep sales per category in ``table``, from lines whose later versions correct earlier ones.
 
-    Each portion adds only its net corrections, so its cost does not depend on the history.
+    The one counted version of each line is kept in ``control.counted_lines``. A portion adds the
+    signed difference to the totals, and only then stores its improved lines, so a portion that is
+    passed again finds either its totals or nothing of itself. Repeats and old versions store nothing.
     """
+    lines = lines.select(*LINE.keys, "batch_ts", "product_id", "order_qty", "line_total")
+    counted = lake.table("control", "counted_lines", LINE.keys)
+    if not counted.exists():
+        counted.replace(lake.storage.read([], lines))
     categories = staged(products.select("product_id", "product_category_id"))
     if not table.exists():
         table.replace(inline_frame(lake.spark, [], _SALES_SCHEMA))
@@ -121,7 +122,13 @@ def start_category_sales(
         )
         return sums.where("line_count > 0")
 
-    return start_totals(lake, "category_sales", line_corrections(lines), table, add)
+    def store(portion: DataFrame, number: int) -> None:
+        improved = staged(line_improvements(portion, counted.read()))
+        signed = improved.selectExpr("stack(2, 1, new, -1, old) AS (sign, version)").dropna()
+        sinks.add_once(table, signed.select("sign", "version.*"), number, add)
+        counted.swap(improved.select(*LINE.keys, "new.*"))
+
+    return sinks.start_stream(lake, "category_sales", lines, store)
 
 
 def stream_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,12 @@ import numpy as np
 import pytest
 
 from siltworks import Extracts
-from siltworks.plans.models.demand import category_demand_forecast, daily_demand, forecast_demand
+from siltworks.plans.models.demand import (
+    category_demand_forecast,
+    continued,
+    daily_demand,
+    forecast_demand,
+)
 from siltworks.plans.models.late_shipments import FEATURES, late_shipment_model
 from siltworks.plans.models.load_durations import load_duration_model, timed_loads
 from siltworks.plans.models.segments import customer_segments
@@ -88,6 +93,12 @@ def test_a_steady_weekly_rhythm_is_continued_whatever_comes_later(frame):
         assert predicted == pytest.approx(category * (1 + day.weekday()))
 
 
+def test_every_day_counts_but_a_bulk_order_sets_no_trend():
+    noisy = {age: 100 + age * 37 % 11 for age in range(1, 701)}
+    assert continued(noisy | {600: 108}, 7) != continued(noisy, 7)
+    assert continued(noisy | {3: 50_000}, 7) == pytest.approx(continued(noisy, 7), rel=0.02)
+
+
 @pytest.mark.parametrize(
     "job, sane",
     [

@@ -68,6 +68,19 @@ def test_null_keys_match_nothing(frame):
     assert_same_rows(with_children(left, right, "k", "k"), expected)
 
 
+def test_an_inner_lookup_drops_null_keys_at_the_scan(spark, sample_dir, deduplicated):
+    lines = Extracts(spark, sample_dir).batches(LINE)
+    joined = lookup(lines, deduplicated, {"product_id": "k"}, "inner")
+    assert "IsNotNull(product_id)" in plan_of(joined, "formatted")
+
+
+def test_many_huge_baskets_are_not_combined_with_themselves(spark):
+    """Listing these baskets' pairs would take five billion steps."""
+    items = spark.range(200_000)
+    contents = items.selectExpr("explode(array(id % 4, -1 - id, 4 + id)) AS basket", "id AS item")
+    assert frequent_pairs(contents, 3).isEmpty()
+
+
 def test_repeats_are_dropped_before_the_shuffle(deduplicated):
     after_shuffle, before_shuffle = plan_of(deduplicated).split("Exchange")
     assert "WindowGroupLimit" in before_shuffle and "WindowGroupLimit" in after_shuffle

@@ -7,7 +7,7 @@ from siltworks import Extracts
 from siltworks.expected import expected_sql
 from siltworks.retail import LINE, ORDER
 from siltworks.streaming import loads, order_matching, sinks, summaries
-from siltworks.streaming.replay import Replay
+from siltworks.streaming.replay import Replay, play
 from tests.compare import assert_matches_sql
 
 
@@ -83,3 +83,10 @@ def test_a_stream_leaves_the_session_as_it_found_it(spark, empty_dir):
     before = spark.conf.getAll
     summaries.stream_latest_batch(spark, empty_dir)
     assert spark.conf.getAll == before and not spark.streams.active
+
+
+def test_a_portion_adds_its_changes_and_rewrites_nothing(spark, lake, odd_dir):
+    replay = Replay.shuffled(Extracts(spark, odd_dir).batches(ORDER))
+    play(lambda: loads.start_silver_upsert(lake, ORDER, replay.stream), replay)
+    base, *changes = lake.silver(ORDER).folders()
+    assert "/v000001-" in base and len(changes) == replay.portions
