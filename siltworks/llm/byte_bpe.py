@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+import string
 from itertools import chain
 
 import numpy as np
@@ -15,6 +17,7 @@ from siltworks.llm.word_memo import WordMemo
 
 # The bytes with which a Unicode white-space character can begin.
 _MAY_BE_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+_VISIBLE, _LETTER, _ENDS_WORD = 1, 2, 4
 _BYTES_PER_CALL = 2048
 
 
@@ -28,7 +31,8 @@ def read_definition(path: str) -> str:
         (splitter.get("type"), splitter.get("add_prefix_space")) != ("ByteLevel", False)
         or not splitter.get("use_regex", True)
         or any(parts.get(step) for step in ("normalizer", "truncation", "padding"))
-        or any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in parts["added_tokens"])
+        or any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in parts["added_tokens"])
+        or any(re.search(r"\s", token["content"]) for token in parts["added_tokens"])
     ):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
     return definition
@@ -37,22 +41,29 @@ def read_definition(path: str) -> str:
 def encoder_of(definition: str) -> WordMemo:
     """An encoder that adds no special tokens.
 
-    The tokenizer always starts a new word at a space that is followed by something other than
-    white space or one of its added tokens, so texts are cut there.
+    Texts are cut where the tokenizer always starts anew: at a space before something visible, after
+    the last letter of a word, and after a lone line break. Its added tokens are never cut.
     """
     tokenizer = Tokenizer.from_str(definition)
     token_bytes = np.zeros(tokenizer.get_vocab_size(), np.int64)
     for token, number in tokenizer.get_vocab().items():
         token_bytes[number] = len(token)
-    opens_word = np.ones(256, bool)
-    opens_word[_MAY_BE_SPACE] = False
+    roles = np.full(256, _VISIBLE, np.uint8)
+    roles[_MAY_BE_SPACE] = 0
+    roles[list(string.ascii_letters.encode())] |= _LETTER
+    roles[list(f"{string.punctuation}\n".encode())] |= _ENDS_WORD
     for number, token in tokenizer.get_added_tokens_decoder().items():
-        spelling = token.content.encode()
-        token_bytes[number], opens_word[spelling[0]] = len(spelling), False
+        spelling = list(token.content.encode())
+        roles[spelling] &= _VISIBLE | _LETTER
+        token_bytes[number], roles[spelling[0]] = len(spelling), 0
 
     def find_cuts(content: np.ndarray) -> np.ndarray:
-        spaces = np.flatnonzero(content[:-1] == ord(" "))
-        return spaces[opens_word[content[spaces + 1]]]
+        role = np.frombuffer(content.tobytes().translate(roles), np.uint8)
+        visible, letter, ends_word = (role & bit > 0 for bit in (_VISIBLE, _LETTER, _ENDS_WORD))
+        cut = letter[:-1] & ends_word[1:]
+        cut[:-1] |= (content[1:-1] == ord(" ")) & visible[2:]
+        cut[1:] |= (letter | ends_word & visible)[:-2] & (content[1:-1] == ord("\n")) & visible[2:]
+        return np.flatnonzero(cut) + 1
 
     def encode_words(words: pa.Array) -> pa.ListArray:
         sizes, strings = pc.binary_length(words).to_numpy(), words.to_numpy(zero_copy_only=False)

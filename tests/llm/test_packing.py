@@ -1,12 +1,15 @@
 """Pieces against the tokenizer itself, and packings against their rules and known optima."""
 
+import random
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from siltworks.llm import byte_bpe
 from siltworks.llm.corpus import tokenizer_file
 from siltworks.llm.genetic import Island
 from siltworks.llm.jobs import BYTE_BPE_FILE, packing_plan
@@ -50,6 +53,16 @@ def test_the_plan_holds_the_tokenizers_ids_in_nearly_full_sequences(spark, corpu
     assert count_valid_sequences(plan, 2048) <= sum(piece.length for piece in plan) / 2048 + 2
 
 
+def test_cutting_texts_into_words_never_changes_an_id():
+    chance, path = random.Random(0), tokenizer_file(BYTE_BPE_FILE)
+    bits = [*"aas'' \n\n\t.,<|7é\x85\xa0\u2003\u3000漢\x1c", " the", "'ll", "<|endoftext|>"]
+    texts = ["".join(chance.choices(bits, k=chance.randrange(30))) for _ in range(4000)]
+    expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    encoder = byte_bpe.encoder_of(byte_bpe.read_definition(path))
+    found = [encoder.encode(pa.array(part)).to_pylist() for part in (texts[:2000], texts[2000:])]
+    assert found[0] + found[1] == [encoding.ids for encoding in expected]
+
+
 def test_crossover_keeps_every_item_once_and_no_bin_overflows():
     island = Island(triplets(30), 1000, np.random.default_rng(0))
     receiver, donor = island.founders(2)
