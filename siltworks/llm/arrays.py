@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -13,7 +14,7 @@ import pyarrow.compute as pc
 Batches = Iterable[pa.RecordBatch]
 
 # Text handled in one vectorised step. Working arrays take some twenty times as much.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 class Words(NamedTuple):
@@ -52,6 +53,14 @@ def slices(batches: Batches, column: str, budget: int = SLICE_BYTES) -> Batches:
     for batch in batches:
         for part in portions(pc.binary_length(batch[column]).to_numpy(), budget):
             yield batch[part]
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, since a Python worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
 
 
 def whole_groups(batches: Batches, column: str) -> Batches:

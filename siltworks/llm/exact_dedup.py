@@ -15,13 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.llm.arrays import Batches, slices
+from siltworks.llm.arrays import Batches, release_memory, slices
 from siltworks.llm.corpus import KEY_TYPE, key_of, one_row_per_key, plain_texts
 from siltworks.llm.workspace import Workspace
 from siltworks.operators.joins import lookup
 
 # Text among which a task looks for copies before anything is shuffled.
-_LOCAL_BYTES = 16 << 20
+_LOCAL_BYTES = 4 << 20
 
 
 def sha256_hex(content: Column) -> Column:
@@ -75,6 +75,7 @@ def drop_exact_copies(
 
 
 def _lower_ascii(texts: pa.Array) -> pa.Array:
+    release_memory()
     return pc.ascii_lower(texts)
 
 

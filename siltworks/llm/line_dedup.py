@@ -46,6 +46,8 @@ from siltworks.llm.set_join import Jaccard
 from siltworks.llm.totals import summed_vector
 from siltworks.llm.workspace import Workspace
 
+# Each word is hashed once per slice, so larger slices pay here.
+_SLICE_BYTES = 4 << 20
 _POSTINGS_PER_BUCKET = 1 << 18
 _MOST_CROWDED_TOKENS = 1 << 20
 _SKETCH = (
@@ -115,7 +117,7 @@ def _hashes(words: pa.Array) -> np.ndarray:
 
 def _word_counts(batches: Batches, counters: int) -> np.ndarray:
     counts = np.zeros(counters)
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", _SLICE_BYTES):
         words = split_words(pc.ascii_lower(batch["text"]))
         np.add.at(counts, _hashes(words.vocabulary)[:, 0] % counters, np.bincount(words.ids) * 1.0)
     return counts
@@ -123,7 +125,7 @@ def _word_counts(batches: Batches, counters: int) -> np.ndarray:
 
 def _sketches(batches: Batches, counts: np.ndarray, similar: Jaccard) -> Batches:
     """For each line with a word, what identifies its set and what the filters need of it."""
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", _SLICE_BYTES):
         lines = pc.split_pattern(pc.ascii_lower(batch["text"]), "\n")
         documents, numbers = ragged(lines.value_lengths().to_numpy())
         words = split_words(lines.flatten())
@@ -280,7 +282,7 @@ def _later_matches(batches: Batches, similar: Jaccard) -> Batches:
 
 
 def _rewritten(batches: Batches) -> Batches:
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", _SLICE_BYTES):
         split = pc.split_pattern(batch["text"], "\n")
         lines, offsets = split.flatten(), split.offsets.to_numpy()
         stays = pc.binary_length(pc.ascii_trim_whitespace(lines)).to_numpy() == 0

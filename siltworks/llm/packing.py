@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltworks.llm import byte_bpe
-from siltworks.llm.arrays import Batches, pack_rows, ragged, slices
+from siltworks.llm.arrays import Batches, offsets_of, pack_rows, ragged, release_memory, slices
 from siltworks.llm.corpus import plain_texts
 from siltworks.llm.genetic import Island
 from siltworks.llm.workspace import Workspace
@@ -124,9 +124,11 @@ def _pieces(batches: Batches, definition: str, capacity: int, end_id: int) -> Ba
                 "piece": piece.astype(np.int32),
                 "start": stops - lengths,
                 "length": lengths,
-                "ids": pack_rows(ids.astype("<u4"), np.append(0, np.cumsum(lengths))),
+                "ids": pack_rows(ids.astype("<u4"), offsets_of(lengths)),
             }
         )
+    del encoder
+    release_memory()
 
 
 def _best_packings(problems: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:

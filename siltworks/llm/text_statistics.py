@@ -10,7 +10,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from siltworks.llm.arrays import SLICE_BYTES, portions, ragged, split_words, unpack_rows
+from siltworks.llm.arrays import (
+    SLICE_BYTES,
+    portions,
+    ragged,
+    release_memory,
+    split_words,
+    unpack_rows,
+)
 
 # Characters that are rare in prose and common in markup, tables and spam.
 SYMBOLS = "#*$%&|<>"
@@ -48,6 +55,7 @@ def _statistics(texts: pa.Array) -> pa.Array:
     for part in portions(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
         found = _counts(texts[part])
         counts[:, part] = [found[name] for name in STATISTICS]
+    release_memory()
     return pa.StructArray.from_arrays(list(counts), STATISTICS)
 
 
