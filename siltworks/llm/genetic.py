@@ -7,6 +7,7 @@ inherited is not an item's bin number but a whole bin.
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right, insort
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,11 +63,11 @@ class Island:
         are some of its poorly filled ones. The items that this displaces are put back by best fit.
         """
         donor_loads, loads = self._loads(donor), self._loads(receiver)
-        well_filled = np.flatnonzero(donor_loads >= np.median(donor_loads))
-        injected = np.isin(donor, self.random.choice(well_filled, _INJECTED_BINS))
+        well_filled = np.flatnonzero(donor_loads >= donor_loads.mean())
+        injected = _held_by(donor, self.random.choice(well_filled, _INJECTED_BINS))
         room = self.capacity - loads + 1e-9
         emptied = self.random.choice(len(loads), _EMPTIED_BINS, p=room / room.sum())
-        dissolved = np.isin(receiver, [*receiver[injected], *emptied, loads.argmin()])
+        dissolved = _held_by(receiver, [*receiver[injected], *emptied, loads.argmin()])
 
         child = np.where(injected, len(loads) + donor, np.where(dissolved, -1, receiver))
         self._trade_up(child)
@@ -79,7 +80,9 @@ class Island:
         """Let bins swap an item for a longer displaced one, which leaves shorter ones to place."""
         room = np.append(self.capacity - self._loads(packing), 0)
         displaced = sorted((int(self.lengths[item]), item) for item in np.flatnonzero(packing < 0))
-        items = np.flatnonzero(room[packing] > 0)
+        on_offer = np.array([*(length for length, _ in displaced), 2 * self.capacity])
+        next_longer = np.repeat(on_offer, np.diff(on_offer, prepend=0))
+        items = np.flatnonzero(next_longer[self.lengths] - self.lengths <= room[packing])
         room = room.tolist()
         for item, length, home in zip(items, self.lengths[items].tolist(), packing[items].tolist()):
             best = bisect_right(displaced, (length + room[home], len(packing))) - 1
@@ -92,13 +95,20 @@ class Island:
     def _best_fit(self, packing: np.ndarray, items: np.ndarray) -> np.ndarray:
         """Put each of ``items`` where it leaves the least room; then number bins without gaps."""
         loads = self._loads(packing)
-        unfilled = np.flatnonzero((loads > 0) & (loads < self.capacity))
+        shortest = self.lengths[items].min(initial=self.capacity)
+        unfilled = np.flatnonzero((loads > 0) & (loads + shortest <= self.capacity))
         by_room = sorted(zip((self.capacity - loads[unfilled]).tolist(), unfilled.tolist()))
         bins = len(loads)
         for item, length in zip(items.tolist(), self.lengths[items].tolist()):
             tightest = bisect_left(by_room, (length, 0))
             room, home = by_room.pop(tightest) if tightest < len(by_room) else (self.capacity, bins)
             packing[item], bins = home, max(bins, home + 1)
-            if room > length:
+            if room >= length + shortest:
                 insort(by_room, (room - length, home))
         return (np.cumsum(np.bincount(packing) > 0) - 1)[packing].astype(np.int32)
+
+
+def _held_by(packing: np.ndarray, bins: Sequence[int]) -> np.ndarray:
+    chosen = np.zeros(len(packing), bool)
+    chosen[bins] = True
+    return chosen.take(packing)
