@@ -102,9 +102,10 @@ def _step(
         .groupBy("group", "start", "log_determinant", shell)
         .agg(F.expr(f"array({sums}) AS moments"))
     )
-    return shells.groupBy("group", "start").applyInArrow(
+    refitted = shells.groupBy("group", "start").applyInArrow(
         lambda own: _estimate(own, np.array(floors), select), _ESTIMATE
     )
+    return refitted.coalesce(points.sparkSession.sparkContext.defaultParallelism)
 
 
 def _estimate(shells: pa.Table, floors: np.ndarray, select: _Selection) -> pa.Table:
