@@ -18,7 +18,7 @@ from urllib.parse import quote
 import numpy as np
 from pyarrow import fs
 
-# Stands before each string, and sorts below the bytes, which are all stored one higher.
+# Stands before each string, and sorts below the symbols, which are all stored one higher.
 _MARKER = 0
 
 
@@ -69,7 +69,7 @@ def round_files(parent: str) -> Iterator[RoundFiles]:
 
 
 def build_index(content: np.ndarray, offsets: np.ndarray, files: RoundFiles) -> Index:
-    """The index of the strings between successive ``offsets`` of the bytes ``content``."""
+    """The index of the strings between successive ``offsets`` of the symbols ``content``."""
     lengths = np.diff(offsets)
     strings, longest = len(lengths), int(lengths.max())
     symbol_type = np.min_scalar_type(int(content.max(initial=0)) + 1)
@@ -98,7 +98,7 @@ def longest_matches(index: Index, offsets: np.ndarray) -> np.ndarray:
     """
     shared = np.maximum(index.lcp, np.roll(index.lcp, -1))
     one_longer = np.empty(len(shared), np.intp)
-    one_longer[np.argsort(index.bwt, kind="stable")] = np.arange(len(shared))
+    one_longer[_by_symbol(index.bwt)] = np.arange(len(shared))
 
     matches = np.zeros(offsets[-1], shared.dtype)
     ranks, places = np.arange(len(offsets) - 1), offsets[1:]
@@ -108,6 +108,11 @@ def longest_matches(index: Index, offsets: np.ndarray) -> np.ndarray:
     return matches
 
 
+def _by_symbol(symbols: np.ndarray) -> np.ndarray:
+    """The places of the least symbol in ascending order, then those of the next, and so on."""
+    return np.sort(symbols.astype(np.int64) << 32 | np.arange(len(symbols))) & 0xFFFFFFFF
+
+
 def _extend(index: Index, ranks: np.ndarray, strings: int) -> tuple[np.ndarray, ...]:
     """Put its preceding symbol before the suffix at each of the ascending ``ranks``.
 
@@ -116,11 +121,11 @@ def _extend(index: Index, ranks: np.ndarray, strings: int) -> tuple[np.ndarray,
     and then the least common prefix found on the way to them.
     """
     bwt, lcp = index
-    by_symbol = np.argsort(bwt, kind="stable")
+    by_symbol = _by_symbol(bwt)
     newest = np.zeros(len(bwt), bool)
     newest[ranks] = True
     places = np.empty_like(ranks)
-    places[np.argsort(bwt[ranks], kind="stable")] = np.flatnonzero(newest.take(by_symbol))
+    places[_by_symbol(bwt[ranks])] = np.flatnonzero(newest.take(by_symbol))
 
     def common_prefix(neighbours: np.ndarray) -> np.ndarray:
         alike = (bwt[neighbours] == bwt[ranks]) & (neighbours != ranks)

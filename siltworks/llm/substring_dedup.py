@@ -9,8 +9,7 @@ strings in collections of bounded size. The corpus is brought into that shape wi
    window lies in exactly one segment, and can only recur in a segment of the same anchor.
 3. Copies of a segment enter a collection once, with their number. An anchor needs no index if it
    has only one window to offer, or if all its segments have copies and so recur in full.
-4. The other anchors are dealt into collections, whose common prefixes tell which windows recur. A
-   segment none of whose windows even shares a hash with another is spared the index.
+4. The other anchors are dealt into collections, whose common prefixes tell which windows recur.
 5. An anchor with too many different segments for one collection is split by going through the
    same steps with longer anchors, in the end with the whole window.
 """
@@ -48,7 +47,10 @@ from siltworks.operators.joins import lookup
 
 # Both are sized for the processor's cache.
 _HASHED_BYTES = 1 << 16
-_COLLECTION_BYTES = 3 << 16
+_COLLECTION_BYTES = 1 << 17
+
+# The most bytes that one symbol of an index stands for. It must divide the window.
+_SYMBOL_BYTES = 25
 
 _SPANS = "array<struct<start: long, stop: long>>"
 
@@ -202,40 +204,38 @@ def _segments(batches: Batches, window: int, reach: int) -> Batches:
         )
 
 
-def _collections(batches: Batches, window: int) -> Batches:
+def _collections(batches: Batches) -> Batches:
     for batch in whole_groups(batches, "anchor"):
-        plausible = [_plausible(segments, window) for segments in _by_anchors(batch)]
-        yield from _by_anchors(pa.concat_batches(plausible))
-
-
-def _by_anchors(segments: pa.RecordBatch) -> Batches:
-    bounds = np.append(run_starts(segments["anchor"].to_numpy()), len(segments))
-    sizes = np.add.reduceat(pc.binary_length(segments["content"]).to_numpy(), bounds[:-1])
-    for anchors in portions(sizes, _COLLECTION_BYTES):
-        yield segments[bounds[anchors.start] : bounds[anchors.stop]]
+        bounds = np.append(run_starts(batch["anchor"].to_numpy()), len(batch))
+        sizes = np.add.reduceat(pc.binary_length(batch["content"]).to_numpy(), bounds[:-1])
+        for anchors in portions(sizes, _COLLECTION_BYTES):
+            yield batch[bounds[anchors.start] : bounds[anchors.stop]]
 
 
-def _plausible(segments: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """The segments that could take part in a match with one that has no copies."""
-    content, offsets = unpack_rows(segments["content"], np.uint8)
-    rows, places = ragged(np.diff(offsets) - window + 1)
-    hashes = _sliding(content.astype(np.uint64), window, _pair_hash)[offsets[rows] + places]
-    alike = pa.array(hashes).dictionary_encode().indices.to_numpy()
-    in_single = np.bincount(alike, segments["copies"].to_numpy()[rows] == 1) > 0
-    suspect = (in_single & (np.bincount(alike) > 1))[alike]
-    return segments.filter(np.bincount(rows, suspect) > 0)
+def _pair_number(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return pa.array(left.astype(np.int64) << 32 | right).dictionary_encode().indices.to_numpy()
 
 
 def _recurring(batches: Batches, window: int, folder: str) -> Batches:
-    """The ranges that recurring windows cover in segments without copies."""
-    for collection in _collections(batches, window):
+    """The ranges that recurring windows cover in segments without copies.
+
+    A symbol of the index stands for several bytes, which divides the number of rounds by as much.
+    Each segment enters once for every way to cut it into symbols, so each byte starts one suffix.
+    """
+    width = max(size for size in range(1, _SYMBOL_BYTES + 1) if window % size == 0)
+    for collection in _collections(batches):
         content, offsets = unpack_rows(collection["content"], np.uint8)
+        firsts = offsets[:-1, None] + np.arange(width)
+        lengths = ((offsets[1:, None] - firsts) // width).ravel()
+        string, column = ragged(lengths)
+        places = firsts.ravel()[string] + width * column
+        symbols, bounds = _sliding(content, width, _pair_number)[places], offsets_of(lengths)
         with bwt.round_files(folder) as files:
-            index = bwt.build_index(content, offsets, files)
-        single = np.repeat(collection["copies"].to_numpy() == 1, np.diff(offsets))
-        starts = np.flatnonzero(single & (bwt.longest_matches(index, offsets) >= window))
-        rows = np.searchsorted(offsets, starts, side="right") - 1
-        rows, starts, stops = _merged(rows, starts, starts + window)
+            index = bwt.build_index(symbols, bounds, files)
+
+        single = (collection["copies"].to_numpy() == 1)[string // width]
+        found = single & (bwt.longest_matches(index, bounds) >= window // width)
+        rows, starts, stops = _merged(string[found] // width, places[found], places[found] + window)
         yield pa.record_batch(
             [collection["digest"].take(rows), starts - offsets[rows], stops - offsets[rows]],
             ["digest", "start", "stop"],
