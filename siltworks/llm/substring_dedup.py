@@ -116,7 +116,11 @@ class _Search:
         crowded = undecided.where("crowded").selectExpr("digest AS key", "copies", "content")
         if not crowded.isEmpty():
             found = found.union(self.repeated_ranges(crowded, reach // 16))
-        return segments.join(found.toDF("digest", "head", "tail"), "digest").selectExpr(
+
+        # All windows of a segment overlap, so its ranges merge into one.
+        covered = found.toDF("digest", "head", "tail").groupBy("digest")
+        covered = covered.agg(F.min("head").alias("head"), F.max("tail").alias("tail"))
+        return lookup(segments, covered, "digest", "inner").selectExpr(
             "key", "start + head AS start", "start + tail AS stop"
         )
 
