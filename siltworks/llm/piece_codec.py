@@ -154,32 +154,36 @@ def _chunks(batches: Batches, model: PieceModel, chunk_chars: int) -> Batches:
 
 
 def _matrices(batches: Batches, model: PieceModel) -> Batches:
+    """Each chunk's best score for each state at its start and each state at its end."""
     state = pa.list_(pa.int32())
     cells = pa.list_(pa.struct({"entry": state, "exit": state, "score": pa.float64()}))
     for batch in slices(batches, "text"):
-        chunks = batch.select(["before", "text", "size"]).to_pylist()
-        matrices = pa.array([_matrix(model, **chunk) for chunk in chunks], cells)
-        yield batch.select(["doc_key", "chunk"]).append_column("matrix", matrices)
-
-
-def _matrix(model: PieceModel, before: str, text: str, size: int) -> list[dict]:
-    """A chunk's best score for each state at its start and each state at its end."""
-    # All paths meet at a cut between words. What lies between the first and the last one adds the
-    # same to every cell, which cannot change any choice, so it is left out.
+        befores, texts, sizes = (batch[name].to_pylist() for name in ("before", "text", "size"))
+        texts, sizes = zip(*map(partial(_without_inner_words, model), texts, sizes))
+        around = pa.array([before + text[: model.longest] for before, text in zip(befores, texts)])
+        rows, reaches, pieces = model.pieces_across(around, np.array([*map(len, befores)]))
+        limits, matrices = np.array(sizes)[rows] - reaches, [[] for _ in texts]
+        for some in portions(limits, _LATTICE_BYTES // model.longest):
+            rests = pa.array([texts[row][reach:] for row, reach in zip(rows[some], reaches[some])])
+            _, starts, stops, best, last = model.sweep(rests, pieces[some], limits[some])
+            entries = zip(reaches[some], pieces[some])
+            for row, entry, end, stop in zip(rows[some], entries, starts + limits[some], stops):
+                matrices[row] += [
+                    {"entry": entry, "exit": (place - end, last[place]), "score": best[place]}
+                    for place in range(end, stop + 1)
+                    if best[place] > -np.inf
+                ]
+        yield batch.select(["doc_key", "chunk"]).append_column("matrix", pa.array(matrices, cells))
+
+
+def _without_inner_words(model: PieceModel, text: str, size: int) -> tuple[str, int]:
+    """All paths meet between words, so inner words add the same to every cell and decide nothing."""
     own = text[:size].encode()
-    if len(cuts := [cut for cut in model.find_cuts(np.frombuffer(own, np.uint8)) if cut]):
-        ends = (own[: cuts[0]] + own[cuts[-1] :]).decode()
-        text, size = ends + text[size:], len(ends)
-
-    entries = model.pieces_across(before, text[: model.longest]) if before else [(0, model.unknown)]
-    reaches, pieces = np.array(entries).T
-    paths = model.sweep(pa.array([text[reach:] for reach in reaches]), pieces, size - reaches)
-    return [
-        {"entry": entry, "exit": (reach, paths.last[place]), "score": paths.best[place]}
-        for entry, stop in zip(entries, paths.stops)
-        for reach, place in enumerate(range(stop - (len(text) - size), stop + 1))
-        if paths.best[place] > -np.inf
-    ]
+    cuts = model.word_starts(np.frombuffer(own, np.uint8))
+    if not len(cuts := cuts[cuts > 0]):
+        return text, size
+    ends = (own[: cuts[0]] + own[cuts[-1] :]).decode()
+    return ends + text[size:], len(ends)
 
 
 def _scan(chunks: pa.Table) -> pa.Table:

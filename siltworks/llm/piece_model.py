@@ -112,11 +112,15 @@ class PieceModel:
         self._weights = np.zeros(len(pieces)) if self._rules else np.array(scores)
         self._weights[self.unknown] = self._weights.min() - _UNKNOWN_PENALTY
         self._keeps_words_apart = not any(SPACE in piece.lstrip(SPACE) for piece in ids)
+        # By two successive bytes; the second must begin a character.
+        self._never_joined = np.arange(1 << 16) & 0xC0 != 0x80
+        self._never_joined[[a << 8 | b for p in ids for a, b in pairwise(p.encode())]] = False
 
         usable = {p: n for p, n in ids.items() if not self._rules or p in self._rules.attainable}
         prefixes = sorted({piece[:stop] for piece in usable for stop in range(1, len(piece) + 1)})
         nodes = {prefix: number for number, prefix in enumerate(prefixes)} | {"": -1}
-        self._trie = pa.array([nodes[p[:-1]] << _CODE_BITS | ord(p[-1]) for p in prefixes])
+        steps = sorted((nodes[p[:-1]] << _CODE_BITS | ord(p[-1]), nodes[p]) for p in prefixes)
+        self._steps, self._step_nodes = map(np.array, zip(*steps))
         self._node_pieces = np.array([usable.get(prefix, -1) for prefix in prefixes])
 
         self._byte_ids = np.array([self._processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
@@ -130,19 +134,31 @@ class PieceModel:
         """Texts as the model sees them, with ``SPACE`` for spaces."""
         return pa.array(map(self._processor.normalize, texts.to_pylist()), pa.string())
 
-    def find_cuts(self, content: np.ndarray) -> np.ndarray:
-        """The places in normalised UTF-8 that no piece spans: where a run of spaces begins."""
+    def word_starts(self, content: np.ndarray) -> np.ndarray:
+        """Where a run of spaces begins in normalised UTF-8, if no piece can span such a place."""
         first, second, third = SPACE.encode()
         spaces = np.flatnonzero((content[:-2] == first) & self._keeps_words_apart)
         spaces = spaces[(content[spaces + 1] == second) & (content[spaces + 2] == third)]
         return spaces[np.diff(spaces, prepend=-4) != 3]
 
-    def pieces_across(self, before: str, after: str) -> list[tuple[int, int]]:
-        """The pieces that could hold the end of ``before``: their reach into ``after``, and id."""
-        codes, _, _ = _laid_out(pa.array([before + after]))
-        origins, pieces = self._edges(codes, np.arange(len(before)))
-        reaches = origins + self.lengths[pieces] - len(before)
-        return [edge for edge in zip(reaches.tolist(), pieces.tolist()) if edge[0] >= 0]
+    def find_cuts(self, content: np.ndarray) -> np.ndarray:
+        """The ``word_starts``, and the places between characters that meet in no piece."""
+        apart = self._never_joined.take(content[:-1].astype(np.uint16) << 8 | content[1:])
+        return np.concatenate([self.word_starts(content), np.flatnonzero(apart) + 1])
+
+    def pieces_across(self, texts: pa.Array, boundaries: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The pieces that could hold the character before each text's boundary.
+
+        Returns their text's row, their reach beyond the boundary, and their id. At the start of a
+        text it is the unknown piece, which anything may follow.
+        """
+        codes, starts, _ = _laid_out(texts)
+        rows, columns = ragged(boundaries)
+        origins, pieces = self._edges(codes, starts[rows] + columns)
+        reaches = (columns - boundaries[rows])[origins] + self.lengths[pieces]
+        across = np.stack([rows[origins], reaches, pieces])[:, reaches >= 0]
+        openings = np.broadcast_arrays(np.flatnonzero(boundaries == 0), 0, self.unknown)
+        return tuple(np.hstack([across, openings]))
 
     def sweep(
         self, texts: pa.Array, entries: np.ndarray | int, limits: np.ndarray | None = None
@@ -197,12 +213,20 @@ class PieceModel:
         texts = zip(as_bytes(pack_rows(content, offsets)), prefixed)
         return pa.array((text[skip:].decode(errors="replace") for text, skip in texts), pa.string())
 
+    def _nodes_after(self, steps: np.ndarray) -> np.ndarray:
+        """Where each node and character lead in the trie of pieces; -1 for nowhere."""
+        encoded = pa.array(steps).dictionary_encode()
+        distinct = encoded.dictionary.to_numpy()
+        found = np.searchsorted(self._steps[:-1], distinct)
+        nodes = np.where(self._steps[found] == distinct, self._step_nodes[found], -1)
+        return nodes[encoded.indices.to_numpy()]
+
     def _edges(self, codes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pieces that start at ``places``, each with the number of its place, in that order."""
         origins, nodes, found = np.arange(len(places)), np.full(len(places), -1), []
         for depth in range(self.longest):
             steps = nodes << _CODE_BITS | codes[places[origins] + depth]
-            nodes = pc.index_in(steps, self._trie).fill_null(-1).to_numpy().astype(np.int64)
+            nodes = self._nodes_after(steps)
             pieces = np.where(nodes >= 0, self._node_pieces[nodes], -1)
             if depth == 0:
                 pieces[pieces < 0] = self.unknown
