@@ -1,4 +1,8 @@
-"""Token ids by a byte-level BPE file of the ``tokenizers`` library."""
+"""Token ids by a byte-level BPE file of the ``tokenizers`` library.
+
+That library spends most of its time on the offsets of tokens, which packing does not need. Words of
+ASCII letters alone therefore go through the file's merges in ``tiktoken``, which gives the same ids.
+"""
 
 from __future__ import annotations
 
@@ -6,10 +10,12 @@ import json
 import re
 import string
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 from siltworks.llm.arrays import list_rows, offsets_of, portions
@@ -19,35 +25,60 @@ from siltworks.llm.word_memo import WordMemo
 _MAY_BE_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _VISIBLE, _LETTER, _ENDS_WORD = 1, 2, 4
 _BYTES_PER_CALL = 2048
+# Longer words are left to ``tokenizers``, whose merging does not slow down with their length.
+_PLAIN_WORD = "^ ?[A-Za-z]{1,64}$"
+# How a byte-level vocabulary spells the space.
+_SPACE = "Ġ"
+
+
+class Definition(NamedTuple):
+    """A tokenizer file's text, and the ids that plain words can get, in the order of their merges."""
+
+    text: str
+    plain_tokens: dict[bytes, int]
 
 
-def read_definition(path: str) -> str:
-    """The file's text, once it is certain that its tokens spell out each word's bytes exactly."""
+def read_definition(path: str) -> Definition:
+    """The file's content, once it is certain that its tokens spell out each word's bytes exactly."""
     with open(path, encoding="utf-8") as file:
         definition = file.read()
     parts = json.loads(definition)
-    splitter = parts["pre_tokenizer"] or {}
+    splitter, model = parts["pre_tokenizer"] or {}, parts["model"]
+    merged = ["".join(pair).replace(" ", "") for pair in model.get("merges", [])]
     if (
         (splitter.get("type"), splitter.get("add_prefix_space")) != ("ByteLevel", False)
         or not splitter.get("use_regex", True)
         or any(parts.get(step) for step in ("normalizer", "truncation", "padding"))
+        or any(model.get(o) for o in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        or model.get("ignore_merges")
+        or len(set(merged)) < len(merged)
         or any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in parts["added_tokens"])
         or any(re.search(r"\s", token["content"]) for token in parts["added_tokens"])
     ):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-    return definition
+    # Merging by the resulting token equals merging by pair if each token is its own encoding.
+    # Any other token is never produced, so it is left out.
+    tokenize = Tokenizer.from_str(definition).model.tokenize
+    plain_tokens = {
+        token.replace(_SPACE, " ").encode(): model["vocab"][token]
+        for token in (_SPACE, *string.ascii_letters, *merged)
+        if re.fullmatch(f"{_SPACE}?[A-Za-z]*", token) and len(tokenize(token)) == 1
+    }
+    return Definition(definition, plain_tokens)
 
 
-def encoder_of(definition: str) -> WordMemo:
+def encoder_of(definition: Definition) -> WordMemo:
     """An encoder that adds no special tokens.
 
     Texts are cut where the tokenizer always starts anew: at a space before something visible, after
     the last letter of a word, and after a lone line break. Its added tokens are never cut.
     """
-    tokenizer = Tokenizer.from_str(definition)
-    token_bytes = np.zeros(tokenizer.get_vocab_size(), np.int64)
-    for token, number in tokenizer.get_vocab().items():
-        token_bytes[number] = len(token)
+    tokenizer = Tokenizer.from_str(definition.text)
+    ranks = {token: rank for rank, token in enumerate(definition.plain_tokens)}
+    merger = tiktoken.Encoding("plain", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
+    id_by_rank = np.fromiter(definition.plain_tokens.values(), np.int32)
+    tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+    token_bytes = np.fromiter(map(len, tokens), np.int64)
     roles = np.full(256, _VISIBLE, np.uint8)
     roles[_MAY_BE_SPACE] = 0
     roles[list(string.ascii_letters.encode())] |= _LETTER
@@ -65,7 +96,11 @@ def encoder_of(definition: str) -> WordMemo:
         cut[1:] |= (letter | ends_word & visible)[:-2] & (content[1:-1] == ord("\n")) & visible[2:]
         return np.flatnonzero(cut) + 1
 
-    def encode_words(words: pa.Array) -> pa.ListArray:
+    def plain_ids(words: pa.Array) -> np.ndarray:
+        lines = "\n".join(words.to_numpy(zero_copy_only=False))
+        return id_by_rank[merger.encode_ordinary(lines)]
+
+    def other_ids(words: pa.Array) -> np.ndarray:
         sizes, strings = pc.binary_length(words).to_numpy(), words.to_numpy(zero_copy_only=False)
         encodings = (
             tokenizer.encode_batch_fast(
@@ -73,7 +108,14 @@ def encoder_of(definition: str) -> WordMemo:
             )[0]
             for some in portions(sizes, _BYTES_PER_CALL)
         )
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
-        return list_rows(ids, np.searchsorted(offsets_of(token_bytes[ids]), offsets_of(sizes)))
+        return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+
+    def encode_words(words: pa.Array) -> pa.ListArray:
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        ids = np.concatenate([plain_ids(words.filter(plain)), other_ids(words.filter(~plain))])
+        order = np.argsort(~plain, kind="stable")
+        word_starts = offsets_of(pc.binary_length(words).to_numpy()[order])
+        encoded = list_rows(ids, np.searchsorted(offsets_of(token_bytes[ids]), word_starts))
+        return encoded.take(np.argsort(order))
 
     return WordMemo(find_cuts, encode_words)

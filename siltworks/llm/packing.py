@@ -108,7 +108,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _pieces(batches: Batches, definition: str, capacity: int, end_id: int) -> Batches:
+def _pieces(batches: Batches, definition: byte_bpe.Definition, capacity: int, end_id: int) -> Batches:
     encoder = None
     for batch in slices(batches, "text"):
         encoder = encoder or byte_bpe.encoder_of(definition)
