@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from siltworks.session import scratch_folder
 from siltworks.sources.storage import Storage
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python exists several times over, all of them outside the JVM's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+}
 
 
 class Workspace:
@@ -43,10 +47,12 @@ class Workspace:
 
     def _written(self, rows: DataFrame, folder: str) -> DataFrame:
         settings = rows.sparkSession.conf
-        before = settings.get(_FREE_SHUFFLES)
-        settings.set(_FREE_SHUFFLES, "true")
+        before = {key: settings.get(key) for key in _WHILE_WRITING}
+        for key, value in _WHILE_WRITING.items():
+            settings.set(key, value)
         try:
             rows.write.parquet(folder)
         finally:
-            settings.set(_FREE_SHUFFLES, before)
+            for key, value in before.items():
+                settings.set(key, value)
         return self._storage.read([folder], rows)
