@@ -7,6 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siltworks.llm.workspace import Workspace
+from siltworks.operators.joins import lookup
+
 KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
 
@@ -56,8 +59,28 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return stem
 
 
-def one_row_per_key(documents: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
-    """One whole row of ``documents`` for each value of ``key`` that one-column ``keys`` lists."""
+def without_keys(documents: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """The whole rows of ``documents`` whose ``key`` is not listed in one-column ``keys``.
+
+    Give ``keys`` as a written table. Spark then knows its size, and moves no text if it is small.
+    """
     name = unused_name(documents, "key")
-    listed = documents.withColumn(name, key).join(keys.toDF(name), name, "left_semi")
-    return listed.dropDuplicates([name]).drop(name)
+    return documents.withColumn(name, key).join(keys.toDF(name), name, "left_anti").drop(name)
+
+
+def one_row_per_key(documents: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
+    """One whole row of ``documents`` for each value of ``key`` that is kept.
+
+    ``verdicts`` has a ``doc_key`` and ``kept`` for every row. Most rows are alone with their key
+    and stay, so only the exceptions are joined, and only repeated rows are grouped.
+    """
+    tallies = verdicts.groupBy("doc_key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+    with Workspace(documents.sparkSession, "exceptions") as work:
+        exceptions = work.keep(tallies.where("NOT kept OR n > 1"))
+    single = without_keys(documents, key, exceptions.select("doc_key"))
+    name, other = unused_name(documents, "key"), unused_name(documents, "repeated_key")
+    repeated = exceptions.where("kept").select(F.col("doc_key").alias(other))
+    if repeated.isEmpty():
+        return single
+    listed = lookup(documents.withColumn(name, key), repeated, {name: other}, "left_semi")
+    return single.union(listed.dropDuplicates([name]).drop(name))

@@ -70,8 +70,7 @@ def drop_exact_copies(
 ) -> DataFrame:
     """The rows that ``exact_groups`` keeps, with all their columns."""
     groups = exact_groups(documents, id_column=id_column, text_column=text_column)
-    kept = groups.where("kept").select("doc_key")
-    return one_row_per_key(documents, key_of(id_column, text_column), kept)
+    return one_row_per_key(documents, key_of(id_column, text_column), groups)
 
 
 def _lower_ascii(texts: pa.Array) -> pa.Array:

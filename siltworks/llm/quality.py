@@ -8,7 +8,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.llm.corpus import key_of, text_of, unused_name
+from siltworks.llm.corpus import key_of, text_of, without_keys
 from siltworks.llm.robust_covariance import chi_square_quantile, fit_mcd, squared_distance
 from siltworks.llm.text_statistics import STATISTICS, text_statistics
 from siltworks.llm.workspace import Workspace
@@ -94,10 +94,10 @@ def drop_low_quality(
     Rows that share both id and text are one document, which stays if any of them does.
     """
     verdicts = assess_quality(documents, id_column=id_column, text_column=text_column, **options)
-    name = unused_name(documents, "key")
-    kept = verdicts.where("kept").select(F.col("doc_key").alias(name))
-    keyed = documents.withColumn(name, key_of(id_column, text_column))
-    return keyed.join(kept, name, "left_semi").drop(name)
+    by_key = verdicts.groupBy("doc_key").agg(F.bool_or("kept").alias("kept"))
+    with Workspace(documents.sparkSession, "rejected") as work:
+        rejected = work.keep(by_key.where("NOT kept").select("doc_key"))
+    return without_keys(documents, key_of(id_column, text_column), rejected)
 
 
 def _widening_groups(columns: Sequence[str]) -> Column:

@@ -93,8 +93,8 @@ def drop_near_copies(
 ) -> DataFrame:
     """One whole row of each component of ``simhash_groups``: that of the smallest id."""
     groups = simhash_groups(documents, id_column=id_column, text_column=text_column, **options)
-    kept = groups.where("representative").select("doc_key")
-    return one_row_per_key(documents, key_of(id_column, text_column), kept)
+    verdicts = groups.selectExpr("doc_key", "representative AS kept")
+    return one_row_per_key(documents, key_of(id_column, text_column), verdicts)
 
 
 def _fingerprints(batches: Batches, shingle_words: int) -> Batches:
