@@ -32,10 +32,10 @@ _SPACE = "Ġ"
 
 
 class Definition(NamedTuple):
-    """A tokenizer file's text, and the ids that plain words can get, in the order of their merges."""
+    """A tokenizer file's text, and the merged tokens of plain words in the order of their merges."""
 
     text: str
-    plain_tokens: dict[bytes, int]
+    plain_tokens: str
 
 
 def read_definition(path: str) -> Definition:
@@ -56,15 +56,8 @@ def read_definition(path: str) -> Definition:
         or any(re.search(r"\s", token["content"]) for token in parts["added_tokens"])
     ):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-    # Merging by the resulting token equals merging by pair if each token is its own encoding.
-    # Any other token is never produced, so it is left out.
-    tokenize = Tokenizer.from_str(definition).model.tokenize
-    plain_tokens = {
-        token.replace(_SPACE, " ").encode(): model["vocab"][token]
-        for token in (_SPACE, *string.ascii_letters, *merged)
-        if re.fullmatch(f"{_SPACE}?[A-Za-z]*", token) and len(tokenize(token)) == 1
-    }
-    return Definition(definition, plain_tokens)
+    plain_tokens = filter(re.compile(f"{_SPACE}?[A-Za-z]+").fullmatch, merged)
+    return Definition(definition, " ".join(plain_tokens))
 
 
 def encoder_of(definition: Definition) -> WordMemo:
@@ -74,9 +67,7 @@ def encoder_of(definition: Definition) -> WordMemo:
     the last letter of a word, and after a lone line break. Its added tokens are never cut.
     """
     tokenizer = Tokenizer.from_str(definition.text)
-    ranks = {token: rank for rank, token in enumerate(definition.plain_tokens)}
-    merger = tiktoken.Encoding("plain", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
-    id_by_rank = np.fromiter(definition.plain_tokens.values(), np.int32)
+    merger, id_by_rank = _line_merger(tokenizer, definition.plain_tokens.split())
     tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
     token_bytes = np.fromiter(map(len, tokens), np.int64)
     roles = np.full(256, _VISIBLE, np.uint8)
@@ -119,3 +110,16 @@ def encoder_of(definition: Definition) -> WordMemo:
         return encoded.take(np.argsort(order))
 
     return WordMemo(find_cuts, encode_words)
+
+
+def _line_merger(tokenizer: Tokenizer, merged: list[str]) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """What turns plain words, one to a line, into ranks, and the id of each rank.
+
+    Merging by the resulting token equals merging by pair if each token is its own encoding. Any
+    other token is never produced, so it is left out.
+    """
+    tokenize = tokenizer.model.tokenize
+    tokens = [t for t in (_SPACE, *string.ascii_letters, *merged) if len(tokenize(t)) == 1]
+    ranks = {token.replace(_SPACE, " ").encode(): rank for rank, token in enumerate(tokens)}
+    merger = tiktoken.Encoding("plain", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
+    return merger, np.fromiter(map(tokenizer.token_to_id, tokens), np.int32)
