@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from siltworks.session import scratch_folder
@@ -55,4 +56,26 @@ class Workspace:
         finally:
             for key, value in before.items():
                 settings.set(key, value)
+        release_jvm_memory(rows.sparkSession)
         return self._storage.read([folder], rows)
+
+
+def release_jvm_memory(spark: SparkSession) -> bool:
+    """Let the session's JVM hand freed native memory back, and tell whether it knows how to.
+
+    Compiling the planner's code takes hundreds of megabytes outside the heap, which the C library
+    keeps once they are freed. Over a long series of queries that adds up to a container's limit.
+    This is ``jcmd System.trim_native_heap``, which recent JVMs offer on Linux.
+    """
+    jvm = spark._jvm
+    arguments = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, 4)
+    arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = "systemTrimNativeHeap"
+    # The class behind the interface is private to its module, so the call goes through the latter.
+    methods = jvm.java.lang.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    try:
+        invoke.invoke(jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer(), arguments)
+    except Py4JJavaError:
+        return False
+    return True

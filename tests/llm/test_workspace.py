@@ -1,7 +1,10 @@
 """Intermediate tables are written in small batches, and leave the session as it was."""
 
+import sys
+
 import pyarrow as pa
 
+from siltworks.llm import workspace
 from siltworks.llm.workspace import Workspace
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -17,3 +20,15 @@ def test_texts_reach_python_in_small_batches(spark):
         seen = [row.size for row in work.stage(texts.mapInArrow(sizes, "size long")).collect()]
     assert sum(seen) >= 30_000_000 and max(seen) < 5_000_000
     assert spark.conf.get(BATCH_BYTES) == before
+
+
+def test_native_memory_is_released_after_every_table(spark, monkeypatch):
+    release, outcomes = workspace.release_jvm_memory, []
+    monkeypatch.setattr(workspace, "release_jvm_memory", lambda s: outcomes.append(release(s)))
+    with Workspace(spark, "memory") as work:
+        assert work.keep(work.stage(spark.range(5))).count() == 5
+
+    version = spark._jvm.java.lang.Runtime.version()
+    assert len(outcomes) == 2
+    if sys.platform == "linux" and (version.feature(), version.update()) >= (17, 9):
+        assert all(outcomes)
