@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.llm.corpus import key_of, text_of, without_keys
+from siltworks.llm.corpus import key_of, text_of
 from siltworks.llm.robust_covariance import chi_square_quantile, fit_mcd, squared_distance
 from siltworks.llm.text_statistics import STATISTICS, text_statistics
 from siltworks.llm.workspace import Workspace
@@ -37,16 +37,21 @@ FEATURES = (
     Feature("n_repeat_words / (n_words + 20)", 0.06),
 )
 
+GROUP_COLUMNS = ("lang", "source")
+FALSE_ALARM_RATE = 1e-6
+MIN_GROUP_SIZE = 50
+MAX_STEPS = 10
+
 
 def assess_quality(
     documents: DataFrame,
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
-    group_columns: Sequence[str] = ("lang", "source"),
-    false_alarm_rate: float = 1e-6,
-    min_group_size: int = 50,
-    max_steps: int = 10,
+    group_columns: Sequence[str] = GROUP_COLUMNS,
+    false_alarm_rate: float = FALSE_ALARM_RATE,
+    min_group_size: int = MIN_GROUP_SIZE,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """Judge every row by the Mahalanobis distance of its ``FEATURES`` from its group's MCD estimate.
 
@@ -62,42 +67,66 @@ def assess_quality(
     Null is a group value like any other. Null and empty texts fail the base rules, and long ones
     are read in full. Null ids and repeated rows keep their rows; an empty table gives none.
     """
-    measured = documents.select(
-        key_of(id_column, text_column).alias("doc_key"),
-        _widening_groups(group_columns).alias("groups"),
-        text_statistics(text_of(text_column)).alias("statistics"),
-    )
+    key = key_of(id_column, text_column).alias("doc_key")
     with Workspace(documents.sparkSession, "quality") as work:
-        rows = work.keep(measured.select("doc_key", "groups", "statistics.*")).selectExpr(
-            "*",
-            f"{BASE_RULES} AS base_failed",
-            f"array({', '.join(feature.sql for feature in FEATURES)}) AS point",
-        )
-        points = rows.where("NOT base_failed").selectExpr("explode(groups) AS group", "point")
-        floors = [feature.floor for feature in FEATURES]
-        estimates = fit_mcd(work.stage(points.distinct()), floors, work, min_group_size, max_steps)
-        judges = work.keep(_narrowest_estimates(rows.select("groups").distinct(), estimates))
-
-    limit = chi_square_quantile(1 - false_alarm_rate, len(FEATURES)) ** 0.5
-    distance = F.sqrt(squared_distance(len(FEATURES))).alias("distance")
-    judged = lookup(rows, judges, "groups").select(
-        "doc_key.doc_id", "doc_key", *STATISTICS, "base_failed", distance
+        rows = work.keep(_measured(documents, text_column, group_columns, key))
+        judges = _fit_judges(rows, work, min_group_size, max_steps)
+    return _judged(rows, judges, false_alarm_rate).select(
+        "doc_key.doc_id", "doc_key", *STATISTICS, "base_failed", "distance", "kept"
     )
-    return judged.selectExpr("*", f"NOT base_failed AND coalesce(distance, 0) <= {limit}D AS kept")
 
 
 def drop_low_quality(
-    documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", **options: Any
+    documents: DataFrame,
+    *,
+    text_column: str = "text",
+    group_columns: Sequence[str] = GROUP_COLUMNS,
+    false_alarm_rate: float = FALSE_ALARM_RATE,
+    min_group_size: int = MIN_GROUP_SIZE,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
-    """The rows that ``assess_quality`` keeps, with all their columns.
+    """The rows that ``assess_quality`` keeps, with all their columns; ids play no part.
 
-    Rows that share both id and text are one document, which stays if any of them does.
+    Texts are measured twice: for the estimates, and again as they pass the filter. So they are
+    joined to one row per group rather than to a verdict per document, and need not be shuffled.
     """
-    verdicts = assess_quality(documents, id_column=id_column, text_column=text_column, **options)
-    by_key = verdicts.groupBy("doc_key").agg(F.bool_or("kept").alias("kept"))
-    with Workspace(documents.sparkSession, "rejected") as work:
-        rejected = work.keep(by_key.where("NOT kept").select("doc_key"))
-    return without_keys(documents, key_of(id_column, text_column), rejected)
+    with Workspace(documents.sparkSession, "quality") as work:
+        rows = work.stage(_measured(documents, text_column, group_columns))
+        judges = _fit_judges(rows, work, min_group_size, max_steps)
+    whole_rows = _measured(documents, text_column, group_columns, F.struct("*").alias("document"))
+    return _judged(whole_rows, judges, false_alarm_rate).where("kept").select("document.*")
+
+
+def _measured(
+    documents: DataFrame, text_column: str, group_columns: Sequence[str], *carried: Column
+) -> DataFrame:
+    # Behind a generator, a text is measured once however many filters use its statistics.
+    statistics = F.inline(F.array(text_statistics(text_of(text_column))))
+    return documents.select(*carried, _widening_groups(group_columns).alias("groups"), statistics)
+
+
+def _with_points(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(
+        "*",
+        f"{BASE_RULES} AS base_failed",
+        f"array({', '.join(feature.sql for feature in FEATURES)}) AS point",
+    )
+
+
+def _fit_judges(rows: DataFrame, work: Workspace, min_group_size: int, max_steps: int) -> DataFrame:
+    """For each value of ``groups``, the estimate by which its rows are judged."""
+    passed = _with_points(rows).where("NOT base_failed")
+    points = work.stage(passed.selectExpr("explode(groups) AS group", "point").distinct())
+    floors = [feature.floor for feature in FEATURES]
+    estimates = fit_mcd(points, floors, work, min_group_size, max_steps)
+    return work.keep(_narrowest_estimates(rows.select("groups").distinct(), estimates))
+
+
+def _judged(rows: DataFrame, judges: DataFrame, false_alarm_rate: float) -> DataFrame:
+    limit = chi_square_quantile(1 - false_alarm_rate, len(FEATURES)) ** 0.5
+    distance = F.sqrt(squared_distance(len(FEATURES)))
+    judged = lookup(_with_points(rows), judges, "groups").withColumn("distance", distance)
+    return judged.selectExpr("*", f"NOT base_failed AND coalesce(distance, 0) <= {limit}D AS kept")
 
 
 def _widening_groups(columns: Sequence[str]) -> Column:

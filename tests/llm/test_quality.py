@@ -88,3 +88,10 @@ def test_too_few_documents_are_left_to_the_base_rules(documents):
 
 def test_an_empty_table(spark, corpus_dir):
     assert quality_verdicts(spark, corpus_dir([])).collect() == []
+
+
+def test_filtering_shuffles_no_text_and_measures_it_once(documents):
+    kept = drop_low_quality(documents([(i, prose(i, 100 + i)) for i in range(60)]))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and plan.count("ArrowEvalPython") == 1
+    assert kept.count() == 60
