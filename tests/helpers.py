@@ -2,11 +2,21 @@
 
 import contextlib
 import io
+import uuid
+from collections.abc import Callable
 from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+# Has Spark merge the partitions of a few megabytes as it would those of a large table.
+SMALL_TASKS = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.shuffle.partitions": 32,
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionNum": 8,
+}
 
 
 def june(day: int, hour: int = 0, minute: int = 0, second: float = 0) -> datetime:
@@ -24,3 +34,37 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
         rows.explain(mode)
     return text.getvalue().split("== Initial Plan ==")[0]
+
+
+def jobs_of(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """The ids of the Spark jobs that an action runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return context.statusTracker().getJobIdsForGroup(group)
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes an action writes to shuffles."""
+    tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+    stages = {stage for job in jobs_of(spark, action) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
+def consume(rows) -> None:
+    rows.write.format("noop").mode("overwrite").save()
+
+
+def most_rows_of_a_task(spark, rows) -> int:
+    """The greatest number of shuffled rows that one task reads."""
+    tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+    jobs, read = jobs_of(spark, lambda: consume(rows)), []
+    for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        tasks = store.taskList(stage, 0, 1_000)
+        metrics = (tasks.apply(number).taskMetrics().get() for number in range(tasks.size()))
+        read += [own.shuffleReadMetrics().recordsRead() for own in metrics]
+    return max(read)
