@@ -21,6 +21,7 @@ from siltworks.sources import landing
 from siltworks.sources.bronze import store_batches
 from siltworks.sources.extracts import Extracts
 from siltworks.sources.lake import Lake
+from siltworks.sources.split import write_apart
 from siltworks.streaming.replay import Replay, play
 from siltworks.streaming.sinks import start_stream
 
@@ -110,20 +111,22 @@ class LandingStream:
     def _append_to_bronze(self, lines: DataFrame, number: int) -> None:
         storage = self._lake.storage
         portion = f"{self._lake.stream_folder(f'landing_{self._schema}_outbox')}/{number}"
-        written = storage.matching(f"{portion}/*/_written")
-        day = written[0].split("/")[-2] if written else self._today().isoformat()
-        if not written:
-            landing.write_by_source(lines, f"{portion}/{day}")
-            storage.make_folder(f"{portion}/{day}/_written")
+        if written := storage.matching(f"{portion}/*/_written"):
+            outbox = written[0].removesuffix("/_written")
+        else:
+            owned, stem = lines.selectExpr("*", "source_name AS owner"), f"{portion}/{self._today()}"
+            outbox = write_apart(storage, owned, ["owner", "file_path"], stem=stem)
+            storage.make_folder(f"{outbox}/_written")
+        day = datetime.fromisoformat(outbox.rpartition("/")[2][: len("yyyy-MM-dd")])
 
         def move(file: str) -> None:
             *_, owner, name = file.split("/")
             source = Source(self._schema, owner.removeprefix("source="), ())
-            batch = self._lake.bronze_batch(source, datetime.fromisoformat(day))
+            batch = self._lake.bronze_batch(source, day)
             storage.make_folder(batch)
             storage.move(file, f"{batch}/{name}")
 
-        for_each(self._lake.spark, move, storage.matching(f"{portion}/{day}/source=*/*.parquet"))
+        for_each(self._lake.spark, move, storage.matching(f"{outbox}/source=*/*.parquet"))
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
