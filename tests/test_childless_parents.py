@@ -12,7 +12,7 @@ ORDERS = 40_000
 def test_no_task_gathers_the_keys_of_all_parents(spark, settings):
     settings(SMALL_TASKS)
     rows = spark.range(ORDERS).selectExpr(
-        "id", "-id AS n", "sha2(string(id), 512) AS v", "1 AS batch_ts"
+        "id * 3 AS id", "-id AS n", "sha2(string(id), 512) AS v", "1 AS batch_ts"
     )
     parents = collapse_batches(rows, ["id"]).selectExpr("id", "v AS w")
     children = collapse_batches(rows, ["id", "n"]).select("id", "v")

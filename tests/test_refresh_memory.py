@@ -8,5 +8,5 @@ def test_no_task_gathers_the_ids_of_all_orders(spark, settings):
     settings(SMALL_TASKS)
     names = ("sales_order_detail_id", *ORDER_COLUMNS, *LINE_COLUMNS)
     values = (f"md5(concat(id, '{name}')) AS {name}" for name in names)
-    batches = spark.range(40_000).selectExpr("id AS sales_order_id", "1 AS batch_ts", *values)
+    batches = spark.range(40_000).selectExpr("id * 3 AS sales_order_id", "1 AS batch_ts", *values)
     assert most_rows_of_a_task(spark, order_lines(batches, batches)) < 40_000
