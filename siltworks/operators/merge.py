@@ -104,7 +104,10 @@ def overlay_sql(base: str, base_schema: StructType, changes: str, schema: Struct
     )
     same_key = " AND ".join(f"base.{key} <=> changes.{key}" for key in map(quoted, keys))
     settled = f"SELECT {columns} FROM live"
+    # A swap may hold many rows per key, all of which a join would keep in each task's memory.
+    changed = f"(SELECT DISTINCT {', '.join(map(quoted, keys))} FROM changes) changes"
     if set(AUDIT_COLUMNS) <= set(names):
+        changed = "changes"
         may_create = f"_turn = _first OR {CHANGE_KIND} = 'newest'"
         outcome = (f"_creation.{name}" if name in _CREATION else quoted(name) for name in names)
         settled = f"""
@@ -123,14 +126,14 @@ def overlay_sql(base: str, base_schema: StructType, changes: str, schema: Struct
         changes AS (SELECT {columns}, {CHANGE_KIND}, _turn FROM ({changes})),
         touched AS (
             SELECT * FROM changes
-            UNION ALL SELECT *, 'swap', 0 FROM base LEFT SEMI JOIN changes ON {same_key}),
+            UNION ALL SELECT *, 'swap', 0 FROM base LEFT SEMI JOIN {changed} ON {same_key}),
         live AS (
             SELECT * FROM (
                 SELECT *, max(IF({CHANGE_KIND} IN ('swap', 'remove'), _turn, 0))
                     OVER ({by_key}) AS _restart
                 FROM touched)
             WHERE _turn >= _restart AND {CHANGE_KIND} != 'remove')
-        SELECT * FROM base LEFT ANTI JOIN changes ON {same_key}
+        SELECT * FROM base LEFT ANTI JOIN {changed} ON {same_key}
         UNION ALL {settled}"""
 
 

@@ -30,9 +30,10 @@ def order_lines(
     """
 
     def current(batches: DataFrame, source: Source, *columns: str) -> DataFrame:
-        rows = collapse_batches(batches.select(*source.keys, *columns, "batch_ts"), source.keys)
-        rows = rows.select(*source.keys, *columns)
-        return rows if only is None else lookup(rows, only, "sales_order_id", "left_semi")
+        rows = batches.select(*source.keys, *columns, "batch_ts")
+        if only is not None:
+            rows = lookup(rows, only, "sales_order_id", "left_semi")
+        return collapse_batches(rows, source.keys).select(*source.keys, *columns)
 
     orders = current(order_batches, ORDER, *ORDER_COLUMNS)
     lines = current(line_batches, LINE, *LINE_COLUMNS)

@@ -55,6 +55,14 @@ def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
 
 
+def shuffled_rows(spark: SparkSession, rows: DataFrame) -> int:
+    """How many rows are written to shuffles in computing ``rows``."""
+    tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+    jobs = jobs_of(spark, lambda: consume(rows))
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def consume(rows) -> None:
     rows.write.format("noop").mode("overwrite").save()
 

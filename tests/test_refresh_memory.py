@@ -1,7 +1,9 @@
 """The gold order lines are built in tasks of even size."""
 
 from siltworks.plans.gold.refresh import LINE_COLUMNS, ORDER_COLUMNS, order_lines
-from tests.helpers import SMALL_TASKS, most_rows_of_a_task
+from siltworks.session import staged
+from tests.compare import assert_same_rows
+from tests.helpers import SMALL_TASKS, most_rows_of_a_task, shuffled_rows
 
 
 def test_no_task_gathers_the_ids_of_all_orders(spark, settings):
@@ -10,3 +12,21 @@ def test_no_task_gathers_the_ids_of_all_orders(spark, settings):
     values = (f"md5(concat(id, '{name}')) AS {name}" for name in names)
     batches = spark.range(40_000).selectExpr("id * 3 AS sales_order_id", "1 AS batch_ts", *values)
     assert most_rows_of_a_task(spark, order_lines(batches, batches)) < 40_000
+
+
+def test_untouched_orders_are_dropped_before_any_shuffle(spark):
+    values = (f"id AS {name}" for name in ("sales_order_detail_id", *ORDER_COLUMNS, *LINE_COLUMNS))
+    batches = spark.range(40_000).selectExpr("id AS sales_order_id", "1 AS batch_ts", *values)
+    orders, lines = staged(batches), staged(batches)
+    recomputed = order_lines(orders, lines, only=staged(spark.range(100).toDF("sales_order_id")))
+    assert_same_rows(recomputed, [(*[number] * 8, True) for number in range(100)])
+    assert shuffled_rows(spark, recomputed) < 1_000
+
+
+def test_a_swapped_key_meets_the_stored_rows_once(spark, lake, settings):
+    settings(SMALL_TASKS)
+    stored = spark.range(200).selectExpr("nullif(id, 0) AS k", "-1L AS v")
+    swapped = spark.range(20_000).selectExpr("nullif(id % 100, 0) AS k", "id AS v")
+    table = lake.table("gold", "lines", ["k"]).replace(stored).swap(swapped)
+    assert_same_rows(table.read(), stored.where("k >= 100").union(swapped))
+    assert shuffled_rows(spark, table.read()) < 1.2 * 20_000
