@@ -65,6 +65,23 @@ def test_the_report_matches_counting_every_window(spark, corpus_dir, sample_dir)
     assert_same_rows(repeated_passages(spark, corpus_dir(rows)), expected)
 
 
+def test_a_shared_passage_goes_by_its_bytes_not_its_words(spark, corpus_dir):
+    # The words are made up for the test. Sixty of them take 359, 419 or 479 bytes.
+    chance = random.Random(6)
+
+    def passage(letters):
+        return " ".join("".join(chance.choices("abcdefghij", k=letters)) for _ in range(60))
+
+    shared = [passage(letters) for letters in (5, 6, 7) * 10]
+    cases = [(f"{m}{text}{m}", len(text) * (len(text) >= 400)) for text in shared for m in "12"]
+    cases += [(passage(letters), 0) for letters in (5, 6, 7) * 10]
+    report = repeated_passages(spark, corpus_dir([(n, text) for n, (text, _) in enumerate(cases)]))
+    assert_same_rows(
+        report.select("doc_id", "n_bytes", "n_removed"),
+        [(n, len(text), removed) for n, (text, removed) in enumerate(cases)],
+    )
+
+
 @pytest.mark.parametrize("size, max_variants", [(1, 512), (14, 512), (40, 2)])
 def test_short_windows_periodic_texts_and_crowded_anchors(documents, size, max_variants):
     chance = random.Random(size)
