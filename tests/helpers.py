@@ -48,19 +48,26 @@ def jobs_of(spark: SparkSession, action: Callable[[], object]) -> list[int]:
     return context.statusTracker().getJobIdsForGroup(group)
 
 
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """The stages that an action runs, without skipped ones, which a long session soon forgets."""
+    tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+    stages = set()
+    for job in jobs_of(spark, action):
+        listed = map(tracker.getStageInfo, tracker.getJobInfo(job).stageIds)
+        ran = [stage for stage in listed if stage and stage.numCompletedTasks]
+        assert sum(stage.numCompletedTasks for stage in ran) >= store.job(job).numCompletedTasks()
+        stages.update(stage.stageId for stage in ran)
+    return [store.lastStageAttempt(stage) for stage in stages]
+
+
 def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many bytes an action writes to shuffles."""
-    tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
-    stages = {stage for job in jobs_of(spark, action) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+    return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, action))
 
 
 def shuffled_rows(spark: SparkSession, rows: DataFrame) -> int:
     """How many rows are written to shuffles in computing ``rows``."""
-    tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
-    jobs = jobs_of(spark, lambda: consume(rows))
-    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, lambda: consume(rows)))
 
 
 def consume(rows) -> None:
